@@ -46,3 +46,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; furrow jobs keep durable state in the cluster's "
         "shared checkpoint folder"
     )
+
+
+def state_root(spark: SparkSession) -> str:
+    """Durable folder for job state: the shared checkpoint folder, else the session's
+    streaming checkpoint location, else a folder under the session's warehouse."""
+    for getter in (
+        lambda: spark.sparkContext.getCheckpointDir(),
+        lambda: spark.conf.get("spark.checkpoint.dir", None),
+        lambda: spark.conf.get("spark.sql.streaming.checkpointLocation", None),
+    ):
+        value = getter()
+        if value:
+            return value.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_furrow_state"
+
+
+def new_run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the state root for one run of a job."""
+    import uuid
+
+    return f"{state_root(spark)}/{name}/{uuid.uuid4().hex}"
