@@ -266,11 +266,11 @@ def crop_history(current: DataFrame, crops: DataFrame) -> DataFrame:
         known_crop_batches(current, crops)
         .groupBy("farm_id", "crop")
         .agg(
-            F.avg("yield_tonnes_per_ha").alias("avg_yield"),
-            F.avg("spoilage_rate_pct").alias("avg_spoilage"),
-            F.avg("defect_rate_pct").alias("avg_defects"),
-            F.avg("predicted_shelf_life_days").alias("avg_shelf_life"),
-            F.avg("pest_risk_score").alias("avg_pest"),
+            F.expr(f"{exact_mean_sql('yield_tonnes_per_ha')} AS avg_yield"),
+            F.expr(f"{exact_mean_sql('spoilage_rate_pct')} AS avg_spoilage"),
+            F.expr(f"{exact_mean_sql('defect_rate_pct')} AS avg_defects"),
+            F.expr(f"{exact_mean_sql('predicted_shelf_life_days')} AS avg_shelf_life"),
+            F.expr(f"{exact_mean_sql('pest_risk_score')} AS avg_pest"),
             F.count(F.lit(1)).alias("batch_count"),
             F.max("harvest_date").alias("last_harvest"),
         )

@@ -21,6 +21,11 @@ current AS (
   QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY ingested_at DESC, source_file DESC, line_no DESC) = 1
 )"""
 
+def _X(column: str) -> str:
+    """Mean on exact decimals, rounded once to a double."""
+    return f"avg({column}::DECIMAL(38, 12))::DOUBLE"
+
+
 _DELAY = "coalesce(sum(delivery_delay_flag), 0)::DOUBLE / count(*) * 100"
 _INVENTORY = "coalesce(sum(retail_inventory_units), 0)::DOUBLE"
 
@@ -87,10 +92,10 @@ SELECT farm_id, crop_type, avg(yield_tonnes_per_ha) AS avg_yield, avg(spoilage_r
   avg(waste_pct) AS avg_waste, avg(defect_rate_pct) AS avg_defects, count(*) AS batch_count
 FROM current WHERE crop_type IS NOT NULL GROUP BY farm_id, crop_type"""
 
-CROP_HISTORY_SQL = CURRENT_BATCHES + """
-SELECT b.farm_id, c.crop, avg(yield_tonnes_per_ha) AS avg_yield, avg(spoilage_rate_pct) AS avg_spoilage,
-  avg(defect_rate_pct) AS avg_defects, avg(predicted_shelf_life_days) AS avg_shelf_life,
-  avg(pest_risk_score) AS avg_pest, count(*) AS batch_count, max(harvest_date) AS last_harvest
+CROP_HISTORY_SQL = CURRENT_BATCHES + f"""
+SELECT b.farm_id, c.crop, {_X('yield_tonnes_per_ha')} AS avg_yield, {_X('spoilage_rate_pct')} AS avg_spoilage,
+  {_X('defect_rate_pct')} AS avg_defects, {_X('predicted_shelf_life_days')} AS avg_shelf_life,
+  {_X('pest_risk_score')} AS avg_pest, count(*) AS batch_count, max(harvest_date) AS last_harvest
 FROM current b JOIN crops c ON lower(b.crop_type) = c.crop GROUP BY b.farm_id, c.crop"""
 
 YIELD_VARIABILITY_SQL = CURRENT_BATCHES + """
@@ -297,3 +302,95 @@ modes AS (SELECT farm_id, column_name, v FROM (SELECT farm_id, column_name, v, c
 SELECT farm_id, column_name, CASE WHEN v IS NULL THEN NULL ELSE printf('%.2f', v) END AS value FROM num
 UNION ALL
 SELECT fc.farm_id, fc.column_name, m.v FROM farm_cols fc LEFT JOIN modes m USING (farm_id, column_name)"""
+
+CLEAN_PRICES_CTE = CURRENT_BATCHES + """,
+s AS (
+  SELECT b.farm_id, c.crop, b.batch_id, b.harvest_date, b.source_file, b.line_no, b.modal_price AS p
+  FROM current b JOIN crops c ON lower(b.crop_type) = c.crop WHERE b.harvest_date IS NOT NULL
+),
+clean AS (
+  SELECT farm_id, crop, batch_id, harvest_date,
+    coalesce(p,
+      last_value(p IGNORE NULLS) OVER (PARTITION BY farm_id, crop ORDER BY harvest_date, source_file, line_no
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+      first_value(p IGNORE NULLS) OVER (PARTITION BY farm_id, crop ORDER BY harvest_date, source_file, line_no
+                                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS price
+  FROM s
+)"""
+
+CLEAN_PRICES_SQL = CLEAN_PRICES_CTE + "\nSELECT * FROM clean"
+
+MONTHLY_PRICES_CTE = CLEAN_PRICES_CTE + """,
+m AS (
+  SELECT farm_id, crop, CAST(date_trunc('month', harvest_date) AS DATE) AS month,
+    avg(price::DECIMAL(38, 12))::DOUBLE AS price
+  FROM clean GROUP BY ALL HAVING avg(price) IS NOT NULL
+),
+bounds AS (SELECT farm_id, crop, min(month) AS lo, max(month) AS hi FROM m GROUP BY ALL),
+cal AS (
+  SELECT farm_id, crop, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM bounds
+),
+monthly AS (
+  SELECT cal.farm_id, cal.crop, cal.month,
+    last_value(m.price IGNORE NULLS) OVER (PARTITION BY cal.farm_id, cal.crop ORDER BY cal.month
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price,
+    m.price IS NOT NULL AS observed
+  FROM cal LEFT JOIN m USING (farm_id, crop, month)
+)"""
+
+MONTHLY_PRICES_SQL = MONTHLY_PRICES_CTE + "\nSELECT * FROM monthly"
+
+SERIES_ELIGIBILITY_SQL = MONTHLY_PRICES_CTE + """
+SELECT farm_id, crop, CAST(count(*) AS INTEGER) AS months, count(*) >= 12 AS eligible, min(price) = max(price) AS constant
+FROM monthly GROUP BY ALL"""
+
+DRIFT_FORECAST_SQL = MONTHLY_PRICES_CTE + """,
+elig AS (SELECT farm_id, crop FROM monthly GROUP BY ALL HAVING count(*) >= 12),
+d AS (
+  SELECT m.*, price - lag(price) OVER (PARTITION BY farm_id, crop ORDER BY month) AS diff
+  FROM monthly m SEMI JOIN elig USING (farm_id, crop)
+),
+st AS (
+  SELECT farm_id, crop, arg_max(price, month) AS last, max(month) AS last_month, avg(diff) AS drift,
+    var_pop(diff) AS sigma2
+  FROM d GROUP BY ALL
+),
+h AS (SELECT unnest(range(1, 7)) AS h)
+SELECT farm_id, crop, CAST(last_month + to_months(h) AS DATE) AS month, last + h * drift AS predicted,
+  last + h * drift - 1.959964 * sqrt(h * sigma2) AS lower, last + h * drift + 1.959964 * sqrt(h * sigma2) AS upper
+FROM st, h"""
+
+EFFECTIVE_PRICE_SQL = """
+SELECT crop, coalesce(default_price, 1500) AS report_price, coalesce(default_price, 1500) AS scoring_price FROM crops"""
+
+FARM_CROP_GRID_CTE = CURRENT_BATCHES + f""",
+hist AS (
+  SELECT b.farm_id, c.crop, {_X('yield_tonnes_per_ha')} AS avg_yield, {_X('spoilage_rate_pct')} AS avg_spoilage,
+    {_X('defect_rate_pct')} AS avg_defects, {_X('predicted_shelf_life_days')} AS avg_shelf_life,
+    {_X('pest_risk_score')} AS avg_pest
+  FROM current b JOIN crops c ON lower(b.crop_type) = c.crop GROUP BY ALL
+),
+grid AS (
+  SELECT f.farm_id, c.crop, c.crop_ord, h.farm_id IS NOT NULL AS has_history,
+    CASE WHEN h.farm_id IS NULL THEN 6 ELSE h.avg_yield END AS avg_yield,
+    CASE WHEN h.farm_id IS NULL THEN 10 ELSE h.avg_spoilage END AS avg_spoilage,
+    CASE WHEN h.farm_id IS NULL THEN 5 ELSE h.avg_defects END AS avg_defects,
+    CASE WHEN h.farm_id IS NULL THEN 14 ELSE h.avg_shelf_life END AS avg_shelf_life,
+    CASE WHEN h.farm_id IS NULL THEN 30 ELSE h.avg_pest END AS avg_pest,
+    coalesce(c.default_price, 1500) AS price
+  FROM (SELECT DISTINCT farm_id FROM farms) f CROSS JOIN crops c LEFT JOIN hist h ON h.farm_id = f.farm_id AND h.crop = c.crop
+),
+scores AS (
+  SELECT *, coalesce(greatest(0, price / 1000 * 30 + avg_yield * 2 + (20 - avg_spoilage) * 1.5
+    + (10 - avg_defects) * 2 + avg_shelf_life * 0.8 + (50 - avg_pest) * 0.5), 0) AS score
+  FROM grid
+)"""
+
+FARM_CROP_GRID_SQL = FARM_CROP_GRID_CTE + """
+SELECT farm_id, crop, has_history, avg_yield, avg_spoilage, avg_defects, avg_shelf_life, avg_pest FROM grid"""
+
+CROP_PROFITABILITY_SQL = FARM_CROP_GRID_CTE + "\nSELECT farm_id, crop, crop_ord, score FROM scores"
+
+CROP_ALTERNATIVES_SQL = FARM_CROP_GRID_CTE + """
+SELECT farm_id, crop, CAST(printf('%.2f', price) AS DOUBLE) AS price, CAST(printf('%.2f', score) AS DOUBLE) AS score
+FROM scores"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.numeric import finite_or_null
 from furrow.operators.metrics import exact_mean_sql, known_crop_batches
 
 ORDER = ["harvest_date", "source_file", "line_no"]
@@ -30,7 +31,7 @@ def clean_prices(current: DataFrame, crops: DataFrame) -> DataFrame:
     rows = (
         known_crop_batches(current, crops)
         .filter(F.col("harvest_date").isNotNull())
-        .select(*SERIES, "batch_id", *ORDER, F.col("modal_price").alias("_p"))
+        .select(*SERIES, "batch_id", *ORDER, finite_or_null("modal_price").alias("_p"))
         .withColumn("_day", F.to_date("harvest_date"))
     )
     in_day = Window.partitionBy(*SERIES, "_day").orderBy(*ORDER)

@@ -6,6 +6,8 @@ import pytest
 
 from furrow.operators import reference_sql as Q
 from furrow.plans import dashboard as D
+from furrow.plans import forecasting as P
+from furrow.plans import recommendation as C
 from tests.compare import assert_same_rows, duckdb_result
 
 CASES = [
@@ -50,6 +52,14 @@ CASES = [
     (D.setpoint_deviation, Q.SETPOINT_DEVIATION_SQL, ["setpoint"]),
     (D.top_categories, Q.TOP_CATEGORIES_SQL, ["farm_id", "attribute", "pos"]),
     (D.stage_profile, Q.STAGE_PROFILE_SQL, ["farm_id", "column_name"]),
+    (P.clean_prices, Q.CLEAN_PRICES_SQL, ["batch_id"]),
+    (P.monthly_prices, Q.MONTHLY_PRICES_SQL, ["farm_id", "crop", "month"]),
+    (P.series_eligibility, Q.SERIES_ELIGIBILITY_SQL, ["farm_id", "crop"]),
+    (P.drift_forecast, Q.DRIFT_FORECAST_SQL, ["farm_id", "crop", "month"]),
+    (C.effective_price, Q.EFFECTIVE_PRICE_SQL, ["crop"]),
+    (C.farm_crop_grid, Q.FARM_CROP_GRID_SQL, ["farm_id", "crop"]),
+    (C.crop_profitability, Q.CROP_PROFITABILITY_SQL, ["farm_id", "crop"]),
+    (C.crop_alternatives, Q.CROP_ALTERNATIVES_SQL, ["farm_id", "crop"]),
 ]
 
 
