@@ -120,10 +120,10 @@ def conform_batch_columns(df: DataFrame) -> DataFrame:
             exprs.append(F.col(name))
         elif types[name] == "string" and target == "int":
             # a delay flag may be written as a number or as true/false
-            exprs.append(F.coalesce(F.try_cast(F.col(name), "int"),
-                                    F.try_cast(F.try_cast(F.col(name), "boolean"), "int")).alias(name))
+            exprs.append(F.coalesce(F.col(name).try_cast("int"),
+                                    F.col(name).try_cast("boolean").try_cast("int")).alias(name))
         elif types[name] == "string":
-            exprs.append(F.try_cast(F.col(name), target).alias(name))
+            exprs.append(F.col(name).try_cast(target).alias(name))
         else:
             exprs.append(F.col(name).cast(dtype).alias(name))
     return df.select(*exprs)
@@ -173,7 +173,7 @@ def read_batch_csv(spark: SparkSession, paths: list[str], farm_of_file: DataFram
             .withColumn("_pos", F.monotonically_increasing_id())
             .withColumn("_modified", F.col("_metadata.file_modification_time"))
         )
-        parts.append(part)
+        parts.append(normalize_columns(part))
     if not parts:
         raise ValueError("no batch files found")
     landed = parts[0]
