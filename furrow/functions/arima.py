@@ -92,15 +92,19 @@ def residuals(w: np.ndarray, m: Model) -> np.ndarray:
     u = np.convolve(z, arp)[:n]
     u[:start] = 0.0
     b = ma_poly(m)[1:]
-    if not np.any(b):
+    lags = [(k + 1, float(c)) for k, c in enumerate(b) if c != 0.0]
+    if not lags:
         return u
-    inv = np.zeros(n)
-    inv[0] = 1.0
-    nb = len(b)
-    for j in range(1, n):
-        k = min(j, nb)
-        inv[j] = -np.dot(b[:k], inv[j - 1::-1][:k])
-    return np.convolve(u, inv)[:n]
+    # e_t = u_t - sum_k b_k e_{t-k}: a short recursion over the few nonzero MA lags
+    uu = u.tolist()
+    e = [0.0] * n
+    for t in range(start, n):
+        acc = uu[t]
+        for k, c in lags:
+            if t - k >= 0:
+                acc -= c * e[t - k]
+        e[t] = acc
+    return np.asarray(e)
 
 
 def _roots_ok(coefs: list[float], sign: float) -> bool:
@@ -118,7 +122,7 @@ def _roots_ok(coefs: list[float], sign: float) -> bool:
     return bool(np.all(np.abs(roots) > 1.0001))
 
 
-def _nelder_mead(f, x0: np.ndarray, iters: int = 200, tol: float = 1e-8) -> np.ndarray:
+def _nelder_mead(f, x0: np.ndarray, iters: int = 160, tol: float = 1e-7) -> np.ndarray:
     n = len(x0)
     simplex = [x0] + [x0 + np.eye(n)[i] * (0.1 if x0[i] == 0 else 0.1 * abs(x0[i]) + 0.05) for i in range(n)]
     vals = [f(x) for x in simplex]

@@ -111,6 +111,44 @@ def serving_models(models: DataFrame) -> DataFrame:
     return g.select("crop", "m.*").select(*models.columns)
 
 
+def fit_serving_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda: float | None = None,
+                       max_rounds: int = 50) -> DataFrame:
+    """The serving model per crop without fitting every series.
+
+    The serving model is the successful fit of the crop's highest farm_id, so candidates
+    are tried in falling farm_id order: each round fits the next untried series of every
+    crop still without a model (one grouped task per series) and stops once each crop has
+    one. Fits are deterministic, so the result equals fitting all series and keeping the
+    last farm's success. Usually one round of one fit per crop.
+    """
+    from pyspark.sql import Window
+
+    spark = monthly.sparkSession
+    ranked = eligibility.filter("eligible").select(
+        *SERIES, F.row_number().over(Window.partitionBy("crop").orderBy(F.col("farm_id").desc())).alias("_try"))
+    ranked = ranked.persist()
+    series = _eligible(monthly, eligibility).persist()
+    found: list[DataFrame] = []
+    open_crops = ranked.select("crop").distinct()
+    for attempt in range(1, max_rounds + 1):
+        todo = ranked.filter(F.col("_try") == attempt).join(open_crops, "crop", "left_semi").select(*SERIES)
+        if todo.isEmpty():
+            break
+        fitted = (series.join(todo, SERIES, "left_semi").groupBy(*SERIES)
+                  .applyInPandas(_fitter(False, boxcox_lambda), MODEL_SCHEMA)).persist()
+        ok = fitted.filter(F.col("status") == "ok")
+        found.append(ok)
+        open_crops = open_crops.join(ok.select("crop"), "crop", "left_anti").persist()
+        if open_crops.isEmpty():
+            break
+    if not found:
+        return spark.createDataFrame([], MODEL_SCHEMA)
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _forecaster(horizon: int):
     def run(batches):
         for pdf in batches:

@@ -164,25 +164,28 @@ def markdown_to_html(text: Column) -> Column:
     """
     bold = F.regexp_replace(text, r"\*\*([^*]+)\*\*", "<strong>$1</strong>")
     lines = F.split(bold, "\n", -1)
-
-    def is_item(line: Column) -> Column:
-        return line.rlike(_ITEM) & ~strip_ws(line).startswith("**")
-
-    flags = F.transform(lines, is_item)
-
-    def render(line: Column, i: Column) -> Column:
-        item = F.get(flags, i)
-        prev_item = F.coalesce(F.get(flags, i - 1), F.lit(False))
-        next_item = F.coalesce(F.get(flags, i + 1), F.lit(False))
-        li = F.concat(
-            F.when(~prev_item, F.lit("<ul>\n")).otherwise(F.lit("")),
-            F.lit("<li>"), F.regexp_extract(line, _ITEM, 1), F.lit("</li>"),
-            F.when(~next_item, F.lit("\n</ul>")).otherwise(F.lit("")),
-        )
-        other = F.when(strip_ws(line) == "", F.lit("<br>")).otherwise(F.concat(F.lit("<p>"), line, F.lit("</p>")))
-        return F.when(item, li).otherwise(other)
-
-    return F.array_join(F.transform(lines, render), "\n")
+    # one record per line, computed once: the line, whether it is a list item, its item
+    # text and whether it is blank
+    records = F.transform(lines, lambda line: F.struct(
+        line.alias("line"),
+        (line.rlike(_ITEM) & ~strip_ws(line).startswith("**")).alias("item"),
+        F.regexp_extract(line, _ITEM, 1).alias("txt"),
+        (strip_ws(line) == "").alias("blank"),
+    ))
+    lit = F.lit
+
+    def step(acc, x):
+        sep = F.when(acc["first"], lit("")).otherwise(lit("\n"))
+        item = F.concat(F.when(acc["open"], lit("")).otherwise(lit("<ul>\n")), lit("<li>"), x["txt"], lit("</li>"))
+        other = F.concat(F.when(acc["open"], lit("</ul>\n")).otherwise(lit("")),
+                         F.when(x["blank"], lit("<br>")).otherwise(F.concat(lit("<p>"), x["line"], lit("</p>"))))
+        piece = F.when(x["item"], item).otherwise(other)
+        return F.struct(F.concat(acc["html"], sep, piece).alias("html"), x["item"].alias("open"),
+                        lit(False).alias("first"))
+
+    start = F.struct(lit("").alias("html"), lit(False).alias("open"), lit(True).alias("first"))
+    return F.aggregate(records, start, step,
+                       lambda acc: F.concat(acc["html"], F.when(acc["open"], lit("\n</ul>")).otherwise(lit(""))))
 
 
 SPEECH_LIMIT = 5000

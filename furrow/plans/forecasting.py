@@ -44,7 +44,8 @@ def fit_price_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_models(spark: SparkSession, root: str) -> DataFrame:
-    return FC.serving_models(fit_price_models(spark, root))
+    monthly, elig = _monthly_and_eligibility(spark, root)
+    return FC.fit_serving_models(monthly, elig)
 
 
 def price_forecast(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:

@@ -83,3 +83,16 @@ def test_inverse_boxcox(spark):
     df = spark.createDataFrame([(2.0, 0.5), (2.0, 0.0), (2.0, None)], "point double, boxcox_lambda double")
     got = [r[0] for r in df.select(FC.inverse_boxcox("point")).collect()]
     assert got == pytest.approx([4.0, np.exp(2.0), 2.0])
+
+
+def test_serving_models_without_fitting_everything_equal_full_fit(spark, small_root):
+    from furrow.plans import forecasting as P
+    from tests.compare import assert_same_rows
+
+    monthly = P.monthly_prices(spark, small_root).persist()
+    from furrow.operators.series import series_eligibility
+
+    elig = series_eligibility(monthly)
+    full = FC.serving_models(FC.fit_price_models(monthly, elig)).drop("history").toPandas()
+    fast = FC.fit_serving_models(monthly, elig).drop("history")
+    assert_same_rows(fast, full, ["crop"])
