@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from furrow.operators.metrics import farm_metrics
 from furrow.operators.rankings import process_defects
-from furrow.operators.scores import overview_label
 from furrow.schema import SECTIONS
 
 
@@ -201,12 +200,27 @@ def _subst(expr: str, v: str) -> str:
 
 
 def finding_inputs(current: DataFrame) -> DataFrame:
-    """farm_metrics plus the per-farm inputs some rules need: the yield standard deviation,
-    days of inventory and the worst process type's mean defects."""
-    m = farm_metrics(current)
-    spread = current.groupBy("farm_id").agg(F.stddev_samp("yield_tonnes_per_ha").alias("yield_std"))
-    worst = process_defects(current).select("farm_id", F.col("avg_defects").alias("worst_process_defects"))
-    out = m.join(spread, "farm_id").join(worst, "farm_id", "left")
+    """farm_metrics plus the per-farm inputs some rules need - the yield standard
+    deviation, days of inventory and the worst process type's mean defects - from one
+    grouping-sets aggregate, so the batches are scanned and shuffled once."""
+    from furrow.operators.metrics import farm_metric_aggregates
+
+    g = current.groupingSets([["farm_id"], ["farm_id", "process_type"]], "farm_id", "process_type").agg(
+        *farm_metric_aggregates(),
+        F.stddev_samp("yield_tonnes_per_ha").alias("yield_std"),
+        F.avg("defect_rate_pct").alias("_type_defects"),
+        F.grouping("process_type").alias("_total"),
+    )
+    total = F.col("_total") == 1
+    typed = (F.col("_total") == 0) & F.col("process_type").isNotNull() & F.col("_type_defects").isNotNull()
+    keep = [c for c in g.columns if c not in ("farm_id", "process_type", "_type_defects", "_total")]
+    # one more aggregate over the small grouping-sets result: the farm's totals and its
+    # worst process type, without branching the plan
+    out = g.groupBy("farm_id").agg(
+        *[F.max(F.when(total, F.col(c))).alias(c) for c in keep],
+        F.min(F.when(typed, F.struct((-F.col("_type_defects")).alias("k"), F.col("process_type").alias("t"))))
+        .alias("_w"),
+    ).withColumn("worst_process_defects", -F.col("_w.k")).drop("_w")
     return out.withColumn(
         "days_of_inventory",
         F.expr("CASE WHEN avg_sales_velocity_units_per_day > 0 THEN try_divide(total_inventory, "
@@ -239,11 +253,10 @@ SEVERITY_QUOTA = (("critical", 2), ("warning", 2), ("positive", 1), ("info", 1))
 
 
 def with_scopes(findings: DataFrame) -> DataFrame:
-    """Each finding under its section scope and under the farm's `overview` scope."""
-    sec = findings.withColumn("scope", F.col("section")).withColumn(
-        "scope_seq", F.row_number().over(Window.partitionBy("farm_id", "section").orderBy("seq")))
-    ov = findings.withColumn("scope", F.lit("overview")).withColumn("scope_seq", F.col("seq"))
-    return sec.unionByName(ov)
+    """Each finding under its section scope and under the farm's `overview` scope, with its
+    position within the scope (one pass: the scopes are an exploded pair)."""
+    scoped = findings.withColumn("scope", F.explode(F.array(F.col("section"), F.lit("overview"))))
+    return scoped.withColumn("scope_seq", F.row_number().over(Window.partitionBy("farm_id", "scope").orderBy("seq")))
 
 
 def prioritized_findings(findings: DataFrame) -> DataFrame:
@@ -491,16 +504,14 @@ def comparison_findings(metrics: DataFrame) -> DataFrame:
     gets one padding finding where one is defined."""
     rules = _cross_rules()
     ext = extremes_row(metrics)
-    arr = "array_compact(array(" + ", ".join(_cross_sql(r, i + 1) for i, r in enumerate(rules)) + "))"
-    found = ext.select(F.explode(F.expr(arr)).alias("f"), *[F.col(c) for c in ext.columns])
-    base = found.select("f.*")
-    counts = base.groupBy("section").count()
-    pads = []
-    for i, (section, rule) in enumerate(PADDING.items()):
-        pads.append(F.expr(_cross_sql(rule, 1000 + i)))
-    pad_rows = ext.select(F.explode(F.array_compact(F.array(*pads))).alias("f")).select("f.*")
-    pad_rows = pad_rows.join(counts, "section", "left").filter(F.coalesce(F.col("count"), F.lit(0)) < 5).drop("count")
-    return base.unionByName(pad_rows)
+    main = [_cross_sql(r, i + 1) for i, r in enumerate(rules)]
+    pads = [_cross_sql(rule, 1000 + i) for i, rule in enumerate(PADDING.values())]
+    arr = "array_compact(array(" + ", ".join(main + pads) + "))"
+    rows = ext.select(F.explode(F.expr(arr)).alias("f")).select("f.*")
+    # a padding finding is kept only when its section has fewer than five findings
+    per_section = Window.partitionBy("section")
+    counted = rows.withColumn("_n", F.count(F.when(F.col("seq") < 1000, 1)).over(per_section))
+    return counted.filter((F.col("seq") < 1000) | (F.col("_n") < 5)).drop("_n")
 
 
 def comparison_actions(comparison: DataFrame, limit: int = 4) -> DataFrame:
@@ -525,12 +536,16 @@ def farm_tags(metrics: DataFrame) -> DataFrame:
     m = metrics
     cols = {k: F.col(v) for k, v in COMPARED.items()}
     t = m.select(
-        "farm_id", *[c.alias(k) for k, c in cols.items()],
+        "farm_id", "avg_yield_tonnes_per_ha", "avg_spoilage_rate_pct", "avg_satisfaction_score",
+        *[c.alias(k) for k, c in cols.items()],
         *[mx(c).alias(f"max_{k}") for k, c in cols.items()],
         *[mn(c).alias(f"min_{k}") for k, c in cols.items()],
     )
-    label = overview_label(metrics).select("farm_id", "overview_score", "label")
-    t = t.join(label, "farm_id")
+    score3 = (F.col("avg_yield_tonnes_per_ha") / 10 * 20 + (1 - F.col("avg_spoilage_rate_pct") / 30) * 15
+              + F.col("avg_satisfaction_score") / 10 * 15)
+    t = t.withColumn("overview_score", score3.cast("double")).withColumn(
+        "label", F.when(F.col("overview_score") > 70, "excellent").when(F.col("overview_score") > 55, "good")
+        .otherwise("needs_improvement"))
 
     def tag(*branches, default):
         expr = None

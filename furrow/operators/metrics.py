@@ -34,14 +34,19 @@ def exact_mean_sql(column: str) -> str:
     return f"CAST(avg(CAST({column} AS DECIMAL(38, 12))) AS DOUBLE)"
 
 
-def farm_metrics(current: DataFrame) -> DataFrame:
-    """Mean of all 29 stage measures per farm, with batch count, total inventory and delay %."""
-    return current.groupBy("farm_id").agg(
+def farm_metric_aggregates() -> list[Column]:
+    """The aggregates of farm_metrics, for use inside larger aggregates."""
+    return [
         F.count(F.lit(1)).alias("batch_count"),
         _total_inventory(),
         _delay_pct(),
         *[F.expr(f"{exact_mean_sql(m)} AS avg_{m}") for m in MEASURES],
-    )
+    ]
+
+
+def farm_metrics(current: DataFrame) -> DataFrame:
+    """Mean of all 29 stage measures per farm, with batch count, total inventory and delay %."""
+    return current.groupBy("farm_id").agg(*farm_metric_aggregates())
 
 
 def farm_kpis(current: DataFrame) -> DataFrame:

@@ -145,21 +145,21 @@ def top_categories(current: DataFrame, top_n: int = 3) -> DataFrame:
     long = current.select(
         "farm_id",
         F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attrs])).alias("r"),
-    ).select("farm_id", "r.attribute", "r.value").filter(F.col("value").isNotNull())
+    ).select("farm_id", "r.attribute", "r.value")
+    # null values are counted too (last in the order), so a farm without any grade still
+    # has a grading row to turn into 'N/A' - one pass, no join back to the farm list
     counts = long.groupBy("farm_id", "attribute", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("farm_id", "attribute").orderBy(F.col("count").desc(), F.col("value"))
+    w = Window.partitionBy("farm_id", "attribute").orderBy(
+        F.col("value").isNull(), F.col("count").desc(), F.col("value"))
     ranked = counts.withColumn("pos", F.row_number().over(w))
-    ranked = ranked.filter(
-        ((F.col("attribute") == "grading_score") & (F.col("pos") == 1))
-        | ((F.col("attribute") != "grading_score") & (F.col("pos") <= top_n))
+    grade = F.col("attribute") == "grading_score"
+    kept = ranked.filter((grade & (F.col("pos") == 1)) | (~grade & (F.col("pos") <= top_n) & F.col("value").isNotNull()))
+    none = grade & F.col("value").isNull()
+    return kept.select(
+        "farm_id", "attribute", F.col("pos").cast("int").alias("pos"),
+        F.when(none, F.lit("N/A")).otherwise(F.col("value")).alias("value"),
+        F.when(none, F.lit(0).cast("long")).otherwise(F.col("count")).alias("count"),
     )
-    farms = current.select("farm_id").distinct()
-    no_grade = farms.join(ranked.filter(F.col("attribute") == "grading_score").select("farm_id"), "farm_id", "left_anti")
-    filler = no_grade.select(
-        "farm_id", F.lit("grading_score").alias("attribute"), F.lit(1).alias("pos"),
-        F.lit("N/A").alias("value"), F.lit(0).cast("long").alias("count"),
-    )
-    return ranked.select("farm_id", "attribute", F.col("pos").cast("int").alias("pos"), "value", "count").unionByName(filler)
 
 
 def metric_extremes(metrics: DataFrame) -> DataFrame:

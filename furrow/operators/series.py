@@ -69,13 +69,14 @@ def monthly_prices(clean: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy(*SERIES).orderBy("month")
     with_next = months.withColumn("_next", F.lead("month").over(w))
-    gaps = with_next.filter(F.col("_next") > F.add_months("month", 1)).select(
-        *SERIES, "price",
-        F.explode(F.sequence(F.add_months("month", 1), F.add_months("_next", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    # each observed month also stands for the empty months up to the next observed one
+    last = F.coalesce(F.add_months("_next", -1), F.col("month"))
+    spread = with_next.select(
+        *SERIES, "price", F.col("month").alias("_obs"),
+        F.explode(F.sequence(F.col("month"), F.greatest(last, F.col("month")), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
-    observed = months.withColumn("observed", F.lit(True))
-    filled = gaps.select(*SERIES, F.col("month").cast("date").alias("month"), "price", F.lit(False).alias("observed"))
-    return observed.select(*SERIES, "month", "price", "observed").unionByName(filled)
+    return spread.select(*SERIES, F.col("month").cast("date").alias("month"), "price",
+                         (F.col("month") == F.col("_obs")).alias("observed"))
 
 
 def series_eligibility(monthly: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:

@@ -15,6 +15,7 @@ from furrow.operators import metrics as M
 from furrow.operators import rankings as R
 from furrow.operators import scores as S
 from furrow.operators import text as X
+from furrow.session import materialize
 from furrow.sources.batches import load_current_batches
 from furrow.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def render_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _briefs(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
-    current = load_current_batches(spark, root) if current is None else current
+    current = materialize(load_current_batches(spark, root)) if current is None else current
     metrics = M.farm_metrics(current)
     return X.farm_briefs(metrics, S.performance_score(metrics), R.top_categories(current),
                          M.crop_breakdown(current), read_table(spark, root, "farms"))
@@ -64,8 +65,8 @@ def _fallback_context(briefs: DataFrame, metrics: DataFrame) -> DataFrame:
 def grounded_prompts(spark: SparkSession, root: str, template: str = X.DEFAULT_TEMPLATE) -> DataFrame:
     questions = read_table(spark, root, "chat_questions")
     farms = read_table(spark, root, "farms")
-    current = load_current_batches(spark, root)
-    briefs = _briefs(spark, root, current)
+    current = materialize(load_current_batches(spark, root))
+    briefs = materialize(_briefs(spark, root, current))
     return X.grounded_prompts(X.question_triage(questions), X.question_routing(questions, farms), questions,
                               briefs, _fallback_context(briefs, M.farm_metrics(current)), template)
 
@@ -136,7 +137,7 @@ def answer_chat_questions(spark: SparkSession, root: str) -> DataFrame:
     """
     questions = read_table(spark, root, "chat_questions")
     farms = read_table(spark, root, "farms")
-    metrics = M.farm_metrics(load_current_batches(spark, root)).persist()
+    metrics = materialize(M.farm_metrics(load_current_batches(spark, root)))
     triage = X.question_triage(questions)
     routing = X.question_routing(questions, farms)
     fleet = intent_answers(metrics)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import forecast as FC
 from furrow.operators import series as SR
+from furrow.session import materialize
 from furrow.sources.batches import load_current_batches
 from furrow.sources.models import save_models
 from furrow.sources.tables import read_table
@@ -20,7 +21,7 @@ def monthly_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _monthly_and_eligibility(spark: SparkSession, root: str):
-    monthly = monthly_prices(spark, root).persist()
+    monthly = materialize(monthly_prices(spark, root))
     return monthly, SR.series_eligibility(monthly)
 
 
@@ -49,16 +50,16 @@ def serving_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_forecast(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:
-    return FC.price_forecast(serving_models(spark, root).persist(), horizon)
+    return FC.price_forecast(materialize(serving_models(spark, root)), horizon)
 
 
 def inverse_boxcox(spark: SparkSession, root: str) -> DataFrame:
-    steps = FC.forecast_steps(serving_models(spark, root).persist())
+    steps = FC.forecast_steps(materialize(serving_models(spark, root)))
     return FC.back_transformed(steps)
 
 
 def mean_forecast_price(spark: SparkSession, root: str) -> DataFrame:
-    return FC.mean_forecast_price(read_table(spark, root, "crops"), serving_models(spark, root).persist())
+    return FC.mean_forecast_price(read_table(spark, root, "crops"), materialize(serving_models(spark, root)))
 
 
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:

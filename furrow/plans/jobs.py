@@ -10,6 +10,7 @@ from furrow.operators import findings as I
 from furrow.operators import metrics as M
 from furrow.operators import rankings as R
 from furrow.operators import scores as S
+from furrow.session import materialize
 from furrow.sources.batches import load_current_batches
 from furrow.sources.tables import read_table
 
@@ -17,8 +18,8 @@ from furrow.sources.tables import read_table
 def dashboard_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every farm and cross-farm dashboard result, derived from one persisted copy of the
     current batches and one persisted farm_metrics aggregate."""
-    current = load_current_batches(spark, root).persist()
-    metrics = M.farm_metrics(current).persist()
+    current = materialize(load_current_batches(spark, root))
+    metrics = materialize(M.farm_metrics(current))
     return {
         "farm_metrics": metrics,
         "farm_kpis": M.farm_kpis(current),
@@ -66,8 +67,8 @@ def farm_reports(spark: SparkSession, root: str) -> DataFrame:
     """One nested record per farm: KPIs, stage summaries with their breakdowns, findings,
     tags and the crop recommendation. Every part is grouped per farm and joined on
     farm_id, so a report holds only its own farm's rows."""
-    current = load_current_batches(spark, root).persist()
-    metrics = M.farm_metrics(current).persist()
+    current = materialize(load_current_batches(spark, root))
+    metrics = materialize(M.farm_metrics(current))
     farms = read_table(spark, root, "farms")
     crops = read_table(spark, root, "crops")
 
@@ -103,7 +104,7 @@ def farm_reports(spark: SparkSession, root: str) -> DataFrame:
                                               "actions"), "findings", ["seq"]), "farm_id", "left")
     report = report.join(nest(I.farm_tags(metrics), "tags", ["section"]), "farm_id", "left")
     history = M.crop_history(current, crops)
-    scores = A.crop_profitability(A.farm_crop_grid(farms, crops, history), A.effective_price(crops)).persist()
+    scores = materialize(A.crop_profitability(A.farm_crop_grid(farms, crops, history), A.effective_price(crops)))
     rec = A.crop_recommendation(A.crop_allocation(scores), scores)
     report = report.join(rec.select("farm_id", F.struct(*[c for c in rec.columns if c != "farm_id"])
                                     .alias("recommendation")), "farm_id", "left")

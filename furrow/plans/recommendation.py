@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import allocation as A
 from furrow.operators.metrics import crop_history
+from furrow.session import materialize
 from furrow.sources.batches import load_current_batches
 from furrow.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def crop_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crop_recommendation(spark: SparkSession, root: str) -> DataFrame:
-    scores = _scores(spark, root)
+    scores = materialize(_scores(spark, root))
     return A.crop_recommendation(A.crop_allocation(scores), scores)
 
 
@@ -57,7 +58,7 @@ def all_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommendation_reasons(spark: SparkSession, root: str) -> DataFrame:
-    scores = _scores(spark, root)
+    scores = materialize(_scores(spark, root))
     return A.recommendation_reasons(A.crop_allocation(scores), scores)
 
 
@@ -68,7 +69,7 @@ def recommend_crops(spark: SparkSession, root: str, forecast: DataFrame | None =
     recommendation and the alternatives); the persisted table has one row per farm and
     crop.
     """
-    scores = _scores(spark, root, forecast).persist()
+    scores = materialize(_scores(spark, root, forecast))
     allocation = A.crop_allocation(scores)
     rec = A.crop_recommendation(allocation, scores)
     reasons = A.recommendation_reasons(allocation, scores).groupBy("farm_id").agg(

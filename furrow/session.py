@@ -67,3 +67,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{state_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute a DataFrame used by several branches of a job once.
+
+    With a shared checkpoint folder the rows are written there (`checkpoint()`), which
+    also cuts the lineage so a lost executor does not recompute the upstream shuffle;
+    without one they are persisted (memory, spilling to disk).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
