@@ -86,16 +86,17 @@ def crop_profitability(grid: DataFrame, prices: DataFrame) -> DataFrame:
                          "has_history", "avg_yield", "report_price")
 
 
-def crop_allocation(scores: DataFrame) -> DataFrame:
+def crop_allocation(scores: DataFrame, n_crops: int | None = None) -> DataFrame:
     """Greedy one-to-one matching of farms and crops by falling score.
 
     With K crops at most K - 1 farms are taken before a crop is placed, so only its K
     best farms (score desc, farm_id asc) can win it. Each crop is therefore pruned to its
     top K farms (a per-crop window that Spark pre-limits before the shuffle), leaving at
     most K * K candidate pairs - bounded by the crop count, not by the farms - which are
-    folded in global order by one `aggregate` expression.
+    folded in global order by one `aggregate` expression. Pass `n_crops` (the size of the
+    crop list) to avoid counting the crops in `scores`.
     """
-    k = scores.select("crop").distinct().count()
+    k = n_crops if n_crops is not None else scores.select("crop").distinct().count()
     by_crop = Window.partitionBy("crop").orderBy(F.col("score").desc(), F.col("farm_id"))
     top = scores.withColumn("_r", F.row_number().over(by_crop)).filter(F.col("_r") <= k)
     ordered = top.groupBy().agg(

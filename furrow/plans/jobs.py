@@ -105,7 +105,7 @@ def farm_reports(spark: SparkSession, root: str) -> DataFrame:
     report = report.join(nest(I.farm_tags(metrics), "tags", ["section"]), "farm_id", "left")
     history = M.crop_history(current, crops)
     scores = materialize(A.crop_profitability(A.farm_crop_grid(farms, crops, history), A.effective_price(crops)))
-    rec = A.crop_recommendation(A.crop_allocation(scores), scores)
+    rec = A.crop_recommendation(A.crop_allocation(scores, crops.count()), scores)
     report = report.join(rec.select("farm_id", F.struct(*[c for c in rec.columns if c != "farm_id"])
                                     .alias("recommendation")), "farm_id", "left")
     perf = S.performance_score(metrics)

@@ -35,17 +35,21 @@ def _scores(spark: SparkSession, root: str, forecast: DataFrame | None = None) -
     return A.crop_profitability(grid, prices)
 
 
+def _allocate(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
+    return A.crop_allocation(scores, read_table(spark, root, "crops").count())
+
+
 def crop_profitability(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root).select("farm_id", "crop", "crop_ord", "score")
 
 
 def crop_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return A.crop_allocation(_scores(spark, root))
+    return _allocate(spark, root, _scores(spark, root))
 
 
 def crop_recommendation(spark: SparkSession, root: str) -> DataFrame:
     scores = materialize(_scores(spark, root))
-    return A.crop_recommendation(A.crop_allocation(scores), scores)
+    return A.crop_recommendation(_allocate(spark, root, scores), scores)
 
 
 def crop_alternatives(spark: SparkSession, root: str) -> DataFrame:
@@ -54,12 +58,12 @@ def crop_alternatives(spark: SparkSession, root: str) -> DataFrame:
 
 def all_recommendations(spark: SparkSession, root: str) -> DataFrame:
     scores = _scores(spark, root)
-    return A.all_recommendations(A.crop_allocation(scores), A.effective_price(read_table(spark, root, "crops")))
+    return A.all_recommendations(_allocate(spark, root, scores), A.effective_price(read_table(spark, root, "crops")))
 
 
 def recommendation_reasons(spark: SparkSession, root: str) -> DataFrame:
     scores = materialize(_scores(spark, root))
-    return A.recommendation_reasons(A.crop_allocation(scores), scores)
+    return A.recommendation_reasons(_allocate(spark, root, scores), scores)
 
 
 def recommend_crops(spark: SparkSession, root: str, forecast: DataFrame | None = None) -> DataFrame:
@@ -70,7 +74,7 @@ def recommend_crops(spark: SparkSession, root: str, forecast: DataFrame | None =
     crop.
     """
     scores = materialize(_scores(spark, root, forecast))
-    allocation = A.crop_allocation(scores)
+    allocation = _allocate(spark, root, scores)
     rec = A.crop_recommendation(allocation, scores)
     reasons = A.recommendation_reasons(allocation, scores).groupBy("farm_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("seq", "reason"))), lambda x: x["reason"]).alias("reasons"))
