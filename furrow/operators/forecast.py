@@ -86,8 +86,16 @@ def _fitter(seasonal_only: bool, lam: float | None):
 
 
 def _eligible(monthly: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """Monthly rows of eligible series, spread over the cluster for the grouped fits.
+
+    The monthly table is small in bytes but each series costs a model search, so adaptive
+    execution would coalesce it into a few tasks; an explicit repartition by series keeps
+    one task slot per core busy, and the grouped fit reuses that partitioning.
+    """
     keep = eligibility.filter("eligible").select(*SERIES)
-    return monthly.join(keep, SERIES, "left_semi").select(*SERIES, "month", "price")
+    rows = monthly.join(keep, SERIES, "left_semi").select(*SERIES, "month", "price")
+    slots = max(2, 2 * monthly.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(slots, *SERIES)
 
 
 def fit_price_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda: float | None = None) -> DataFrame:
