@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 
 def finite_or_null_sql(name: str) -> str:
-    """SQL text: NaN, +infinity and -infinity become null; other doubles pass unchanged."""
+    """SQL text: NaN, +infinity and -infinity become null; other doubles pass unchanged.
+
+    x - x is NaN exactly when x is NaN or infinite, so one test covers all three. Keeping
+    the test this small matters: across the 34 double columns of a batch row, a two-test
+    form makes the generated projection too large for the JVM to compile, and the scan
+    then runs interpreted, about three times slower.
+    """
     q = f"`{name}`"
-    return f"CASE WHEN isnan({q}) OR abs({q}) = double('Infinity') THEN CAST(NULL AS DOUBLE) ELSE {q} END"
+    return f"IF(isnan({q} - {q}), CAST(NULL AS DOUBLE), {q})"
 
 
 def finite_or_null(c: Column | str) -> Column:
     """NaN, +infinity and -infinity become null; other doubles pass unchanged."""
     if isinstance(c, str):
         return F.expr(finite_or_null_sql(c))
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None).cast("double")).otherwise(c)
+    return F.when(~F.isnan(c - c), c)
 
 
 def decimal_text(c: Column | str, decimals: int) -> Column:
