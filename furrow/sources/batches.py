@@ -66,17 +66,19 @@ def drop_repeated_lines(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(["source_file", "line_no"])
 
 
-def with_file_order(df: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
-    """Add `row_seq`: the 1-based rank of (source_file, line_no) over the whole table.
-
-    A global rank without a single-task window and without sampled range bounds (which can
-    differ between two evaluations of the same plan): rows are grouped into chunks of
-    `chunk_lines` consecutive lines of one file, numbered inside their chunk (a chunk is
-    bounded, however large the file), and each chunk is offset by the row count of all
-    chunks before it - a running sum over the chunk table, one row per chunk. The result is
-    deterministic, so a lost task recomputes the same numbers.
+def file_order_index(keys: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
+    """(source_file, line_no, row_seq) for distinct file lines: the 1-based rank of
+    (source_file, line_no) over the whole table.
+
+    A global rank without a single-task window over the rows and without sampled range
+    bounds (which can differ between two evaluations of the same plan): lines are grouped
+    into chunks of `chunk_lines` consecutive lines of one file and numbered inside their
+    chunk (a chunk is bounded, however large the file), and each chunk is offset by the row
+    count of all chunks before it - a running sum over the chunk table, one row per chunk.
+    The result is deterministic, so a lost task recomputes the same numbers.
     """
-    chunked = df.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+    chunked = keys.select("source_file", "line_no").withColumn(
+        "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
     sizes = chunked.groupBy("source_file", "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.withColumn(
         "_offset",
@@ -89,11 +91,20 @@ def with_file_order(df: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     return (
         chunked.withColumn("_local", local)
         .join(offsets, ["source_file", "_chunk"])
-        .withColumn("row_seq", (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_chunk", "_local", "_offset")
+        .select("source_file", "line_no", (F.col("_offset") + F.col("_local")).cast("long").alias("row_seq"))
     )
 
 
+def with_file_order(df: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
+    """Add `row_seq` to rows with distinct (source_file, line_no).
+
+    Only the narrow key table is numbered; the rows are joined back on (source_file,
+    line_no), the keys they are already partitioned by after de-duplication, so full rows
+    are not shuffled again.
+    """
+    return df.join(file_order_index(df, chunk_lines), ["source_file", "line_no"])
+
+
 def ingest_batches(landed: DataFrame) -> DataFrame:
     """Landed file lines to the typed batch table: one row per file line, numbers cleaned,
     `row_seq` in file order. Rows of farms missing from the registry are kept."""
