@@ -50,7 +50,15 @@ def prioritized_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommended_actions(spark: SparkSession, root: str) -> DataFrame:
-    return I.recommended_actions(farm_findings(spark, root))
+    """First five actions per farm and scope, and first four per cross-farm comparison
+    section (farm_id null, scope 'comparison:<section>')."""
+    from pyspark.sql import functions as F
+
+    farm = I.recommended_actions(farm_findings(spark, root))
+    comp = I.comparison_actions(comparison_findings(spark, root)).select(
+        F.lit(None).cast("long").alias("farm_id"), F.concat(F.lit("comparison:"), F.col("section")).alias("scope"),
+        "pos", "action")
+    return farm.unionByName(comp)
 
 
 def headline_finding(spark: SparkSession, root: str) -> DataFrame:

@@ -107,3 +107,13 @@ def test_comparison_and_tags_run_on_the_tables(spark, small_root):
     assert found.filter("section = 'production' AND rule = 'yield_leader'").count() == 1
     tags = I.farm_tags(m)
     assert tags.count() == m.count() * 8
+
+
+def test_comparison_actions_first_four(spark):
+    rows = [("storage", 1, ["a", "b"]), ("storage", 2, ["c", "d", "e"]), ("retail", 1, ["x"])]
+    df = spark.createDataFrame(rows, "section string, seq int, actions array<string>")
+    got = {}
+    for r in I.comparison_actions(df).collect():
+        got.setdefault(r["section"], []).append((r["pos"], r["action"]))
+    assert sorted(got["storage"]) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    assert got["retail"] == [(1, "x")]
