@@ -108,3 +108,19 @@ def drift_forecast(monthly: DataFrame, eligibility: DataFrame, horizon: int = 6)
         *SERIES, F.add_months("_last_month", F.col("h")).alias("month"),
         point.alias("predicted"), (point - width).alias("lower"), (point + width).alias("upper"),
     )
+
+
+def price_volatility(monthly: DataFrame) -> DataFrame:
+    """How unstable each farm-crop price series is: months, mean monthly price, standard
+    deviation of the monthly price and of its month-to-month change, and the coefficient of
+    variation (price spread over mean). A window over one series' months (bounded by the
+    calendar) gives the changes; the rest is one aggregate per series."""
+    w = Window.partitionBy(*SERIES).orderBy("month")
+    changes = monthly.withColumn("_change", F.col("price") - F.lag("price").over(w))
+    g = changes.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.avg("price").alias("mean_price"),
+        F.stddev_samp("price").alias("price_std"),
+        F.stddev_samp("_change").alias("change_std"),
+    )
+    return g.withColumn("cv", F.try_divide(F.col("price_std"), F.col("mean_price")))

@@ -29,6 +29,10 @@ def series_eligibility(spark: SparkSession, root: str) -> DataFrame:
     return SR.series_eligibility(monthly_prices(spark, root))
 
 
+def crop_price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return SR.price_volatility(monthly_prices(spark, root))
+
+
 def drift_forecast(spark: SparkSession, root: str) -> DataFrame:
     monthly, elig = _monthly_and_eligibility(spark, root)
     return SR.drift_forecast(monthly, elig)

@@ -76,3 +76,14 @@ def test_drift_forecast_matches_numpy(spark):
         assert r["predicted"] == pytest.approx(x[-1] + h * drift)
         assert r["upper"] - r["predicted"] == pytest.approx(1.959964 * np.sqrt(h * sigma2))
     assert fc[0]["month"] == dt.date(2021, 4, 1) and len(fc) == 6
+
+
+def test_price_volatility_matches_numpy(spark):
+    x = np.array([10.0, 12.0, 11.0, 15.0, 14.0])
+    rows = [(1, "wheat", dt.date(2020, i + 1, 1), float(v), True) for i, v in enumerate(x)]
+    monthly = spark.createDataFrame(rows, "farm_id long, crop string, month date, price double, observed boolean")
+    r = SR.price_volatility(monthly).first()
+    assert r["months"] == 5
+    assert r["price_std"] == pytest.approx(np.std(x, ddof=1))
+    assert r["change_std"] == pytest.approx(np.std(np.diff(x), ddof=1))
+    assert r["cv"] == pytest.approx(np.std(x, ddof=1) / x.mean())
