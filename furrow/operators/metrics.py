@@ -284,7 +284,8 @@ def crop_history(current: DataFrame, crops: DataFrame) -> DataFrame:
 
 def late_arrivals(current: DataFrame, days: float = 30) -> DataFrame:
     """Per farm: current batches landed more than `days` after harvest, and the longest lag."""
-    lag = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("harvest_date").cast("timestamp"))) / 86_400_000_000.0
+    # difference of the zone-free timestamps, independent of the session time zone
+    lag = F.expr("timestampdiff(MICROSECOND, harvest_date, ingested_at)") / 86_400_000_000.0
     return (
         current.withColumn("_lag", lag)
         .groupBy("farm_id")

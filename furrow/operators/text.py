@@ -225,11 +225,19 @@ def farm_briefs(metrics: DataFrame, scores: DataFrame, tops: DataFrame, crops: D
     the crop breakdown. Per-farm lists (top categories, crops) are bounded by the number of
     category values and crop spellings of one farm.
     """
-    def cat_list(attribute: str) -> DataFrame:
-        t = tops.filter(F.col("attribute") == attribute)
-        return t.groupBy("farm_id").agg(F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", "value", "count"))),
-            lambda x: F.concat(x["value"], F.lit("("), x["count"].cast("string"), F.lit(")"))), ", ").alias(attribute))
+    attributes = ("process_type", "packaging_type", "transport_mode", "waste_type", "grading_score")
+    # all five category lists from one aggregate over the (small) top-categories table
+    ranked = F.array_sort(F.collect_list(F.struct("attribute", "pos", "value", "count")))
+
+    def of(attribute: str):
+        return lambda x: x["attribute"] == attribute
+
+    cats = tops.groupBy("farm_id").agg(ranked.alias("_tops")).select(
+        "farm_id",
+        *[F.array_join(F.transform(F.filter("_tops", of(a)),
+                                   lambda x: F.concat(x["value"], F.lit("("), x["count"].cast("string"), F.lit(")"))),
+                       ", ").alias(a) for a in attributes],
+    )
 
     crop_lines = crops.groupBy("farm_id").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("crop_type", "avg_yield", "avg_spoilage", "avg_waste", "avg_defects"))),
@@ -238,8 +246,7 @@ def farm_briefs(metrics: DataFrame, scores: DataFrame, tops: DataFrame, crops: D
                            _n(x["avg_waste"], 1), F.lit("% | Defects:"), _n(x["avg_defects"], 1), F.lit("%"))),
         "\n").alias("crop_lines"))
     m = metrics.join(scores.select("farm_id", "score"), "farm_id")
-    for a in ("process_type", "packaging_type", "transport_mode", "waste_type", "grading_score"):
-        m = m.join(cat_list(a), "farm_id", "left")
+    m = m.join(cats, "farm_id", "left")
     m = m.join(crop_lines, "farm_id", "left")
     if farms is not None:
         m = m.join(farms.select("farm_id", F.trim(F.col("farm_name")).alias("farm_name")), "farm_id", "left")
