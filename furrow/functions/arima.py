@@ -1,6 +1,6 @@
 """Small seasonal ARIMA helper used inside grouped pandas tasks, one monthly series at a time.
 
-Estimation is conditional sum of squares (CSS) minimised with Nelder-Mead; order selection
+Estimation is conditional sum of squares (CSS) minimised with Levenberg-Marquardt; order selection
 is the stepwise search of Hyndman and Khandakar (2008) by BIC; forecast intervals come from
 the psi weights of the integrated model (Box and Jenkins). Series are short (one value per
 month), so each fit is milliseconds of NumPy work in one Spark task.
@@ -153,6 +153,49 @@ def _nelder_mead(f, x0: np.ndarray, iters: int = 160, tol: float = 1e-7) -> np.n
     return simplex[int(np.argmin(vals))]
 
 
+def _levenberg_marquardt(residual, x0: np.ndarray, admissible, iters: int = 60, tol: float = 1e-10):
+    """Minimise ||residual(x)||^2 by Levenberg-Marquardt with a forward-difference
+    Jacobian; steps that leave the admissible region or do not lower the sum are rejected
+    by raising the damping. Returns the point and its sum of squares."""
+    x = np.asarray(x0, float).copy()
+    r = residual(x)
+    f = float(r @ r)
+    lam = 1e-3
+    for _ in range(iters):
+        jac = np.empty((len(r), len(x)))
+        for i in range(len(x)):
+            h = 1e-6 * max(1.0, abs(x[i]))
+            xi = x.copy()
+            xi[i] += h
+            jac[:, i] = (residual(xi) - r) / h
+        grad = jac.T @ r
+        hess = jac.T @ jac
+        scale = np.diag(np.diag(hess)) + 1e-12 * np.eye(len(x))
+        accepted = False
+        while lam < 1e12:
+            try:
+                step = np.linalg.solve(hess + lam * scale, -grad)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            xn = x + step
+            if admissible(xn):
+                rn = residual(xn)
+                fn = float(rn @ rn)
+                if math.isfinite(fn) and fn < f:
+                    accepted = True
+                    break
+            lam *= 10
+        if not accepted:
+            break
+        gain = (f - fn) / max(f, 1e-300)
+        x, r, f = xn, rn, fn
+        lam = max(lam / 10, 1e-12)
+        if gain < tol:
+            break
+    return x, f
+
+
 def fit(x: np.ndarray, p: int, d: int, q: int, P: int = 0, D: int = 0, Q: int = 0, s: int = 12,
         with_intercept: bool = False, kind: str = "arima") -> Model | None:
     """Fit one order by CSS; None when the series is too short or the fit is not usable."""
@@ -180,11 +223,25 @@ def fit(x: np.ndarray, p: int, d: int, q: int, P: int = 0, D: int = 0, Q: int =
         v = float(np.dot(e, e))
         return v if math.isfinite(v) else 1e300
 
+    def admissible(theta):
+        m = unpack(theta)
+        return _roots_ok(m.ar, -1) and _roots_ok(m.sar, -1) and _roots_ok(m.ma, 1) and _roots_ok(m.sma, 1)
+
+    def resid(theta):
+        return residuals(w, unpack(theta))[lag:]
+
     x0 = np.zeros(k)
     if with_intercept:
         x0[-1] = float(np.mean(w))
-    theta = _nelder_mead(sse, x0) if k > 0 else x0
-    best = sse(theta)
+    if k > 0:
+        # Levenberg-Marquardt converges in a few Jacobian steps; the simplex search is
+        # the fallback when it finds no usable point
+        theta, best = _levenberg_marquardt(resid, x0, admissible)
+        if not math.isfinite(best):
+            theta = _nelder_mead(sse, x0)
+            best = sse(theta)
+    else:
+        theta, best = x0, sse(x0)
     if not math.isfinite(best) or best >= 1e299:
         return None
     m = unpack(theta)

@@ -18,8 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.metrics import farm_metrics
-from furrow.operators.rankings import process_defects
 from furrow.schema import SECTIONS
 
 

@@ -94,7 +94,7 @@ def _eligible(monthly: DataFrame, eligibility: DataFrame) -> DataFrame:
     """
     keep = eligibility.filter("eligible").select(*SERIES)
     rows = monthly.join(keep, SERIES, "left_semi").select(*SERIES, "month", "price")
-    slots = max(2, 2 * monthly.sparkSession.sparkContext.defaultParallelism)
+    slots = max(2, 4 * monthly.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(slots, *SERIES)
 
 
