@@ -11,15 +11,23 @@ without refitting.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions import arima as A
+from furrow.functions import arima as _arima
+from furrow.functions.arima import Z95, Model, fit_with_fallbacks, forecast, stepwise
 from furrow.functions.numeric import round_exact
 
+# The grouped tasks below run this module's functions and the ARIMA helper in Python
+# workers; shipping them by value means executors need NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(_arima)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES = ["farm_id", "crop"]
 
 MODEL_SCHEMA = (
@@ -47,7 +55,7 @@ def _boxcox(x: np.ndarray, lam: float | None) -> np.ndarray:
     return (np.power(x, lam) - 1) / lam
 
 
-def _model_row(key, label: str, m: A.Model | None, x: np.ndarray, last_month, lam) -> dict:
+def _model_row(key, label: str, m: Model | None, x: np.ndarray, last_month, lam) -> dict:
     base = {"farm_id": key[0], "crop": key[1], "last_month": last_month, "history": [float(v) for v in x],
             "boxcox_lambda": lam, "n_obs": int(len(x))}
     if m is None:
@@ -61,9 +69,9 @@ def _model_row(key, label: str, m: A.Model | None, x: np.ndarray, last_month, la
             "bic": None if not math.isfinite(m.bic) else float(m.bic)}
 
 
-def _model_from_row(r) -> A.Model:
+def _model_from_row(r) -> Model:
     o = list(r["orders"])
-    return A.Model(r["model_kind"], o[0], o[1], o[2], o[3], o[4], o[5], o[6], list(r["ar"]), list(r["ma"]),
+    return Model(r["model_kind"], o[0], o[1], o[2], o[3], o[4], o[5], o[6], list(r["ar"]), list(r["ma"]),
                    list(r["sar"]), list(r["sma"]), float(r["intercept"]), float(r["sigma2"]))
 
 
@@ -74,12 +82,12 @@ def _fitter(seasonal_only: bool, lam: float | None):
         last = pdf["month"].iloc[-1]
         if seasonal_only:
             try:
-                m = A.stepwise(x, True)
+                m = stepwise(x, True)
             except (ValueError, np.linalg.LinAlgError, FloatingPointError):
                 m = None
             label = "seasonal"
         else:
-            label, m = A.fit_with_fallbacks(x)
+            label, m = fit_with_fallbacks(x)
         return pd.DataFrame([_model_row(key, label, m, x, last, lam)])
 
     return fit_group
@@ -165,13 +173,13 @@ def _forecaster(horizon: int):
                 if r["status"] != "ok":
                     continue
                 m = _model_from_row(r)
-                pt, se = A.forecast(np.asarray(r["history"], float), m, horizon)
+                pt, se = forecast(np.asarray(r["history"], float), m, horizon)
                 last = pd.Timestamp(r["last_month"])
                 for h in range(horizon):
                     out.append({"farm_id": r["farm_id"], "crop": r["crop"], "step": h + 1,
                                 "month": (last + pd.DateOffset(months=h + 1)).date(),
-                                "point": float(pt[h]), "lower": float(pt[h] - A.Z95 * se[h]),
-                                "upper": float(pt[h] + A.Z95 * se[h]), "boxcox_lambda": r["boxcox_lambda"]})
+                                "point": float(pt[h]), "lower": float(pt[h] - Z95 * se[h]),
+                                "upper": float(pt[h] + Z95 * se[h]), "boxcox_lambda": r["boxcox_lambda"]})
             yield pd.DataFrame(out, columns=[f.split()[0] for f in FORECAST_SCHEMA.split(", ")])
 
     return run
@@ -222,14 +230,14 @@ def _backtester(holdout: int, min_train: int):
         if len(x) < min_train + holdout:
             return pd.DataFrame([], columns=cols)
         train, test = x[:-holdout], x[-holdout:]
-        label, m = A.fit_with_fallbacks(train)
+        label, m = fit_with_fallbacks(train)
         if m is None:
             return pd.DataFrame([], columns=cols)
-        pt, se = A.forecast(train, m, holdout)
+        pt, se = forecast(train, m, holdout)
         err = pt - test
         nz = test != 0
         mape = float(np.mean(np.abs(err[nz] / test[nz])) * 100) if nz.any() else None
-        inside = np.mean((test >= pt - A.Z95 * se) & (test <= pt + A.Z95 * se))
+        inside = np.mean((test >= pt - Z95 * se) & (test <= pt + Z95 * se))
         return pd.DataFrame([{
             "farm_id": key[0], "crop": key[1], "model_kind": m.kind, "train_months": len(train),
             "test_months": holdout, "mae": float(np.mean(np.abs(err))), "rmse": float(np.sqrt(np.mean(err ** 2))),
