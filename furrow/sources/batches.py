@@ -229,3 +229,51 @@ def upsert_batches(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
         return current_batches(incoming)
     merged = stored.unionByName(incoming.select(*stored.columns), allowMissingColumns=False)
     return current_batches(merged)
+
+
+
+def land_batches(spark: SparkSession, landed: DataFrame, out: str) -> DataFrame:
+    """Write the ingested batch table under `out`, partitioned by farm_id, and report the
+    rows read, written and dropped as repeated loads of a file line."""
+    ingested = ingest_batches(landed)
+    ingested.write.mode("overwrite").partitionBy("farm_id").parquet(out)
+    read = landed.count()
+    written = spark.read.parquet(out).count()
+    return spark.createDataFrame([(read, written, read - written)], "rows_read long, rows_written long, rows_dropped long")
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def merge_into_table(spark: SparkSession, root: str, incoming: DataFrame) -> int:
+    """Merge a load into the stored current-batch table at `root` by batch_id.
+
+    The table is kept as versions `v=N`; a merge reads the latest complete version and
+    writes the next one, so readers never see a half-written table and a repeated load
+    produces an equal table. Returns the new version number.
+    """
+    versions = _versions(spark, root)
+    stored = spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
+    merged = upsert_batches(stored, conform_batch_columns(incoming))
+    nxt = (versions[-1] + 1) if versions else 1
+    merged.write.mode("overwrite").parquet(f"{root}/v={nxt}")
+    return nxt
+
+
+def read_merged_table(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of a table kept by `merge_into_table`."""
+    versions = _versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no complete table version under {root}")
+    return spark.read.parquet(f"{root}/v={versions[-1]}")

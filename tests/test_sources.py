@@ -75,3 +75,29 @@ def test_merge_is_order_free_and_idempotent(spark, odd_root):
     split = B.upsert_batches(B.upsert_batches(None, b), a)
     again = B.upsert_batches(split, a)
     assert_same_rows(again, once, ["batch_id"])
+
+
+def test_land_batches_reports_counts(spark, odd_root):
+    import tempfile as tf
+
+    landed = spark.read.parquet(os.path.join(odd_root, "harvest_batches.parquet"))
+    out = os.path.join(tf.mkdtemp(prefix="furrow-land-"), "batches")
+    report = B.land_batches(spark, landed, out).first()
+    distinct = landed.select("source_file", "line_no").distinct().count()
+    assert (report["rows_read"], report["rows_written"]) == (landed.count(), distinct)
+    assert report["rows_dropped"] == landed.count() - distinct
+    assert any(name.startswith("farm_id=") for name in os.listdir(out))
+
+
+def test_merge_into_table_is_idempotent(spark, odd_root):
+    import tempfile as tf
+
+    landed = spark.read.parquet(os.path.join(odd_root, "harvest_batches.parquet"))
+    a, b = landed.randomSplit([0.6, 0.4], seed=3)
+    root = os.path.join(tf.mkdtemp(prefix="furrow-merge-"), "current")
+    B.merge_into_table(spark, root, a)
+    B.merge_into_table(spark, root, b)
+    v = B.merge_into_table(spark, root, b)
+    assert v == 3
+    expected = B.current_batches(landed).toPandas()
+    assert_same_rows(B.read_merged_table(spark, root).select(*expected.columns), expected, ["batch_id"])
