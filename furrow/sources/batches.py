@@ -74,19 +74,13 @@ def file_order_index(keys: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     bounds (which can differ between two evaluations of the same plan): lines are grouped
     into chunks of `chunk_lines` consecutive lines of one file and numbered inside their
     chunk (a chunk is bounded, however large the file), and each chunk is offset by the row
-    count of all chunks before it - a running sum over the chunk table, one row per chunk.
-    The result is deterministic, so a lost task recomputes the same numbers.
+    count of all chunks before it - a distributed prefix sum over the chunk table (one row
+    per chunk). Chunk sizes do not depend on partitioning, so the numbers are deterministic.
     """
     chunked = keys.select("source_file", "line_no").withColumn(
         "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
     sizes = chunked.groupBy("source_file", "_chunk").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("source_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_rows")
+    offsets = prefix_sums(sizes, ["source_file", "_chunk"], "_rows", "_offset").drop("_rows")
     local = F.row_number().over(Window.partitionBy("source_file", "_chunk").orderBy("line_no"))
     return (
         chunked.withColumn("_local", local)
@@ -95,6 +89,35 @@ def file_order_index(keys: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     )
 
 
+def prefix_sums(df: DataFrame, order: list[str], value: str, out: str, parts: int | None = None) -> DataFrame:
+    """Add `out`: the sum of `value` over all rows before each row in `order` (unique keys).
+
+    With a shared checkpoint folder the sum is distributed: rows are range-partitioned on
+    `order` and checkpointed, so each row's partition number is fixed on storage even if an
+    executor is lost; per-partition totals (one row per partition) give each partition its
+    start, and a window inside each partition adds the running sum. Without a checkpoint
+    folder a recomputed range partition could differ, so one ordered window is used.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(whole), F.lit(0)))
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    starts = totals.select(
+        "_part",
+        F.coalesce(F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_start"),
+    )
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.join(F.broadcast(starts), "_part")
+        .withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0)))
+        .drop("_part", "_start")
+    )
+
+
 def with_file_order(df: DataFrame, chunk_lines: int = 1 << 16) -> DataFrame:
     """Add `row_seq` to rows with distinct (source_file, line_no).
 

@@ -101,3 +101,17 @@ def test_merge_into_table_is_idempotent(spark, odd_root):
     assert v == 3
     expected = B.current_batches(landed).toPandas()
     assert_same_rows(B.read_merged_table(spark, root).select(*expected.columns), expected, ["batch_id"])
+
+
+def test_prefix_sums_match_python(spark):
+    import random
+
+    rnd = random.Random(4)
+    rows = [(f"f{rnd.randint(0, 30):02d}", i, rnd.randint(1, 9)) for i in range(200)]
+    rows = list({(a, b): (a, b, c) for a, b, c in rows}.values())
+    df = spark.createDataFrame(rows, "file string, chunk long, n long")
+    got = {(r["file"], r["chunk"]): r["start"] for r in B.prefix_sums(df, ["file", "chunk"], "n", "start", 5).collect()}
+    acc = 0
+    for a, b, c in sorted(rows):
+        assert got[(a, b)] == acc
+        acc += c
