@@ -12,8 +12,9 @@ Layout under a job's state folder:
 * `log/epoch=N` - the rows of epoch N that are newer than every earlier version of their
   batch (one row per batch_id);
 * `snapshot/v=N` + `snapshot_done/v=N` - the merged batch table as of epoch N, written every
-  `compact_every` epochs; the current table is the latest snapshot merged with the log
-  epochs after it;
+  `compact_every` epochs by every job; the current table is the latest snapshot merged with
+  the log epochs after it, so a lookup of earlier versions reads one snapshot and a few
+  epochs, not the whole log;
 * `farm_state/epoch=N` + `farm_state_done/epoch=N` - per-farm running sums (KPI job);
 * `monthly/epoch=N` - recomputed monthly series touched in epoch N (price job).
 """
@@ -191,7 +192,8 @@ def _farm_state(spark: SparkSession, state: str, below: int) -> DataFrame | None
     return spark.read.parquet(f"{state}/farm_state/epoch={done[-1]}")
 
 
-def run_farm_kpis(spark: SparkSession, stream: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
+def run_farm_kpis(spark: SparkSession, stream: DataFrame, state: str, available_now: bool = True,
+                  compact_every: int = 10) -> StreamingQuery:
     """Per-farm running sums updated per micro-batch: a new version adds its values and
     retracts the version it replaces, so superseded versions never count. Sums are exact
     decimals, so retractions leave no rounding residue."""
@@ -210,6 +212,7 @@ def run_farm_kpis(spark: SparkSession, stream: DataFrame, state: str, available_
             d = j.select("farm_id", *[(F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
                                       .alias(c) for c in sums])
         _write_log(winners, state, epoch)
+        _maybe_compact(spark, state, epoch, compact_every)
         d.write.mode("overwrite").parquet(f"{state}/farm_state/epoch={epoch}")
         spark.createDataFrame([(epoch,)], "e int").write.mode("overwrite").parquet(
             f"{state}/farm_state_done/epoch={epoch}")
@@ -241,7 +244,7 @@ def read_farm_kpis(spark: SparkSession, state: str) -> DataFrame:
 
 
 def run_monthly_prices(spark: SparkSession, stream: DataFrame, crops: DataFrame, state: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     """After each micro-batch, the series it touches (its new versions' and the replaced
     versions' farm and crop) are recomputed from the merged table and written under the
     epoch; earlier months of those series are revised, other series stay as they are."""
@@ -256,6 +259,7 @@ def run_monthly_prices(spark: SparkSession, stream: DataFrame, crops: DataFrame,
             touched = touched.unionByName(replaced.select("farm_id", F.lower("crop_type").alias("crop")))
         touched = touched.join(F.broadcast(crop_names), "crop").distinct()
         _write_log(winners, state, epoch)
+        _maybe_compact(spark, state, epoch, compact_every)
         current = read_current(spark, state, upto=epoch)
         scoped = current.withColumn("_crop", F.lower("crop_type")).join(
             touched.withColumnRenamed("crop", "_crop"), ["farm_id", "_crop"], "left_semi").drop("_crop")

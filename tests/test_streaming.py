@@ -59,7 +59,8 @@ def test_replayed_epoch_is_idempotent(spark, landing):
     work = tempfile.mkdtemp(prefix="furrow-stream-")
     src, state = os.path.join(work, "in"), os.path.join(work, "state")
     _stage(_files(part1) + _files(part2), src)
-    S.run_farm_kpis(spark, S.batch_stream(spark, src, max_files_per_trigger=2), state).awaitTermination()
+    S.run_farm_kpis(spark, S.batch_stream(spark, src, max_files_per_trigger=2), state,
+                    compact_every=2).awaitTermination()
     commits = os.path.join(state, "checkpoint", "commits")
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     # forget that the last epoch was committed, as if the job stopped before its commit
@@ -80,7 +81,8 @@ def test_monthly_prices_stream_equals_batch(spark, landing, odd_root):
     src, state = os.path.join(work, "in"), os.path.join(work, "state")
     _stage(_files(part2) + _files(part1), src)
     crops = spark.read.parquet(os.path.join(odd_root, "crops.parquet"))
-    S.run_monthly_prices(spark, S.batch_stream(spark, src, max_files_per_trigger=2), crops, state).awaitTermination()
+    S.run_monthly_prices(spark, S.batch_stream(spark, src, max_files_per_trigger=2), crops, state,
+                         compact_every=2).awaitTermination()
     expected = P.monthly_prices(spark, odd_root).toPandas()
     assert_same_rows(S.read_monthly_prices(spark, state), expected, ["farm_id", "crop", "month"])
 
