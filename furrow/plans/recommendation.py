@@ -83,6 +83,15 @@ def recommend_crops(spark: SparkSession, root: str, forecast: DataFrame | None =
     return rec.join(reasons, "farm_id", "left").join(alts, "farm_id", "left")
 
 
-def write_recommendations(spark: SparkSession, root: str, out: str, forecast: DataFrame | None = None) -> None:
-    """Write recommendations (with reasons and alternatives) as a Parquet table."""
+def forecast_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Mean forecast price per crop from the serving models (null for a crop without one)."""
+    from furrow.plans import forecasting as P
+
+    return P.mean_forecast_price(spark, root)
+
+
+def write_recommendations(spark: SparkSession, root: str, out: str, use_forecasts: bool = False) -> None:
+    """Write recommendations (with reasons and alternatives) as a Parquet table; with
+    `use_forecasts`, crops are priced by their mean forecast where a model exists."""
+    forecast = materialize(forecast_prices(spark, root)) if use_forecasts else None
     recommend_crops(spark, root, forecast).write.mode("overwrite").parquet(f"{out.rstrip('/')}/recommendations")

@@ -38,3 +38,17 @@ def test_reports_are_one_json_document_per_farm(spark, small_root):
     report = json.loads(docs[0]["report"])
     assert {"kpis", "storage", "findings", "tags", "performance"} <= set(report)
     assert report["farm_id"] == docs[0]["farm_id"]
+
+
+def test_recommendations_priced_by_forecasts(spark, small_root):
+    from furrow.plans import recommendation as C
+
+    out = tempfile.mkdtemp(prefix="furrow-rec-")
+    C.write_recommendations(spark, small_root, out, use_forecasts=True)
+    recs = spark.read.parquet(os.path.join(out, "recommendations")).collect()
+    prices = {r["crop"]: r["mean_price"] for r in C.forecast_prices(spark, small_root).collect()}
+    assert recs
+    for r in recs:
+        expected = prices.get(r["crop"].lower())
+        if expected is not None:
+            assert r["price"] == round(expected, 2)
