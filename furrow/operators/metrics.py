@@ -339,35 +339,41 @@ def stage_profile(current: DataFrame, stage: str) -> DataFrame:
     """Typical value per farm and stage column: the mean (two decimals, exact rounding) of a
     numeric column, the most frequent value of a text column (ties to the smallest).
 
-    Text modes count (farm, column, value) triples with partial aggregation and keep the
-    top one, so no group's values are ever held together. batch_id is unique among current
-    batches, so every id is equally frequent and the mode is the smallest id.
+    One pass: the stage columns are exploded into (column, text, number) rows and a
+    grouping-sets aggregate yields both the per-column means and the per-value counts, with
+    partial aggregation, so no group's values are ever held together. batch_id is unique
+    among current batches, so every id is equally frequent and its mode is the smallest id.
     """
     cols = stage_columns(stage)
     types = dict(current.dtypes)
-    numeric = [c for c in cols if types[c] not in ("string",)]
-    text = [c for c in cols if types[c] == "string" and c != "batch_id"]
-    parts = []
-    aggs = [F.expr(f"{exact_mean_sql(c)} AS `{c}`") for c in numeric]
-    if "batch_id" in cols:
-        aggs.append(F.min("batch_id").alias("batch_id"))
-    if aggs:
-        per_farm = current.groupBy("farm_id").agg(*aggs)
-        stack = [F.struct(F.lit(c).alias("column_name"), decimal_text(c, 2).alias("value")) for c in numeric]
-        if "batch_id" in cols:
-            stack.append(F.struct(F.lit("batch_id").alias("column_name"), F.col("batch_id").alias("value")))
-        parts.append(per_farm.select("farm_id", F.explode(F.array(*stack)).alias("r")).select("farm_id", "r.*"))
-    if text:
-        long = current.select(
-            "farm_id",
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in text])).alias("r"),
-        ).select("farm_id", "r.column_name", "r.v")
-        counted = long.groupBy("farm_id", "column_name", "v").agg(F.count("v").alias("n"))
-        modes = counted.groupBy("farm_id", "column_name").agg(
-            F.min(F.when(F.col("v").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("v").alias("v")))).alias("best")
-        )
-        parts.append(modes.select("farm_id", "column_name", F.col("best.v").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    text = {c for c in cols if types[c] == "string"}
+    rows = []
+    for c in cols:
+        is_text = c in text and c != "batch_id"
+        rows.append(F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c) if is_text else F.lit(None).cast("string")).alias("txt"),
+            (F.lit(None).cast("double") if c in text else F.col(c).cast("double")).alias("num"),
+            (F.col(c) if c == "batch_id" else F.lit(None).cast("string")).alias("key"),
+        ))
+    long = current.select("farm_id", F.explode(F.array(*rows)).alias("r")).select("farm_id", "r.*")
+    g = long.groupingSets([["farm_id", "column_name"], ["farm_id", "column_name", "txt"]],
+                          "farm_id", "column_name", "txt").agg(
+        F.expr(f"{exact_mean_sql('num')} AS mean"),
+        F.min("key").alias("key"),
+        F.count(F.lit(1)).alias("n"),
+        F.grouping("txt").alias("_total"),
+    )
+    total = F.col("_total") == 1
+    per = g.groupBy("farm_id", "column_name").agg(
+        F.max(F.when(total, F.col("mean"))).alias("mean"),
+        F.max(F.when(total, F.col("key"))).alias("key"),
+        F.min(F.when(~total & F.col("txt").isNotNull(),
+                     F.struct((-F.col("n")).alias("k"), F.col("txt").alias("v")))).alias("best"),
+    )
+    numeric = [c for c in cols if c not in text]
+    value = (F.when(F.col("column_name") == "batch_id", F.col("key"))
+             .when(F.col("column_name").isin(*numeric), decimal_text(F.col("mean"), 2)) if numeric else
+             F.when(F.col("column_name") == "batch_id", F.col("key")))
+    value = value.otherwise(F.col("best.v"))
+    return per.select("farm_id", "column_name", value.alias("value"))
