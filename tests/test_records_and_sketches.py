@@ -67,3 +67,14 @@ def test_distinct_batches_within_five_percent(spark, odd_root):
             assert r["distinct_batches"] == distinct
         else:
             assert abs(r["distinct_batches"] - distinct) <= 0.05 * distinct
+
+
+@pytest.mark.parametrize("stage", ["storage", "transportation", "waste", "overview"])
+def test_profile_has_one_value_per_farm_and_column(spark, odd_root, stage):
+    from furrow.schema import stage_columns
+
+    cur = current_batches(spark.read.parquet(os.path.join(odd_root, "harvest_batches.parquet")))
+    prof = M.stage_profile(cur, stage)
+    farms = cur.select("farm_id").distinct().count()
+    assert prof.count() == farms * len(stage_columns(stage))
+    assert prof.select("farm_id", "column_name").distinct().count() == prof.count()
