@@ -15,8 +15,9 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "
 def _queries():
     for module in (dashboard, insights, recommendation, assistant):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
+            # forecast_prices runs the price models, which are Python by design
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in (
-                    "write_recommendations", "intent_answers"):
+                    "write_recommendations", "intent_answers", "forecast_prices"):
                 yield f"{module.__name__.rsplit('.', 1)[1]}.{name}", fn
 
 
