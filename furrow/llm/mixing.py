@@ -10,7 +10,7 @@ from furrow.llm.storage import stored
 #: How often a mix may repeat a source.
 MOST_REPEATS = 3
 #: Bits of the document hash, and those that one level of the histogram tells apart.
-HASH_BITS, LEVEL_BITS = 62, 16
+HASH_BITS, LEVEL_BITS = 62, 12
 
 
 def word_count(text: Column) -> Column:
