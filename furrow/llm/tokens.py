@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -36,7 +37,8 @@ class WordEncoder:
             part = texts[first : first + 500]
             words = [_CUT.split(t) if t and not any(s in t for s in self.special) else [t] for t in part]
             if len(self.known) > self.most_words:
-                self.known.clear()
+                # Common words are met early, so the older half is the one worth keeping.
+                self.known = dict(islice(self.known.items(), self.most_words // 2))
             self._learn(set().union(*words) - self.known.keys())
             for text in words:
                 yield b"".join(map(self.known.__getitem__, text))
