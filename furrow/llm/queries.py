@@ -37,7 +37,9 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     docs = table(spark, root, "documents")
     token_files.write_token_files(docs, path, tokenizer_definition("word_bpe_49k.json"), FILE_END_ID)
-    return token_files.token_digests(token_files.read_token_files(spark, path))
+    files = token_files.read_token_files(spark, path)
+    digests = token_files.with_start(token_files.token_digests(files), files)
+    return digests.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:

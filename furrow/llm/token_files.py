@@ -64,20 +64,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """`doc_id, start, n_tokens, tokens` of the files at `path`.
+    """`doc_id, file, first, n_tokens, tokens` of the files at `path`."""
+    return spark.read.orc(path).withColumn("file", F.col("_metadata.file_name"))
 
-    `start` counts the ids of all documents before this one. It comes from the counts stored
-    beside the ids, one row per file, so a reader of few columns leaves the ids alone.
+
+def with_start(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace `file` and `first` by `start`, the number of ids of all documents before this one.
+
+    `files` are the rows as read; the counts stored beside the ids, summed to one row per file,
+    give each file's base, and the ids stay unread.
     """
-    rows = spark.read.orc(path).withColumn("file", F.col("_metadata.file_name"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("lowest"))
+    totals = files.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("lowest"))
     before = Window.orderBy("lowest", "file").rowsBetween(Window.unboundedPreceding, -1)
-    bases = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("first")).alias("start"), "n_tokens", "tokens")
+    bases = totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
+    joined = rows.join(bases, "file").withColumn("start", F.col("base") + F.col("first"))
+    return joined.drop("file", "first", "base")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
-    """`doc_id, start, n_tokens, ids_crc32`: length and checksum of the ids as read.
+    """`doc_id, file, first, n_tokens, ids_crc32`: length and checksum of the ids as read.
 
     The checksum covers the ids as little-endian unsigned 32-bit integers.
     """
@@ -88,13 +93,12 @@ def token_digests(tokens: DataFrame) -> DataFrame:
             offsets = np.asarray(lists.offsets)
             ids = memoryview(np.asarray(lists.values).astype("<u4", copy=False)).cast("B")
             sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-            counts = pa.array(np.diff(offsets).astype("int64"))
+            read = [pa.array(np.diff(offsets).astype("int64")), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("start"), counts, pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
+                [*map(batch.column, kept), *read], [*kept, "n_tokens", "ids_crc32"]
             )
 
+    kept = ["doc_id", "file", "first"]
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "start", "tokens").mapInArrow(
-        digest, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long"
-    )
+    schema = f"doc_id {kind}, file string, first long, n_tokens long, ids_crc32 long"
+    return tokens.select(*kept, "tokens").mapInArrow(digest, schema)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 #: Before a space that a word follows, every supported pre-tokenizer ends a token.
 _CUT = re.compile(r"(?= \S)")
 #: Words joined into one call of the tokenizer.
-_JOINED = 2_000
+_JOINED = 200
 
 _encoders: dict[str, WordEncoder] = {}
 
