@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.llm import mixing, packing, token_files
+from furrow.llm import mixing, near_duplicates, packing, passages, token_files, vectors
 from furrow.llm.storage import new_folder, stored
 
 #: Ids that end a document in the token files and in packed sequences.
@@ -48,3 +48,18 @@ def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "documents"), tokenizer_definition("byte_bpe_50k.json"), SEQUENCE_END_ID, SEQUENCE_LENGTH
     )
     return packing.pack(stored(pieces, "document-pieces"), SEQUENCE_LENGTH)
+
+
+def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in earlier ones, and a digest of the words left."""
+    return passages.remove_repeated_passages(table(spark, root, "documents")).drop("kept")
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, with the number of links of each document."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"))
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, with the number of links of each vector."""
+    return vectors.near_vectors(table(spark, root, "embeddings"))
