@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.llm import mixing, near_duplicates, packing, passages, token_files, vectors
+from furrow.llm import lines, mixing, near_duplicates, packing, passages, perplexity, token_files, vectors
 from furrow.llm.storage import new_folder, stored
 
 #: Ids that end a document in the token files and in packed sequences.
@@ -63,3 +63,13 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate embeddings, with the number of links of each vector."""
     return vectors.near_vectors(table(spark, root, "embeddings"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Base counts of each document and whether it passes the quality rules."""
+    return perplexity.quality(table(spark, root, "documents")).drop("row")
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the lines that stand earlier in the corpus."""
+    return lines.remove_repeated_lines(table(spark, root, "documents"))
