@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.llm import lines, mixing, near_duplicates, packing, passages, perplexity, token_files, vectors
+from furrow.llm import lines, mixing, near_duplicates, packing, passages, perplexity, surrogates, token_files, vectors
 from furrow.llm.storage import new_folder, stored
 
 #: Ids that end a document in the token files and in packed sequences.
@@ -73,3 +73,9 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that stand earlier in the corpus."""
     return lines.remove_repeated_lines(table(spark, root, "documents"))
+
+
+def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced; SURROGATE_KEY holds the secret key."""
+    key = os.environ.get("SURROGATE_KEY", "unsafe default key")
+    return surrogates.replace_personal_data(table(spark, root, "documents"), key)
