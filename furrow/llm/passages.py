@@ -44,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     docs = docs.select("doc_id", "text")
     originals = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
     first = originals.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = originals.join(first, "digest").where("doc_id > first_id").select("doc_id").distinct()
+    copies = originals.join(first, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
     texts = docs.where("doc_id IS NOT NULL")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -58,9 +58,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         again = starts.join(spread.where("lowest < highest"), "hash")
         if last:
             again = again.where("doc_id > lowest")
-        found = again.join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
-
-    marked = docs.join(found, "doc_id", "left").join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
+        found = again.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
+        # An anti join would be moved below the aggregate and shuffle all windows once more.
+        found = found.join(copies, "doc_id", "left").where("is_copy IS NULL").drop("is_copy")
+
+    # The texts are dealt out by id once, for the search above and for the removal.
+    marks = found.join(copies, "doc_id", "full")
+    without_id = docs.where("doc_id IS NULL").select("*", F.lit(None).alias("repeated"), F.lit(None).alias("is_copy"))
+    marked = texts.join(marks, "doc_id", "left").unionByName(without_id)
     return marked.mapInArrow(
         _remover(window), f"doc_id {kind}, n_words long, n_removed long, kept string, kept_sha256 string"
     )
