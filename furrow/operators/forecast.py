@@ -11,6 +11,7 @@ without refitting.
 from __future__ import annotations
 
 import math
+import itertools
 import sys
 
 import numpy as np
@@ -127,8 +128,7 @@ def serving_models(models: DataFrame) -> DataFrame:
     return g.select("crop", "m.*").select(*models.columns)
 
 
-def fit_serving_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda: float | None = None,
-                       max_rounds: int = 50) -> DataFrame:
+def fit_serving_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda: float | None = None) -> DataFrame:
     """The serving model per crop without fitting every series.
 
     The serving model is the successful fit of the crop's highest farm_id, so candidates
@@ -146,7 +146,7 @@ def fit_serving_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda
     series = _eligible(monthly, eligibility).persist()
     found: list[DataFrame] = []
     open_crops = ranked.select("crop").distinct()
-    for attempt in range(1, max_rounds + 1):
+    for attempt in itertools.count(1):
         todo = ranked.filter(F.col("_try") == attempt).join(open_crops, "crop", "left_semi").select(*SERIES)
         if todo.isEmpty():
             break

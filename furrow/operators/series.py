@@ -26,7 +26,8 @@ def clean_prices(current: DataFrame, crops: DataFrame) -> DataFrame:
 
     The fill is two-level so no window holds a whole series: rows are filled within their
     harvest day, then each day's last and first valid prices are carried across days by a
-    window over the per-day table (one row per series and day).
+    window over the per-day table (one row per series and day). A later price counts only where
+    no earlier one exists, so it is the first valid price of the whole frame, found in one pass.
     """
     rows = (
         known_crop_batches(current, crops)
@@ -38,7 +39,7 @@ def clean_prices(current: DataFrame, crops: DataFrame) -> DataFrame:
     rows = rows.withColumn(
         "_prev", F.last("_p", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn(
-        "_next", F.first("_p", ignorenulls=True).over(in_day.rowsBetween(0, Window.unboundedFollowing))
+        "_next", F.first("_p", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
     valid = F.col("_p").isNotNull()
     key = F.struct(*[F.col(c) for c in ORDER])
@@ -50,7 +51,7 @@ def clean_prices(current: DataFrame, crops: DataFrame) -> DataFrame:
     days = days.select(
         *SERIES, "_day",
         F.last("_day_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-        F.first("_day_first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_ahead"),
+        F.first("_day_first", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_ahead"),
     )
     filled = rows.join(days, [*SERIES, "_day"])
     price = F.coalesce("_p", "_prev", "_carry", "_next", "_ahead")

@@ -19,9 +19,15 @@ INGEST_COLUMNS = ["batch_id", "farm_id", "source_file", "line_no", "ingested_at"
                   "modal_price", "crop_type", "harvest_date"]
 
 
+#: Files that one micro-batch takes in.
+FILES_PER_BATCH = 64
+
+
 def _source(spark: SparkSession, root: str, table: str, schema=BATCH_SCHEMA) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-    return reader.parquet(root)
+    """The stored table, one file or a folder of part files, as a stream of bounded micro-batches."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    # As a pattern the path may name a single file, which a stream does not take otherwise.
+    return reader.parquet(f"{root}/{table}.parque[t]")
 
 
 def stream_batch_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
