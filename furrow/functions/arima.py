@@ -80,7 +80,10 @@ def difference(x: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
 
 
 def residuals(w: np.ndarray, m: Model) -> np.ndarray:
-    """CSS residuals of the ARMA part on the differenced series (zero before the start).
+    """CSS residuals of the ARMA part on the differenced series.
+
+    Deviations from the mean and residuals count as zero before the start, so every order has
+    a residual for each observation and sums of squares of different orders compare.
 
     e = (AR(B) / MA(B)) (w - mu): the AR filter is a convolution and the MA division a
     convolution with the power series of 1 / MA(B), so no per-step Python loop runs.
@@ -88,9 +91,7 @@ def residuals(w: np.ndarray, m: Model) -> np.ndarray:
     z = w - m.intercept
     n = len(z)
     arp = ar_poly(m)
-    start = len(arp) - 1
     u = np.convolve(z, arp)[:n]
-    u[:start] = 0.0
     b = ma_poly(m)[1:]
     lags = [(k + 1, float(c)) for k, c in enumerate(b) if c != 0.0]
     if not lags:
@@ -98,7 +99,7 @@ def residuals(w: np.ndarray, m: Model) -> np.ndarray:
     # e_t = u_t - sum_k b_k e_{t-k}: a short recursion over the few nonzero MA lags
     uu = u.tolist()
     e = [0.0] * n
-    for t in range(start, n):
+    for t in range(n):
         acc = uu[t]
         for k, c in lags:
             if t - k >= 0:
@@ -122,37 +123,6 @@ def _roots_ok(coefs: list[float], sign: float) -> bool:
     return bool(np.all(np.abs(roots) > 1.0001))
 
 
-def _nelder_mead(f, x0: np.ndarray, iters: int = 160, tol: float = 1e-7) -> np.ndarray:
-    n = len(x0)
-    simplex = [x0] + [x0 + np.eye(n)[i] * (0.1 if x0[i] == 0 else 0.1 * abs(x0[i]) + 0.05) for i in range(n)]
-    vals = [f(x) for x in simplex]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        simplex = [simplex[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centroid = np.mean(simplex[:-1], axis=0)
-        xr = centroid + (centroid - simplex[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - simplex[-1])
-            fe = f(xe)
-            simplex[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            simplex[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (simplex[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                simplex[-1], vals[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (x - best) for x in simplex[1:]]
-                vals = [vals[0]] + [f(x) for x in simplex[1:]]
-    return simplex[int(np.argmin(vals))]
-
-
 def _levenberg_marquardt(residual, x0: np.ndarray, admissible, iters: int = 60, tol: float = 1e-10):
     """Minimise ||residual(x)||^2 by Levenberg-Marquardt with a forward-difference
     Jacobian; steps that leave the admissible region or do not lower the sum are rejected
@@ -202,8 +172,8 @@ def fit(x: np.ndarray, p: int, d: int, q: int, P: int = 0, D: int = 0, Q: int =
     w = difference(np.asarray(x, float), d, D, s)
     k = p + q + P + Q + (1 if with_intercept else 0)
     lag = p + s * P
-    n_eff = len(w) - lag
-    if n_eff < max(k + 2, 3):
+    n = len(w)
+    if n - lag < max(k + 2, 3):
         return None
 
     def unpack(theta):
@@ -215,42 +185,30 @@ def fit(x: np.ndarray, p: int, d: int, q: int, P: int = 0, D: int = 0, Q: int =
         mu = float(theta[i]) if with_intercept else 0.0
         return Model(kind, p, d, q, P, D, Q, s, ar, ma, sar, sma, mu)
 
-    def sse(theta):
-        m = unpack(theta)
-        if not (_roots_ok(m.ar, -1) and _roots_ok(m.sar, -1) and _roots_ok(m.ma, 1) and _roots_ok(m.sma, 1)):
-            return 1e300
-        e = residuals(w, m)[lag:]
-        v = float(np.dot(e, e))
-        return v if math.isfinite(v) else 1e300
-
     def admissible(theta):
         m = unpack(theta)
         return _roots_ok(m.ar, -1) and _roots_ok(m.sar, -1) and _roots_ok(m.ma, 1) and _roots_ok(m.sma, 1)
 
     def resid(theta):
-        return residuals(w, unpack(theta))[lag:]
+        return residuals(w, unpack(theta))
 
     x0 = np.zeros(k)
     if with_intercept:
         x0[-1] = float(np.mean(w))
     if k > 0:
-        # Levenberg-Marquardt converges in a few Jacobian steps; the simplex search is
-        # the fallback when it finds no usable point
         theta, best = _levenberg_marquardt(resid, x0, admissible)
-        if not math.isfinite(best):
-            theta = _nelder_mead(sse, x0)
-            best = sse(theta)
     else:
-        theta, best = x0, sse(x0)
-    if not math.isfinite(best) or best >= 1e299:
+        theta = x0
+        best = float(np.sum(np.square(resid(x0))))
+    if not math.isfinite(best):
         return None
     m = unpack(theta)
-    m.sigma2 = best / n_eff
+    m.sigma2 = best / n
     m.n_obs = len(x)
     if m.sigma2 <= 0:
         m.bic = -1e300
     else:
-        m.bic = n_eff * math.log(m.sigma2) + (k + 1) * math.log(n_eff)
+        m.bic = n * math.log(m.sigma2) + (k + 1) * math.log(n)
     return m
 
 

@@ -39,11 +39,11 @@ MODEL_SCHEMA = (
 
 FORECAST_SCHEMA = (
     "farm_id long, crop string, step int, month date, point double, lower double, upper double, "
-    "boxcox_lambda double"
+    "boxcox_lambda double, status string"
 )
 
 BACKTEST_SCHEMA = (
-    "farm_id long, crop string, model_kind string, train_months int, test_months int, mae double, "
+    "farm_id long, crop string, status string, model_kind string, train_months int, test_months int, mae double, "
     "rmse double, mape double, coverage double"
 )
 
@@ -170,24 +170,29 @@ def _forecaster(horizon: int):
         for pdf in batches:
             out = []
             for r in pdf.to_dict("records"):
-                if r["status"] != "ok":
+                try:
+                    if r["status"] != "ok":
+                        raise ValueError("the series has no model")
+                    pt, se = forecast(np.asarray(r["history"], float), _model_from_row(r), horizon)
+                    last = pd.Timestamp(r["last_month"])
+                except (ArithmeticError, LookupError, TypeError, ValueError):
+                    out.append({"farm_id": r["farm_id"], "crop": r["crop"], "status": "failed"})
                     continue
-                m = _model_from_row(r)
-                pt, se = forecast(np.asarray(r["history"], float), m, horizon)
-                last = pd.Timestamp(r["last_month"])
                 for h in range(horizon):
                     out.append({"farm_id": r["farm_id"], "crop": r["crop"], "step": h + 1,
                                 "month": (last + pd.DateOffset(months=h + 1)).date(),
                                 "point": float(pt[h]), "lower": float(pt[h] - Z95 * se[h]),
-                                "upper": float(pt[h] + Z95 * se[h]), "boxcox_lambda": r["boxcox_lambda"]})
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in FORECAST_SCHEMA.split(", ")])
+                                "upper": float(pt[h] + Z95 * se[h]), "boxcox_lambda": r["boxcox_lambda"],
+                                "status": "ok"})
+            yield pd.DataFrame(out, columns=[f.split()[0] for f in FORECAST_SCHEMA.split(", ")], dtype=object)
 
     return run
 
 
 def forecast_steps(models: DataFrame, horizon: int = 6) -> DataFrame:
     """h steps per model on the model's (possibly transformed) scale, unrounded. Each model
-    row carries its own history, so forecasting is a map over the model table."""
+    row carries its own history, so forecasting is a map over the model table. A model that
+    cannot forecast gives one row of status 'failed' without step or values."""
     return models.mapInPandas(_forecaster(horizon), FORECAST_SCHEMA)
 
 
@@ -201,17 +206,18 @@ def inverse_boxcox(col: str, lam: str = "boxcox_lambda"):
 def back_transformed(steps: DataFrame) -> DataFrame:
     return steps.select(*SERIES, "step", "month", inverse_boxcox("point").alias("point"),
                         inverse_boxcox("lower").alias("lower"), inverse_boxcox("upper").alias("upper"),
-                        "boxcox_lambda")
+                        "boxcox_lambda", "status")
 
 
 def price_forecast(serving: DataFrame, horizon: int = 6) -> DataFrame:
     """Per crop, h monthly forecasts dated at the month starts after its training ends, with
     a 95 % interval, back-transformed and rounded to two decimals. A crop whose model
-    fails to forecast does not stop the others."""
+    fails to forecast has one row of status 'failed' and does not stop the others."""
     steps = back_transformed(forecast_steps(serving, horizon))
     return steps.select("crop", "farm_id", "step", "month",
                         round_exact("point", 2).alias("predicted_price"),
-                        round_exact("lower", 2).alias("lower_ci"), round_exact("upper", 2).alias("upper_ci"))
+                        round_exact("lower", 2).alias("lower_ci"), round_exact("upper", 2).alias("upper_ci"),
+                        "status")
 
 
 def mean_forecast_price(crops: DataFrame, serving: DataFrame, horizon: int = 6) -> DataFrame:
@@ -227,20 +233,20 @@ def _backtester(holdout: int, min_train: int):
         pdf = pdf.sort_values("month")
         x = pdf["price"].to_numpy(float)
         cols = [f.split()[0] for f in BACKTEST_SCHEMA.split(", ")]
-        if len(x) < min_train + holdout:
-            return pd.DataFrame([], columns=cols)
         train, test = x[:-holdout], x[-holdout:]
-        label, m = fit_with_fallbacks(train)
+        row = {"farm_id": key[0], "crop": key[1], "train_months": len(train), "test_months": len(test)}
+        if len(x) < min_train + holdout:
+            return pd.DataFrame([{**row, "status": "too short"}], columns=cols, dtype=object)
+        _, m = fit_with_fallbacks(train)
         if m is None:
-            return pd.DataFrame([], columns=cols)
+            return pd.DataFrame([{**row, "status": "failed"}], columns=cols, dtype=object)
         pt, se = forecast(train, m, holdout)
         err = pt - test
         nz = test != 0
         mape = float(np.mean(np.abs(err[nz] / test[nz])) * 100) if nz.any() else None
         inside = np.mean((test >= pt - Z95 * se) & (test <= pt + Z95 * se))
         return pd.DataFrame([{
-            "farm_id": key[0], "crop": key[1], "model_kind": m.kind, "train_months": len(train),
-            "test_months": holdout, "mae": float(np.mean(np.abs(err))), "rmse": float(np.sqrt(np.mean(err ** 2))),
+            **row, "status": "ok", "model_kind": m.kind, "mae": float(np.mean(np.abs(err))), "rmse": float(np.sqrt(np.mean(err ** 2))),
             "mape": mape, "coverage": float(inside)}], columns=cols)
 
     return run
@@ -248,5 +254,6 @@ def _backtester(holdout: int, min_train: int):
 
 def forecast_backtest(monthly: DataFrame, eligibility: DataFrame, holdout: int = 6, min_train: int = 12) -> DataFrame:
     """Hold out the last `holdout` months of each series, fit the earlier months with the
-    same fallbacks, forecast the held-out months and report the errors per series."""
+    same fallbacks, forecast the held-out months and report the errors per series. Every
+    eligible series has a row; `status` says 'too short' or 'failed' where it has no errors."""
     return _eligible(monthly, eligibility).groupBy(*SERIES).applyInPandas(_backtester(holdout, min_train), BACKTEST_SCHEMA)

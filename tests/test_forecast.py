@@ -96,3 +96,46 @@ def test_serving_models_without_fitting_everything_equal_full_fit(spark, small_r
     full = FC.serving_models(FC.fit_price_models(monthly, elig)).drop("history").toPandas()
     fast = FC.fit_serving_models(monthly, elig).drop("history")
     assert_same_rows(fast, full, ["crop"])
+
+
+def _orders(m):
+    return m.p, m.q, m.P, m.Q
+
+
+def _seasonal(seed, sma=-0.6, n=120):
+    """A seasonal random walk whose yearly changes carry a seasonal moving average."""
+    e = np.random.default_rng(seed).normal(0, 20, n + 12)
+    w = e[12:] + sma * e[:-12]
+    x = np.full(n + 13, 2000.0)
+    for t in range(13, n + 13):
+        x[t] = x[t - 1] + x[t - 12] - x[t - 13] + w[t - 13]
+    return x[13:]
+
+
+def test_chosen_orders_do_not_depend_on_the_unit_of_the_price():
+    for seed in range(4):
+        x = _seasonal(seed, n=60)
+        expected = _orders(A.stepwise(x, True))
+        assert [_orders(A.stepwise(x * unit, True)) for unit in (0.001, 100)] == [expected] * 2
+
+
+def test_recovers_seasonal_orders():
+    chosen = [_orders(A.stepwise(_seasonal(seed), True)) for seed in range(8)]
+    assert chosen.count((0, 0, 0, 1)) >= 5
+
+
+def test_failing_model_leaves_the_other_forecasts(spark):
+    good = FC._model_row((1, "wheat"), "seasonal", A.Model("constant", 0, 0, 0, intercept=5.0), np.full(12, 5.0), dt.date(2020, 12, 1), None)
+    broken = {**good, "crop": "corn", "orders": None}
+    models = spark.createDataFrame([good, broken], FC.MODEL_SCHEMA)
+    rows = {(r["crop"], r["step"]): (r["status"], r["predicted_price"]) for r in FC.price_forecast(models, 2).collect()}
+    assert rows == {("wheat", 1): ("ok", 5.0), ("wheat", 2): ("ok", 5.0), ("corn", None): ("failed", None)}
+
+
+def test_backtest_reports_every_eligible_series(spark):
+    months = [dt.date(2019 + i // 12, i % 12 + 1, 1) for i in range(24)]
+    rows = [(1, "wheat", m, 5.0) for m in months] + [(2, "wheat", m, 5.0) for m in months[:12]]
+    monthly = spark.createDataFrame(rows, "farm_id long, crop string, month date, price double")
+    eligible = spark.createDataFrame([(1, "wheat", True), (2, "wheat", True)], "farm_id long, crop string, eligible boolean")
+    found = {r["farm_id"]: (r["status"], r["mae"]) for r in FC.forecast_backtest(monthly, eligible).collect()}
+    assert found == {1: ("ok", 0.0), 2: ("too short", None)}
