@@ -21,7 +21,7 @@ Layout under a job's state folder:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -169,12 +169,17 @@ def run_batch_ingest(spark: SparkSession, stream: DataFrame, state: str, compact
 
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    def exact(c: str) -> Column:
+        # Multiplying by the sign would shorten the decimal scale; negation keeps it.
+        value = F.col(c).cast(EXACT)
+        return value if sign > 0 else -value
+
     cols = [F.col("farm_id"), F.lit(sign).alias("n")]
     for _, c in KPI_MEANS:
-        cols.append((F.col(c).cast(EXACT) * sign).alias(f"s_{c}"))
+        cols.append(exact(c).alias(f"s_{c}"))
         cols.append(F.when(F.col(c).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias(f"c_{c}"))
     cols.append((F.coalesce(F.col("delivery_delay_flag"), F.lit(0)) * sign).cast("long").alias("flags"))
-    cols.append((F.col("retail_inventory_units").cast(EXACT) * sign).alias("inventory"))
+    cols.append(exact("retail_inventory_units").alias("inventory"))
     return rows.select(*cols)
 
 
@@ -204,13 +209,11 @@ def run_farm_kpis(spark: SparkSession, stream: DataFrame, state: str, available_
         delta = _contributions(winners, 1)
         if replaced is not None:
             delta = delta.unionByName(_contributions(replaced, -1))
-        sums = _sum_columns()
-        d = delta.groupBy("farm_id").agg(*[F.sum(c).alias(c) for c in sums])
         prev = _farm_state(spark, state, epoch)
         if prev is not None:
-            j = prev.alias("p").join(d.alias("d"), "farm_id", "full_outer")
-            d = j.select("farm_id", *[(F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                                      .alias(c) for c in sums])
+            delta = delta.unionByName(prev)
+        # The aggregate keeps the decimal scale, which adding two columns would shorten.
+        d = delta.groupBy("farm_id").agg(*[F.sum(c).alias(c) for c in _sum_columns()])
         _write_log(winners, state, epoch)
         _maybe_compact(spark, state, epoch, compact_every)
         d.write.mode("overwrite").parquet(f"{state}/farm_state/epoch={epoch}")
