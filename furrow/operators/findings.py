@@ -585,5 +585,6 @@ def farm_tags(metrics: DataFrame) -> DataFrame:
         "overview": F.struct(c("label").alias("tag"), c("overview_score").alias("value")),
     }
     rows = [F.struct(F.lit(s).alias("section"), e.alias("t")) for s, e in tags.items()]
-    return t.select("farm_id", F.explode(F.array(*rows)).alias("r")).select(
-        "farm_id", "r.section", F.col("r.t.tag").alias("tag"), F.col("r.t.value").cast("double").alias("value"))
+    return t.select("farm_id", "upcycling", F.explode(F.array(*rows)).alias("r")).select(
+        "farm_id", "r.section", F.col("r.t.tag").alias("tag"), F.col("r.t.value").cast("double").alias("value"),
+        F.when(F.col("r.t.tag") == "segregation_and_upcycling", F.col("upcycling")).alias("second_value"))

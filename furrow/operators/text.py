@@ -44,9 +44,9 @@ LANGUAGES = ("en", "hi", "kn")
 
 # Instruction added to a prompt for each reply language.
 LANGUAGE_INSTRUCTIONS = {
-    "en": "Respond in English, in plain conversational language.",
-    "hi": "Respond in Hindi, written in Devanagari script.",
-    "kn": "Respond in Kannada, written in Kannada script.",
+    "en": "Reply language: English.",
+    "hi": "Reply language: Hindi (हिन्दी).",
+    "kn": "Reply language: Kannada (ಕನ್ನಡ).",
 }
 
 # Unicode white space as Python's str.isspace() sees it: Java's Unicode \s plus the four
@@ -211,88 +211,109 @@ def render_replies(replies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def _n(c: Column | str, d: int) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.call_function("format_number", c, F.lit("0." + "0" * d if d else "0")), F.lit("n/a"))
+#: Stages of a brief: title, the category listed at the end, and what is reported as
+#: (label, column of the farm metrics, decimals, unit).
+BRIEF_STAGES = (
+    ("Field", None, (
+        ("harvest robots running", "avg_harvest_robot_uptime_pct", 0, "%"),
+        ("pest risk", "avg_pest_risk_score", 0, ""),
+        ("rain", "avg_rainfall_mm", 0, " mm"),
+        ("fertiliser", "avg_fertilizer_kg_per_ha", 0, " kg/ha"),
+        ("air", "avg_temperature_c", 1, " °C"),
+        ("soil moisture", "avg_soil_moisture_pct", 0, "%"),
+    )),
+    ("Store", "grading_score", (
+        ("kept for", "avg_storage_days", 0, " days"),
+        ("keeps for", "avg_predicted_shelf_life_days", 0, " days"),
+        ("air", "avg_storage_temperature_c", 1, " °C"),
+        ("humidity", "avg_humidity_pct", 0, "%"),
+    )),
+    ("Plant", "process_type", (
+        ("machines running", "avg_machinery_uptime_pct", 0, "%"),
+        ("packed per minute", "avg_packaging_speed_units_per_min", 0, ""),
+    )),
+    ("Road", "transport_mode", (
+        ("late", "delay_pct", 1, "%"),
+        ("spoiled on the way", "avg_spoilage_in_transit_pct", 1, "%"),
+        ("trip", "avg_transport_distance_km", 0, " km"),
+        ("time", "avg_delivery_time_hr", 1, " h"),
+        ("fuel per 100 km", "avg_fuel_usage_l_per_100km", 1, " l"),
+    )),
+    ("Shop", "packaging_type", (
+        ("sold per day", "avg_sales_velocity_units_per_day", 0, ""),
+        ("in stock", "avg_retail_inventory_units", 0, ""),
+        ("price index", "avg_dynamic_pricing_index", 2, ""),
+    )),
+    ("Home", None, (
+        ("thrown away", "avg_household_waste_kg", 1, " kg"),
+        ("recipes matched", "avg_recipe_accuracy_pct", 0, "%"),
+    )),
+    ("Recovery", "waste_type", (
+        ("sorted correctly", "avg_segregation_accuracy_pct", 0, "%"),
+        ("made into new products", "avg_upcycling_rate_pct", 0, "%"),
+        ("biogas", "avg_biogas_output_m3", 0, " m³"),
+    )),
+)
+#: What a brief reports about the whole farm and about each of its crops.
+BRIEF_RESULTS = (("yield", 1, " t/ha"), ("spoilage", 1, "%"), ("defects", 1, "%"), ("waste", 1, "%"))
+_RESULT_METRICS = ("avg_yield_tonnes_per_ha", "avg_spoilage_rate_pct", "avg_defect_rate_pct", "avg_waste_pct")
+
+
+def _figure(label: str, value: Column, decimals: int, unit: str) -> Column:
+    """`label value unit`, or null where the farm reports no value."""
+    pattern = "0." + "0" * decimals if decimals else "0"
+    return F.concat(F.lit(f"{label} "), F.call_function("format_number", value, F.lit(pattern)), F.lit(unit))
+
+
+def _line(title: Column, *figures: Column) -> Column:
+    """The figures that exist after a title; a line without any says so."""
+    listed = F.concat_ws(", ", *figures)
+    return F.concat(title, F.lit(": "), F.when(listed == "", "nothing reported").otherwise(listed))
 
 
 def farm_briefs(metrics: DataFrame, scores: DataFrame, tops: DataFrame, crops: DataFrame,
                 farms: DataFrame | None = None) -> DataFrame:
-    """One text brief per farm with batches: a score header, an overall line, one line per
-    stage (with the top categories) and one line per crop.
+    """One text brief per farm with batches, short enough to stand in a prompt.
+
+    The first line names the farm and its score, the second its results. A line for each stage
+    of the chain follows, with the stage's commonest categories, then a line for each crop.
+    Figures that a farm does not report are left out.
 
     Inputs are per-farm aggregates: farm_metrics, performance scores, top categories and
     the crop breakdown. Per-farm lists (top categories, crops) are bounded by the number of
     category values and crop spellings of one farm.
     """
-    attributes = ("process_type", "packaging_type", "transport_mode", "waste_type", "grading_score")
-    # all five category lists from one aggregate over the (small) top-categories table
-    ranked = F.array_sort(F.collect_list(F.struct("attribute", "pos", "value", "count")))
-
-    def of(attribute: str):
-        return lambda x: x["attribute"] == attribute
-
-    cats = tops.groupBy("farm_id").agg(ranked.alias("_tops")).select(
-        "farm_id",
-        *[F.array_join(F.transform(F.filter("_tops", of(a)),
-                                   lambda x: F.concat(x["value"], F.lit("("), x["count"].cast("string"), F.lit(")"))),
-                       ", ").alias(a) for a in attributes],
-    )
+    ranked = F.array_sort(F.collect_list(F.struct("attribute", "pos", "value")))
+    categories = tops.groupBy("farm_id").agg(ranked.alias("categories"))
+
+    def commonest(attribute: str) -> Column:
+        own = F.filter("categories", lambda x: x["attribute"] == attribute)
+        return F.when(F.size(own) > 0, F.concat(F.lit("mostly "), F.array_join(F.transform(own, lambda x: x["value"]), " / ")))
+
+    results = [_figure(label, F.col(f"avg_{label}"), *form) for label, *form in BRIEF_RESULTS]
+    crop_line = F.struct("crop_type", _line(F.col("crop_type"), *results).alias("line"))
+    by_crop = crops.groupBy("farm_id").agg(F.array_sort(F.collect_list(crop_line))["line"].alias("crop_lines"))
 
-    crop_lines = crops.groupBy("farm_id").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("crop_type", "avg_yield", "avg_spoilage", "avg_waste", "avg_defects"))),
-        lambda x: F.concat(F.lit("  - "), x["crop_type"], F.lit(": Yield:"), _n(x["avg_yield"], 1),
-                           F.lit("t/ha | Spoilage:"), _n(x["avg_spoilage"], 1), F.lit("% | Waste:"),
-                           _n(x["avg_waste"], 1), F.lit("% | Defects:"), _n(x["avg_defects"], 1), F.lit("%"))),
-        "\n").alias("crop_lines"))
-    m = metrics.join(scores.select("farm_id", "score"), "farm_id")
-    m = m.join(cats, "farm_id", "left")
-    m = m.join(crop_lines, "farm_id", "left")
+    m = metrics.join(scores.select("farm_id", "score", "band"), "farm_id")
+    m = m.join(categories, "farm_id", "left").join(by_crop, "farm_id", "left")
+    name = F.concat(F.lit("Farm "), F.col("farm_id").cast("string"))
     if farms is not None:
-        m = m.join(farms.select("farm_id", F.trim(F.col("farm_name")).alias("farm_name")), "farm_id", "left")
-    name = F.coalesce(F.col("farm_name"), F.concat(F.lit("Farm "), F.col("farm_id").cast("string"))) \
-        if farms is not None else F.concat(F.lit("Farm "), F.col("farm_id").cast("string"))
-    c = F.col
+        m = m.join(farms.groupBy("farm_id").agg(F.min(F.trim("farm_name")).alias("farm_name")), "farm_id", "left")
+        name = F.concat(name, F.coalesce(F.concat(F.lit(", "), F.col("farm_name")), F.lit("")))
+    overall = [_figure(label, F.col(c), *form) for (label, *form), c in zip(BRIEF_RESULTS, _RESULT_METRICS)]
     lines = [
-        F.concat(F.lit("=== "), name, F.lit(" (Performance Score: "), _n("score", 0), F.lit("/100) ===")),
-        F.concat(F.lit("OVERALL: Yield "), _n("avg_yield_tonnes_per_ha", 1), F.lit(" t/ha | Spoilage "),
-                 _n("avg_spoilage_rate_pct", 1), F.lit("% | Defects "), _n("avg_defect_rate_pct", 1),
-                 F.lit("% | Waste "), _n("avg_waste_pct", 1), F.lit("% | Satisfaction "),
-                 _n("avg_satisfaction_score", 1), F.lit("/10")),
-        F.concat(F.lit("PRODUCTION: Soil moisture "), _n("avg_soil_moisture_pct", 1), F.lit("% | Temperature "),
-                 _n("avg_temperature_c", 1), F.lit(" C | Rainfall "), _n("avg_rainfall_mm", 1),
-                 F.lit(" mm | Fertilizer "), _n("avg_fertilizer_kg_per_ha", 1), F.lit(" kg/ha | Pest risk "),
-                 _n("avg_pest_risk_score", 1), F.lit(" | Machinery uptime "), _n("avg_machinery_uptime_pct", 1),
-                 F.lit("% | Harvest robot uptime "), _n("avg_harvest_robot_uptime_pct", 1), F.lit("%")),
-        F.concat(F.lit("STORAGE: Temperature "), _n("avg_storage_temperature_c", 1), F.lit(" C | Humidity "),
-                 _n("avg_humidity_pct", 1), F.lit("% | Shelf life "), _n("avg_predicted_shelf_life_days", 1),
-                 F.lit(" days | Storage days "), _n("avg_storage_days", 1), F.lit(" | Grade "),
-                 F.coalesce(F.regexp_replace(c("grading_score"), r"\(\d+\)$", ""), F.lit("N/A"))),
-        F.concat(F.lit("PROCESSING: Process types "), F.coalesce(c("process_type"), F.lit("none")),
-                 F.lit(" | Packaging types "), F.coalesce(c("packaging_type"), F.lit("none")),
-                 F.lit(" | Packaging speed "), _n("avg_packaging_speed_units_per_min", 0), F.lit(" units/min")),
-        F.concat(F.lit("TRANSPORTATION: Modes "), F.coalesce(c("transport_mode"), F.lit("none")),
-                 F.lit(" | Distance "), _n("avg_transport_distance_km", 1), F.lit(" km | Fuel "),
-                 _n("avg_fuel_usage_l_per_100km", 1), F.lit(" L/100km | Delivery time "),
-                 _n("avg_delivery_time_hr", 1), F.lit(" hr | Delays "), _n("delay_pct", 1),
-                 F.lit("% | Spoilage in transit "), _n("avg_spoilage_in_transit_pct", 2), F.lit("%")),
-        F.concat(F.lit("RETAIL: Inventory "), _n("avg_retail_inventory_units", 0), F.lit(" units | Sales velocity "),
-                 _n("avg_sales_velocity_units_per_day", 0), F.lit(" units/day | Pricing index "),
-                 _n("avg_dynamic_pricing_index", 2)),
-        F.concat(F.lit("CONSUMPTION: Household waste "), _n("avg_household_waste_kg", 2),
-                 F.lit(" kg | Recipe accuracy "), _n("avg_recipe_accuracy_pct", 1), F.lit("%")),
-        F.concat(F.lit("WASTE MANAGEMENT: Types "), F.coalesce(c("waste_type"), F.lit("none")),
-                 F.lit(" | Segregation "), _n("avg_segregation_accuracy_pct", 1), F.lit("% | Upcycling "),
-                 _n("avg_upcycling_rate_pct", 1), F.lit("% | Biogas "), _n("avg_biogas_output_m3", 1), F.lit(" m3")),
-        F.lit("CROP BREAKDOWN:"),
-        F.coalesce(c("crop_lines"), F.lit("  (no crops recorded)")),
+        _line(name, _figure("score", F.col("score"), 0, " of 100"), F.col("band"), _figure("batches", F.col("batch_count"), 0, "")),
+        _line(F.lit("Results"), *overall, _figure("customers' rating", F.col("avg_satisfaction_score"), 1, " of 10")),
     ]
-    return m.select("farm_id", F.concat_ws("\n", *lines).alias("brief"))
+    for title, category, figures in BRIEF_STAGES:
+        values = [_figure(label, F.col(c), *form) for label, c, *form in figures]
+        lines.append(_line(F.lit(title), *values, *([commonest(category)] if category else [])))
+    return m.select("farm_id", F.concat_ws("\n", *lines, F.col("crop_lines")).alias("brief"))
 
 
 DEFAULT_TEMPLATE = (
-    "You are an experienced farmer who answers questions about farming and this farm data only.\n"
-    "{language_instruction}\n\nFARM DATA:\n{context}\n\nQUESTION: {question}\n"
+    "{context}\n\nUse the figures above to answer a farmer's question. Say so if they do not settle it, and "
+    "leave other subjects aside.\n{language_instruction}\nQuestion: {question}\n"
 )
 
 

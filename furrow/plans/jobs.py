@@ -10,15 +10,21 @@ from furrow.operators import findings as I
 from furrow.operators import metrics as M
 from furrow.operators import rankings as R
 from furrow.operators import scores as S
-from furrow.session import materialize
+from furrow.session import materialize, new_run_folder
 from furrow.sources.batches import load_current_batches
 from furrow.sources.tables import read_table
 
+#: Farm means that a report gives for the production stage.
+PRODUCTION_MEASURES = (
+    "soil_moisture_pct", "temperature_c", "rainfall_mm", "fertilizer_kg_per_ha", "pest_risk_score",
+    "machinery_uptime_pct", "harvest_robot_uptime_pct",
+)
+
 
 def dashboard_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every farm and cross-farm dashboard result, derived from one persisted copy of the
-    current batches and one persisted farm_metrics aggregate."""
-    current = materialize(load_current_batches(spark, root))
+    """Every farm and cross-farm dashboard result, each reading only its own columns of the
+    current batches; those derived from farm_metrics share one materialized aggregate."""
+    current = load_current_batches(spark, root)
     metrics = materialize(M.farm_metrics(current))
     return {
         "farm_metrics": metrics,
@@ -47,27 +53,26 @@ def dashboard_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Recompute all dashboard results; with `out`, write each as a Parquet table under it.
+    """Recompute all dashboard results and write each as a Parquet table under `out`.
 
-    Returns a catalogue of the results: one row per table with its row count.
+    Without `out` they go to a new folder beside the session's job state. Returns a catalogue
+    of the written tables: name, path and row count.
     """
+    out = (out or new_run_folder(spark, "dashboard")).rstrip("/")
     tables = dashboard_tables(spark, root)
     rows = []
     for name, df in tables.items():
-        if out is not None:
-            df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
-            n = spark.read.parquet(f"{out.rstrip('/')}/{name}").count()
-        else:
-            n = df.count()
-        rows.append((name, n))
-    return spark.createDataFrame(rows, "table_name string, row_count long")
+        path = f"{out}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, path string, row_count long")
 
 
 def farm_reports(spark: SparkSession, root: str) -> DataFrame:
     """One nested record per farm: KPIs, stage summaries with their breakdowns, findings,
     tags and the crop recommendation. Every part is grouped per farm and joined on
     farm_id, so a report holds only its own farm's rows."""
-    current = materialize(load_current_batches(spark, root))
+    current = load_current_batches(spark, root)
     metrics = materialize(M.farm_metrics(current))
     farms = read_table(spark, root, "farms")
     crops = read_table(spark, root, "crops")
@@ -81,6 +86,11 @@ def farm_reports(spark: SparkSession, root: str) -> DataFrame:
             return df.groupBy("farm_id").agg(F.transform(agg, lambda x: x["_v"]).alias(name))
         return df.groupBy("farm_id").agg(agg.alias(name))
 
+    def totals(summary: DataFrame, category: str, name: str) -> DataFrame:
+        """The summary's rows for whole farms, which name no category."""
+        values = F.struct(*[c for c in summary.columns if c not in ("farm_id", category)])
+        return summary.filter(F.col(category).isNull()).select("farm_id", values.alias(name))
+
     kpis = M.farm_kpis(current)
     summaries = {
         "storage": M.storage_summary(current),
@@ -92,10 +102,14 @@ def farm_reports(spark: SparkSession, root: str) -> DataFrame:
     for name, df in summaries.items():
         report = report.join(df.select("farm_id", F.struct(*[c for c in df.columns if c != "farm_id"]).alias(name)),
                              "farm_id", "left")
+    production = metrics.select("farm_id", F.struct(*[f"avg_{c}" for c in PRODUCTION_MEASURES]).alias("production"))
+    report = report.join(production, "farm_id", "left")
     proc = M.processing_summary(current)
+    report = report.join(totals(proc, "process_type", "processing"), "farm_id", "left")
     report = report.join(nest(proc.filter(F.col("process_type").isNotNull()).select(
         "farm_id", "process_type", "avg_defects"), "defects_by_process", ["process_type"]), "farm_id", "left")
     waste = M.waste_summary(current)
+    report = report.join(totals(waste, "waste_type", "waste"), "farm_id", "left")
     report = report.join(nest(waste.filter(F.col("waste_type").isNotNull()).select(
         "farm_id", "waste_type", "batch_count"), "batches_by_waste_type", ["waste_type"]), "farm_id", "left")
     report = report.join(nest(M.production_summary(current), "yield_by_crop", ["first_rank"]), "farm_id", "left")
