@@ -26,17 +26,6 @@ NO_HISTORY_DEFAULTS = {
     "avg_pest": 30.0,
 }
 
-# The crop list is a small fixed dimension; larger lists are not broadcast.
-MAX_BROADCAST_CROPS = 100_000
-
-
-def _small_crops(crops: DataFrame) -> DataFrame:
-    """The crop table, broadcast only while it is provably small."""
-    n = crops.count()
-    if n > MAX_BROADCAST_CROPS:
-        raise ValueError(f"crop list has {n} rows; the farm-crop grid expects a small crop dimension")
-    return F.broadcast(crops)
-
 
 def effective_price(crops: DataFrame, forecast: DataFrame | None = None) -> DataFrame:
     """Per crop: `report_price` is the mean forecast price when there is one, else the
@@ -49,7 +38,7 @@ def effective_price(crops: DataFrame, forecast: DataFrame | None = None) -> Data
     if forecast is None:
         base = base.withColumn("mean_price", F.lit(None).cast("double"))
     else:
-        base = base.join(F.broadcast(forecast.select("crop", "mean_price")), "crop", "left")
+        base = base.join(forecast.select("crop", "mean_price"), "crop", "left")
     fc = F.col("mean_price")
     return base.select(
         "crop", "crop_ord",
@@ -61,10 +50,9 @@ def effective_price(crops: DataFrame, forecast: DataFrame | None = None) -> Data
 def farm_crop_grid(farms: DataFrame, crops: DataFrame, history: DataFrame) -> DataFrame:
     """Every registered farm with every crop, carrying its crop history or the defaults.
 
-    The farm x crop product is the result itself; it is built against the broadcast crop
-    dimension, and history (one row per farm and grown crop) is a left equi-join.
+    The farm x crop product is the result itself, for crop lists of any length; history (one row per farm and grown crop) is a left equi-join.
     """
-    grid = farms.select("farm_id").distinct().crossJoin(_small_crops(crops.select("crop", "crop_ord")))
+    grid = farms.select("farm_id").distinct().crossJoin(crops.select("crop", "crop_ord"))
     hist = history.select("farm_id", "crop", F.lit(True).alias("has_history"),
                           *[F.col(c) for c in NO_HISTORY_DEFAULTS])
     joined = grid.join(hist, ["farm_id", "crop"], "left")
@@ -81,7 +69,7 @@ def crop_profitability(grid: DataFrame, prices: DataFrame) -> DataFrame:
     p = F.col("scoring_price")
     raw = (p / 1000 * 30 + F.col("avg_yield") * 2 + (20 - F.col("avg_spoilage")) * 1.5
            + (10 - F.col("avg_defects")) * 2 + F.col("avg_shelf_life") * 0.8 + (50 - F.col("avg_pest")) * 0.5)
-    scored = grid.join(F.broadcast(prices.select("crop", "scoring_price", "report_price")), "crop")
+    scored = grid.join(prices.select("crop", "scoring_price", "report_price"), "crop")
     return scored.select("farm_id", "crop", "crop_ord", F.greatest(F.lit(0.0), raw).alias("score"),
                          "has_history", "avg_yield", "report_price")
 
@@ -147,7 +135,7 @@ def crop_alternatives(scores: DataFrame) -> DataFrame:
 
 
 def all_recommendations(allocation: DataFrame, prices: DataFrame) -> DataFrame:
-    j = allocation.join(F.broadcast(prices.select("crop", "report_price")), "crop")
+    j = allocation.join(prices.select("crop", "report_price"), "crop")
     return j.select("farm_id", title_case("crop").alias("crop"), round_exact("score", 2).alias("score"),
                     round_exact("report_price", 2).alias("price"))
 

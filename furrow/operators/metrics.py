@@ -258,11 +258,11 @@ def crop_breakdown(current: DataFrame) -> DataFrame:
 def known_crop_batches(current: DataFrame, crops: DataFrame) -> DataFrame:
     """Batches of a listed crop, matched as lower(crop_type) = crop without trimming.
 
-    The crop list is a small dimension (one row per crop), joined by broadcast; the
+    The planner broadcasts the crop list while its size allows it; the
     `crop` column is attached to each batch.
     """
     crop_names = crops.select(F.col("crop").alias("crop"))
-    return current.withColumn("crop", F.lower("crop_type")).join(F.broadcast(crop_names), "crop", "inner")
+    return current.withColumn("crop", F.lower("crop_type")).join(crop_names, "crop", "inner")
 
 
 def crop_history(current: DataFrame, crops: DataFrame) -> DataFrame:
