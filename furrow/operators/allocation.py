@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numeric import round_exact
+from furrow.session import materialize
 
 # Price used for a crop without a forecast and without a listed default price.
 GENERIC_DEFAULT_PRICE = 1500.0
@@ -74,37 +75,31 @@ def crop_profitability(grid: DataFrame, prices: DataFrame) -> DataFrame:
                          "has_history", "avg_yield", "report_price")
 
 
-def crop_allocation(scores: DataFrame, n_crops: int | None = None) -> DataFrame:
+def crop_allocation(scores: DataFrame) -> DataFrame:
     """Greedy one-to-one matching of farms and crops by falling score.
 
-    With K crops at most K - 1 farms are taken before a crop is placed, so only its K
-    best farms (score desc, farm_id asc) can win it. Each crop is therefore pruned to its
-    top K farms (a per-crop window that Spark pre-limits before the shuffle), leaving at
-    most K * K candidate pairs - bounded by the crop count, not by the farms - which are
-    folded in global order by one `aggregate` expression. Pass `n_crops` (the size of the
-    crop list) to avoid counting the crops in `scores`.
+    A pair that ranks first both for its farm and for its crop is taken by the sequential walk
+    whatever else it takes. So each turn accepts all such pairs, removes their farms and crops,
+    and goes on with the rest. A turn takes at least one crop, so there are at most as many
+    turns as crops. All work is aggregates and joins; no task sees all pairs.
+
+    With K crops at most K - 1 farms are taken before a crop is placed, so only the K best
+    farms of a crop can win it; the others are left out before the first turn.
     """
-    k = n_crops if n_crops is not None else scores.select("crop").distinct().count()
+    n_crops = scores.select("crop").distinct().count()
     by_crop = Window.partitionBy("crop").orderBy(F.col("score").desc(), F.col("farm_id"))
-    top = scores.withColumn("_r", F.row_number().over(by_crop)).filter(F.col("_r") <= k)
-    ordered = top.groupBy().agg(
-        F.sort_array(F.collect_list(F.struct(
-            (-F.col("score")).alias("neg_score"), F.col("farm_id").alias("farm_id"),
-            F.col("crop_ord").alias("crop_ord"), F.col("crop").alias("crop"), F.col("score").alias("score"),
-        ))).alias("pairs")
-    )
-    fold = F.expr("""
-      aggregate(pairs,
-        named_struct('farms', CAST(array() AS ARRAY<BIGINT>), 'crops', CAST(array() AS ARRAY<STRING>),
-                     'taken', CAST(array() AS ARRAY<STRUCT<farm_id: BIGINT, crop: STRING, score: DOUBLE>>)),
-        (acc, x) -> IF(array_contains(acc.farms, x.farm_id) OR array_contains(acc.crops, x.crop), acc,
-                       named_struct('farms', array_append(acc.farms, x.farm_id),
-                                    'crops', array_append(acc.crops, x.crop),
-                                    'taken', array_append(acc.taken, named_struct('farm_id', x.farm_id,
-                                                          'crop', x.crop, 'score', x.score)))),
-        acc -> acc.taken)
-    """)
-    return ordered.select(F.explode(fold).alias("t")).select("t.farm_id", "t.crop", "t.score")
+    best = scores.withColumn("_r", F.row_number().over(by_crop)).filter(F.col("_r") <= n_crops)
+    state = materialize(best.select((-F.col("score")).alias("key"), "farm_id", "crop_ord", "crop", "score",
+                                    F.lit(False).alias("taken")))
+    while not (waiting := state.filter(~F.col("taken"))).isEmpty():
+        pair = F.struct("key", "farm_id", "crop_ord", "crop", "score", F.lit(True).alias("taken"))
+        first_of_farm, first_of_crop = (
+            waiting.groupBy(side).agg(F.min(pair).alias("pair")).select("pair.*") for side in ("farm_id", "crop"))
+        accepted = first_of_farm.intersect(first_of_crop)
+        rest = (waiting.join(accepted.select("farm_id"), "farm_id", "left_anti")
+                .join(accepted.select("crop"), "crop", "left_anti"))
+        state = materialize(state.filter("taken").unionByName(accepted).unionByName(rest))
+    return state.select("farm_id", "crop", "score")
 
 
 def title_case(c):

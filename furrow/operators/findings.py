@@ -37,6 +37,7 @@ class Rule:
     rule: str
     value: str  # SQL for the metric tested
     branches: tuple[Branch, ...] = field(default_factory=tuple)
+    named: str = ""  # SQL for the text that stands in for {name} in messages and actions
 
 
 def B(condition, severity, message, *actions, shown="v"):
@@ -105,8 +106,8 @@ FARM_RULES: tuple[Rule, ...] = (
         B("true", "positive", "Packaging speed of %s units/min is good"),
     )),
     Rule("processing", 4, "worst_process", "worst_process_defects", (
-        B("v > 5", "info", "Process with the most defects averages %s%%", "Review the worst process step"),
-    )),
+        B("v > 5", "info", "{name} has the most defects of all processes, %s%%", "Review the {name} process"),
+    ), "worst_process"),
     Rule("transportation", 1, "delays", "delay_pct", (
         B("v > 15", "critical", "%s%% of deliveries are delayed",
           "Re-plan routes and schedules", "Review carrier performance"),
@@ -181,17 +182,23 @@ def _rule_sql(rule: Rule, seq: int) -> str:
     for b in rule.branches:
         cond = _subst(b.condition, v)
         shown = _subst(b.shown, v)
-        actions = "array(" + ", ".join(_sql_text(a) for a in b.actions) + ")" if b.actions else "CAST(array() AS ARRAY<STRING>)"
+        actions = ", ".join(_named(_sql_text(a), rule.named) for a in b.actions)
+        actions = f"array({actions})" if actions else "CAST(array() AS ARRAY<STRING>)"
+        message = f"format_string({_sql_text(b.message)}, format_number(CAST({shown} AS DOUBLE), '0.00'))"
         whens.append(
             f"WHEN {cond} THEN named_struct('section', {_sql_text(rule.section)}, 'seq', {seq}, "
             f"'rule_no', {rule.rule_no}, 'rule', {_sql_text(rule.rule)}, 'severity', {_sql_text(b.severity)}, "
             f"'value', CAST({v} AS DOUBLE), "
-            f"'message', format_string({_sql_text(b.message)}, format_number(CAST({shown} AS DOUBLE), '0.00')), "
+            f"'message', {_named(message, rule.named)}, "
             f"'actions', {actions})"
         )
     return f"CASE WHEN {v} IS NULL THEN NULL {' '.join(whens)} END"
 
 
+def _named(text_sql: str, name_sql: str) -> str:
+    return f"replace({text_sql}, '{{name}}', {name_sql})" if "{name}" in text_sql else text_sql
+
+
 def _subst(expr: str, v: str) -> str:
     """Replace the metric placeholder `v` (a whole word) in a rule expression."""
     return re.sub(r"(?<![\w.])v(?!\w)", v, expr)
@@ -199,14 +206,14 @@ def _subst(expr: str, v: str) -> str:
 
 def finding_inputs(current: DataFrame) -> DataFrame:
     """farm_metrics plus the per-farm inputs some rules need - the yield standard
-    deviation, days of inventory and the worst process type's mean defects - from one
+    deviation, days of inventory and the worst process type with its mean defects - from one
     grouping-sets aggregate, so the batches are scanned and shuffled once."""
-    from furrow.operators.metrics import farm_metric_aggregates
+    from furrow.operators.metrics import exact_mean_sql, farm_metric_aggregates
 
     g = current.groupingSets([["farm_id"], ["farm_id", "process_type"]], "farm_id", "process_type").agg(
         *farm_metric_aggregates(),
         F.stddev_samp("yield_tonnes_per_ha").alias("yield_std"),
-        F.avg("defect_rate_pct").alias("_type_defects"),
+        F.expr(f"{exact_mean_sql('defect_rate_pct')} AS _type_defects"),
         F.grouping("process_type").alias("_total"),
     )
     total = F.col("_total") == 1
@@ -218,7 +225,7 @@ def finding_inputs(current: DataFrame) -> DataFrame:
         *[F.max(F.when(total, F.col(c))).alias(c) for c in keep],
         F.min(F.when(typed, F.struct((-F.col("_type_defects")).alias("k"), F.col("process_type").alias("t"))))
         .alias("_w"),
-    ).withColumn("worst_process_defects", -F.col("_w.k")).drop("_w")
+    ).withColumn("worst_process_defects", -F.col("_w.k")).withColumn("worst_process", F.col("_w.t")).drop("_w")
     return out.withColumn(
         "days_of_inventory",
         F.expr("CASE WHEN avg_sales_velocity_units_per_day > 0 THEN try_divide(total_inventory, "
@@ -261,18 +268,22 @@ def prioritized_findings(findings: DataFrame) -> DataFrame:
     """Per farm and scope: all findings when six or fewer, else the first 2 critical,
     2 warning, 1 positive and 1 info, in that order. Windows run per (farm, scope), whose
     size is bounded by the number of rules."""
-    scoped = with_scopes(findings)
-    by_scope = Window.partitionBy("farm_id", "scope")
-    by_sev = Window.partitionBy("farm_id", "scope", "severity").orderBy("scope_seq")
+    return _trimmed(with_scopes(findings), "farm_id", "scope").select(
+        "farm_id", "scope", "pos", "section", "rule_no", "rule", "severity", "value", "message")
+
+
+def _trimmed(findings: DataFrame, *group: str) -> DataFrame:
+    """The findings of each group that the quotas keep, with their place `pos`; `scope_seq`
+    orders them before."""
+    by_group = Window.partitionBy(*group)
+    by_sev = Window.partitionBy(*group, "severity").orderBy("scope_seq")
     quota = F.create_map(*[x for s, q in SEVERITY_QUOTA for x in (F.lit(s), F.lit(q))])
     rank = F.create_map(*[x for i, (s, _) in enumerate(SEVERITY_QUOTA) for x in (F.lit(s), F.lit(i))])
-    t = scoped.withColumn("_n", F.count(F.lit(1)).over(by_scope)).withColumn("_k", F.row_number().over(by_sev))
+    t = findings.withColumn("_n", F.count(F.lit(1)).over(by_group)).withColumn("_k", F.row_number().over(by_sev))
     kept = t.filter((F.col("_n") <= 6) | (F.col("_k") <= quota[F.col("severity")]))
-    order_key = F.when(F.col("_n") <= 6, F.struct(F.lit(0).alias("g"), F.col("scope_seq").alias("s"))).otherwise(
-        F.struct(rank[F.col("severity")].alias("g"), F.col("scope_seq").alias("s")))
-    kept = kept.withColumn("_o", order_key)
-    return kept.withColumn("pos", F.row_number().over(by_scope.orderBy("_o"))).select(
-        "farm_id", "scope", "pos", "section", "rule_no", "rule", "severity", "value", "message")
+    severity_first = F.when(F.col("_n") <= 6, F.lit(0)).otherwise(rank[F.col("severity")])
+    return kept.withColumn("_o", severity_first).withColumn(
+        "pos", F.row_number().over(by_group.orderBy("_o", "scope_seq"))).drop("_n", "_k", "_o")
 
 
 def recommended_actions(findings: DataFrame, limit: int = 5) -> DataFrame:
@@ -588,3 +599,21 @@ def farm_tags(metrics: DataFrame) -> DataFrame:
     return t.select("farm_id", "upcycling", F.explode(F.array(*rows)).alias("r")).select(
         "farm_id", "r.section", F.col("r.t.tag").alias("tag"), F.col("r.t.value").cast("double").alias("value"),
         F.when(F.col("r.t.tag") == "segregation_and_upcycling", F.col("upcycling")).alias("second_value"))
+
+
+def comparison_report(metrics: DataFrame) -> DataFrame:
+    """What a reader needs to compare the farms in one section, as long rows: the cross-farm
+    findings that the quotas keep, the first four actions, and one tag per farm.
+
+    `kind` is finding, action or tag; `label` is the rule or the tag, `pos` the place among the
+    findings or actions of the section.
+    """
+    comparison = comparison_findings(metrics)
+    findings = _trimmed(comparison.withColumn("scope_seq", F.col("seq")), "section").select(
+        "section", F.lit("finding").alias("kind"), "pos", "farm_id", F.col("rule").alias("label"), "severity", "value",
+        F.col("message").alias("text"))
+    actions = comparison_actions(comparison).select(
+        "section", F.lit("action").alias("kind"), "pos", F.col("action").alias("text"))
+    tags = farm_tags(metrics).select(
+        "section", F.lit("tag").alias("kind"), "farm_id", F.col("tag").alias("label"), "value")
+    return findings.unionByName(actions, allowMissingColumns=True).unionByName(tags, allowMissingColumns=True)

@@ -282,6 +282,34 @@ def crop_history(current: DataFrame, crops: DataFrame) -> DataFrame:
     )
 
 
+def chain_losses(current: DataFrame, crops: DataFrame) -> DataFrame:
+    """Where each farm's harvest of a crop is lost: in storage, in transit or in retail.
+
+    Each stage loses its percentage of what the one before left over, and the rest is delivered;
+    batches that lack one of the percentages are left out. The four shares of the summed yield
+    add up to 100 and are null where that sum is 0. `worst_stage` is the stage that loses most,
+    the earlier one of equals.
+    """
+    measures = ["yield_tonnes_per_ha", "spoilage_rate_pct", "spoilage_in_transit_pct", "waste_pct"]
+    left = F.col("yield_tonnes_per_ha")
+    tonnes = {"harvested": left}
+    for stage, lost in zip(("storage", "transit", "retail"), measures[1:]):
+        tonnes[stage] = left * F.col(lost) / 100
+        left = left - tonnes[stage]
+    tonnes["delivered"] = left
+    sums = known_crop_batches(current, crops).dropna(subset=measures).groupBy("farm_id", "crop").agg(
+        F.count(F.lit(1)).alias("batch_count"),
+        # decimal sums do not depend on the order of the rows
+        *[F.sum(t.cast("decimal(38,12)")).cast("double").alias(name) for name, t in tonnes.items()])
+    most = F.greatest("storage", "transit", "retail")
+    return sums.select(
+        "farm_id", "crop", "batch_count",
+        *[F.try_divide(F.col(s) * 100, F.col("harvested")).alias(f"{s}_loss_pct") for s in ("storage", "transit", "retail")],
+        F.try_divide(F.col("delivered") * 100, F.col("harvested")).alias("delivered_pct"),
+        F.when(F.col("harvested") == 0, None).when(F.col("storage") == most, "storage")
+        .when(F.col("transit") == most, "transit").otherwise("retail").alias("worst_stage"))
+
+
 def late_arrivals(current: DataFrame, days: float = 30) -> DataFrame:
     """Per farm: current batches landed more than `days` after harvest, and the longest lag."""
     # difference of the zone-free timestamps, independent of the session time zone

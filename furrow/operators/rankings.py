@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.operators.metrics import exact_mean_sql
 from furrow.operators.scores import absolute_score, score_band
 from furrow.schema import MEASURES
 
@@ -112,12 +113,41 @@ def storage_conditions(metrics: DataFrame) -> DataFrame:
     )
 
 
+def _result_rows(results: DataFrame, intent: str) -> DataFrame:
+    """Each value column of `results` as a row of its own, named without `avg_`."""
+    values = [F.struct(F.lit(c.removeprefix("avg_")).alias("metric"), F.col(c).cast("double").alias("value"))
+              for c in results.columns if c not in ("farm_id", "band")]
+    return results.select("farm_id", F.explode(F.array(*values)).alias("r")).select(
+        F.lit(intent).alias("intent"), "farm_id", "r.*", F.lit(None).cast("int").alias("rank"))
+
+
+def intent_results(metrics: DataFrame) -> DataFrame:
+    """All result rows behind each answer intent: `intent, farm_id, metric, value, rank`.
+
+    Leaderboards hold every farm with its rank. A question that was routed to an intent finds
+    its whole answer by `intent`, and by `farm_id` too where it names a farm. Null values keep
+    their rows; `rank` is null outside the leaderboards.
+    """
+    boards = leaderboard_all_metrics(metrics).select(
+        F.concat(F.lit("rank_"), "metric").alias("intent"), "farm_id", "metric", "value", "rank")
+    scores = rank_performance(metrics).select(
+        F.lit("rank_performance").alias("intent"), "farm_id", F.lit("score").alias("metric"),
+        F.col("score").alias("value"), "rank")
+    return (
+        boards.unionByName(scores)
+        .unionByName(_result_rows(best_farm(metrics), "best_farm"))
+        .unionByName(_result_rows(worst_farm(metrics), "worst_farm"))
+        .unionByName(_result_rows(farm_scorecard(metrics), "farm_scorecard"))
+        .unionByName(_result_rows(storage_conditions(metrics), "storage_conditions"))
+    )
+
+
 def process_defects(current: DataFrame) -> DataFrame:
     """The process type with the highest mean defects per farm (ties: smallest name)."""
     per_type = (
         current.filter(F.col("process_type").isNotNull())
         .groupBy("farm_id", "process_type")
-        .agg(F.avg("defect_rate_pct").alias("avg_defects"))
+        .agg(F.expr(f"{exact_mean_sql('defect_rate_pct')} AS avg_defects"))
         .filter(F.col("avg_defects").isNotNull())
     )
     top = per_type.groupBy("farm_id").agg(

@@ -138,9 +138,9 @@ SELECT pos, record_count, CAST(ceil(record_count / 50) AS BIGINT) AS page_count,
   household_waste_kg, recipe_accuracy_pct, satisfaction_score
 FROM numbered WHERE pos > 0 AND pos <= 50"""
 
-WORST_PROCESS_SQL = CURRENT_BATCHES + """,
-t AS (SELECT farm_id, process_type, avg(defect_rate_pct) AS avg_defects FROM current
-      WHERE process_type IS NOT NULL GROUP BY 1, 2 HAVING avg(defect_rate_pct) IS NOT NULL)
+WORST_PROCESS_SQL = CURRENT_BATCHES + f""",
+t AS (SELECT farm_id, process_type, {_X('defect_rate_pct')} AS avg_defects FROM current
+      WHERE process_type IS NOT NULL GROUP BY 1, 2 HAVING {_X('defect_rate_pct')} IS NOT NULL)
 SELECT farm_id, process_type, avg_defects FROM t
 QUALIFY row_number() OVER (PARTITION BY farm_id ORDER BY avg_defects DESC, process_type) = 1 AND avg_defects > 5"""
 
@@ -394,3 +394,39 @@ CROP_PROFITABILITY_SQL = FARM_CROP_GRID_CTE + "\nSELECT farm_id, crop, crop_ord,
 CROP_ALTERNATIVES_SQL = FARM_CROP_GRID_CTE + """
 SELECT farm_id, crop, CAST(printf('%.2f', price) AS DOUBLE) AS price, CAST(printf('%.2f', score) AS DOUBLE) AS score
 FROM scores"""
+
+CHAIN_LOSSES_SQL = CURRENT_BATCHES + """,
+used AS (
+  SELECT b.farm_id, c.crop, yield_tonnes_per_ha AS y, spoilage_rate_pct / 100 AS s, spoilage_in_transit_pct / 100 AS t,
+    waste_pct / 100 AS w
+  FROM current b JOIN crops c ON lower(b.crop_type) = c.crop
+  WHERE y IS NOT NULL AND s IS NOT NULL AND t IS NOT NULL AND w IS NOT NULL
+),
+lost AS (
+  SELECT farm_id, crop, count(*) AS batch_count, nullif(sum(y), 0) AS y, sum(y * s) AS storage,
+    sum(y * (1 - s) * t) AS transit, sum(y * (1 - s) * (1 - t) * w) AS retail
+  FROM used GROUP BY farm_id, crop
+)
+SELECT farm_id, crop, batch_count, 100 * storage / y AS storage_loss_pct, 100 * transit / y AS transit_loss_pct,
+  100 * retail / y AS retail_loss_pct, 100 * (y - storage - transit - retail) / y AS delivered_pct,
+  CASE WHEN y IS NULL THEN NULL WHEN storage >= greatest(transit, retail) THEN 'storage'
+    WHEN transit >= retail THEN 'transit' ELSE 'retail' END AS worst_stage
+FROM lost"""
+
+
+def _result_rows(intent: str, results: str, columns: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{intent}', farm_id, '{c.removeprefix('avg_')}', {c}::DOUBLE, NULL FROM ({results})" for c in columns
+    )
+
+
+INTENT_RESULTS_SQL = " UNION ALL ".join([
+    f"SELECT 'rank_' || metric AS intent, farm_id, metric, value, rank FROM ({LEADERBOARD_ALL_METRICS_SQL})",
+    f"SELECT 'rank_performance', farm_id, 'score', score, rank FROM ({RANK_PERFORMANCE_SQL})",
+    _result_rows("best_farm", BEST_FARM_SQL, ("score", "avg_yield", "avg_spoilage", "avg_waste", "avg_satisfaction")),
+    _result_rows("worst_farm", WORST_FARM_SQL, ("score", "avg_yield", "avg_spoilage", "avg_waste", "avg_satisfaction")),
+    _result_rows("farm_scorecard", FARM_SCORECARD_SQL, (
+        "score", "avg_yield", "avg_spoilage", "avg_defects", "avg_waste", "avg_satisfaction", "avg_pest",
+        "avg_machinery", "batch_count")),
+    _result_rows("storage_conditions", STORAGE_CONDITIONS_SQL, ("avg_temp", "avg_humidity", "avg_spoilage")),
+])

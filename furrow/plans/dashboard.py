@@ -14,6 +14,7 @@ from furrow.operators import metrics as M
 from furrow.operators import rankings as R
 from furrow.operators import records as P
 from furrow.operators import scores as S
+from furrow.session import materialize
 from furrow.sources import batches as B
 from furrow.sources.tables import read_table
 
@@ -92,6 +93,14 @@ def crop_history(spark: SparkSession, root: str) -> DataFrame:
     return M.crop_history(_current(spark, root), read_table(spark, root, "crops"))
 
 
+def chain_losses(spark: SparkSession, root: str) -> DataFrame:
+    return M.chain_losses(_current(spark, root), read_table(spark, root, "crops"))
+
+
+def intent_results(spark: SparkSession, root: str) -> DataFrame:
+    return R.intent_results(materialize(_metrics(spark, root)))
+
+
 def late_arrivals(spark: SparkSession, root: str, days: float = 30) -> DataFrame:
     return M.late_arrivals(_current(spark, root), days)
 

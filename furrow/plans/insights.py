@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import findings as I
 from furrow.operators.metrics import farm_metrics
+from furrow.session import materialize
 from furrow.sources.batches import load_current_batches
 
 
@@ -75,3 +76,7 @@ def comparison_actions(spark: SparkSession, root: str) -> DataFrame:
 
 def farm_tags(spark: SparkSession, root: str) -> DataFrame:
     return I.farm_tags(farm_metrics(load_current_batches(spark, root)))
+
+
+def comparison_report(spark: SparkSession, root: str) -> DataFrame:
+    return I.comparison_report(materialize(farm_metrics(load_current_batches(spark, root))))

@@ -49,6 +49,8 @@ def dashboard_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "farm_findings": I.farm_findings(current),
         "comparison_findings": I.comparison_findings(metrics),
         "farm_tags": I.farm_tags(metrics),
+        "comparison_report": I.comparison_report(metrics),
+        "intent_results": R.intent_results(metrics),
     }
 
 

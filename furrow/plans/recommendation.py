@@ -35,21 +35,17 @@ def _scores(spark: SparkSession, root: str, forecast: DataFrame | None = None) -
     return A.crop_profitability(grid, prices)
 
 
-def _allocate(spark: SparkSession, root: str, scores: DataFrame) -> DataFrame:
-    return A.crop_allocation(scores, read_table(spark, root, "crops").count())
-
-
 def crop_profitability(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root).select("farm_id", "crop", "crop_ord", "score")
 
 
 def crop_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return _allocate(spark, root, _scores(spark, root))
+    return A.crop_allocation(materialize(_scores(spark, root)))
 
 
 def crop_recommendation(spark: SparkSession, root: str) -> DataFrame:
     scores = materialize(_scores(spark, root))
-    return A.crop_recommendation(_allocate(spark, root, scores), scores)
+    return A.crop_recommendation(A.crop_allocation(scores), scores)
 
 
 def crop_alternatives(spark: SparkSession, root: str) -> DataFrame:
@@ -57,13 +53,13 @@ def crop_alternatives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    scores = _scores(spark, root)
-    return A.all_recommendations(_allocate(spark, root, scores), A.effective_price(read_table(spark, root, "crops")))
+    scores = materialize(_scores(spark, root))
+    return A.all_recommendations(A.crop_allocation(scores), A.effective_price(read_table(spark, root, "crops")))
 
 
 def recommendation_reasons(spark: SparkSession, root: str) -> DataFrame:
     scores = materialize(_scores(spark, root))
-    return A.recommendation_reasons(_allocate(spark, root, scores), scores)
+    return A.recommendation_reasons(A.crop_allocation(scores), scores)
 
 
 def recommend_crops(spark: SparkSession, root: str, forecast: DataFrame | None = None) -> DataFrame:
@@ -74,7 +70,7 @@ def recommend_crops(spark: SparkSession, root: str, forecast: DataFrame | None =
     crop.
     """
     scores = materialize(_scores(spark, root, forecast))
-    allocation = _allocate(spark, root, scores)
+    allocation = A.crop_allocation(scores)
     rec = A.crop_recommendation(allocation, scores)
     reasons = A.recommendation_reasons(allocation, scores).groupBy("farm_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("seq", "reason"))), lambda x: x["reason"]).alias("reasons"))
@@ -94,4 +90,4 @@ def write_recommendations(spark: SparkSession, root: str, out: str, use_forecast
     """Write recommendations (with reasons and alternatives) as a Parquet table; with
     `use_forecasts`, crops are priced by their mean forecast where a model exists."""
     forecast = materialize(forecast_prices(spark, root)) if use_forecasts else None
-    recommend_crops(spark, root, forecast).write.mode("overwrite").parquet(f"{out.rstrip('/')}/recommendations")
+    recommend_crops(spark, root, forecast).write.parquet(f"{out.rstrip('/')}/recommendations")

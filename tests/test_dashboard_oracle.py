@@ -24,6 +24,8 @@ CASES = [
     (D.crop_history, Q.CROP_HISTORY_SQL, ["farm_id", "crop"]),
     (D.yield_variability, Q.YIELD_VARIABILITY_SQL, ["farm_id"]),
     (D.days_of_inventory, Q.DAYS_OF_INVENTORY_SQL, ["farm_id"]),
+    (D.chain_losses, Q.CHAIN_LOSSES_SQL, ["farm_id", "crop"]),
+    (D.intent_results, Q.INTENT_RESULTS_SQL, ["intent", "farm_id", "metric"]),
     (D.late_arrivals, Q.LATE_ARRIVALS_SQL, ["farm_id"]),
     (D.upsert_batches, Q.UPSERT_BATCHES_SQL, ["batch_id"]),
     (D.ingest_batches, Q.INGEST_BATCHES_SQL, ["row_seq"]),
