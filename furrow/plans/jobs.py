@@ -57,7 +57,7 @@ def dashboard_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Recompute all dashboard results and write each as a Parquet table under `out`.
 
-    Without `out` they go to a new folder beside the session's job state. Returns a catalogue
+    `out` must not hold them yet; without it they go to a new folder beside the session's job state. Returns a catalogue
     of the written tables: name, path and row count.
     """
     out = (out or new_run_folder(spark, "dashboard")).rstrip("/")
@@ -65,7 +65,7 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) ->
     rows = []
     for name, df in tables.items():
         path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, path string, row_count long")
 
@@ -121,7 +121,7 @@ def farm_reports(spark: SparkSession, root: str) -> DataFrame:
     report = report.join(nest(I.farm_tags(metrics), "tags", ["section"]), "farm_id", "left")
     history = M.crop_history(current, crops)
     scores = materialize(A.crop_profitability(A.farm_crop_grid(farms, crops, history), A.effective_price(crops)))
-    rec = A.crop_recommendation(A.crop_allocation(scores, crops.count()), scores)
+    rec = A.crop_recommendation(A.crop_allocation(scores), scores)
     report = report.join(rec.select("farm_id", F.struct(*[c for c in rec.columns if c != "farm_id"])
                                     .alias("recommendation")), "farm_id", "left")
     perf = S.performance_score(metrics)
@@ -134,5 +134,5 @@ def export_reports(spark: SparkSession, root: str, out: str | None = None) -> Da
     reports = farm_reports(spark, root)
     docs = reports.select("farm_id", F.to_json(F.struct(*[c for c in reports.columns])).alias("report"))
     if out is not None:
-        reports.write.mode("overwrite").json(out)
+        reports.write.json(out)
     return docs

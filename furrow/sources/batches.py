@@ -256,16 +256,16 @@ def upsert_batches(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 def land_batches(spark: SparkSession, landed: DataFrame, out: str) -> DataFrame:
-    """Write the ingested batch table under `out`, partitioned by farm_id, and report the
-    rows read, written and dropped as repeated loads of a file line."""
+    """Write the ingested batch table to the new folder `out`, partitioned by farm_id, and report
+    the rows read, written and dropped as repeated loads of a file line."""
     ingested = ingest_batches(landed)
-    ingested.write.mode("overwrite").partitionBy("farm_id").parquet(out)
+    ingested.write.partitionBy("farm_id").parquet(out)
     read = landed.count()
     written = spark.read.parquet(out).count()
     return spark.createDataFrame([(read, written, read - written)], "rows_read long, rows_written long, rows_dropped long")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -274,7 +274,8 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        done = not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        if st.isDirectory() and name.startswith("v=") and done:
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -289,8 +290,9 @@ def merge_into_table(spark: SparkSession, root: str, incoming: DataFrame) -> int
     versions = _versions(spark, root)
     stored = spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
     merged = upsert_batches(stored, conform_batch_columns(incoming))
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{root}/v={nxt}")
+    # what a broken-off merge left behind keeps its number
+    nxt = max(_versions(spark, root, complete=False), default=0) + 1
+    merged.write.parquet(f"{root}/v={nxt}")
     return nxt
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def save_models(models: DataFrame, path: str) -> None:
-    """Write the model table as Parquet, partitioned by crop."""
-    models.write.mode("overwrite").partitionBy("crop").parquet(path)
+    """Write the model table as Parquet, partitioned by crop; `path` must be new."""
+    models.write.partitionBy("crop").parquet(path)
 
 
 def load_models(spark: SparkSession, path: str, crops: DataFrame) -> DataFrame:
