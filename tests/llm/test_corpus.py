@@ -280,6 +280,19 @@ def test_licences_come_from_notices_and_directories(spark):
     }
 
 
+HEADER = "# Use of this source code is governed by a BSD-style license that can be"
+
+
+@pytest.mark.parametrize("others", [10, 5_000])
+def test_headers_keep_their_licence_in_large_tables(spark, others):
+    rows = [("a/x.py", HEADER), ("b/x.py", "This file is licensed under the MIT License"), ("c/x.py", "// SPDX-License-Identifier: MIT")]
+    # A notice with words that no template has, but most texts do.
+    rows += [("d/x.py", "All that you find here was released under the MIT License by us")]
+    rows += [(f"e/{i}.txt", "All that can be found here was used by us, and you find a source of it in this file") for i in range(others)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).where("licence IS NOT NULL").collect()
+    assert {r.path: r.licence for r in found} == {"a/x.py": "BSD-3-Clause", "b/x.py": "MIT", "c/x.py": "MIT", "d/x.py": "MIT"}
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
     assert near_duplicates.near_duplicates(empty).count() == 0
