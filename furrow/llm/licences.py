@@ -5,6 +5,8 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,20 +73,40 @@ NOTICES = (
 #: Names of the files that license a whole directory.
 LICENCE_FILES = r"(?i)^(?:licen[cs]e|copying)(?:\.\w+)?$"
 LEAST_COSINE = 0.7
-#: What marks a line as part of a notice.
+#: What marks a line as part of a notice, a line as a comment, and a text that opens with a block comment.
 TELLING = r"(?i)licen[cs]e|permission is hereby|permission to use|terms of the|governed by|redistribut|[al]?gplv\d|\bcc by"
+COMMENT_LINE = r"^\s*(?:$|#|//|\*|--|;|%|\.\.|rem\b)"
+COMMENT_BLOCK = r"(?s)^(?:#![^\n]*\n)?\s*(?:/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|'''.*?''')"
 #: A tag that names the licence outright, by an identifier or an expression of several.
 TAG = r"SPDX-License-Identifier:[ \t]*(\(?[\w.+-]+\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[\w.+-]+\)?)*)"
 #: Lines around a telling one that are read together with it, since notices are wrapped: first and last.
 SPANS = ((0, 0), (0, 1), (-1, 0), (-1, 1), (0, 2), (-1, 2), (0, 3))
 
 
+def full_texts() -> list[tuple[str, str, str]]:
+    """Whole licences, in the form of `NOTICES`."""
+    folder = resources.files("furrow.llm") / "licence_texts"
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".txt")}
+    # But for one section the Affero licence is the general one under its own name.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    return [(licence, "", text) for licence, text in sorted(texts.items())]
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda word: word != "")
 
 
-def _passages(text: Column) -> Column:
-    """What may be a notice in a text: lines with those around them."""
+def _header(text: Column) -> Column:
+    """The comment that opens a text, or else its first paragraph."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda line: F.lower(line).rlike(COMMENT_LINE)), False).cast("int")
+    comment = F.when(code == 0, text).otherwise(F.array_join(F.slice(lines, 1, F.greatest(code - 1, F.lit(0))), "\n"))
+    block = F.regexp_extract(text, COMMENT_BLOCK, 0)
+    return F.when(block != "", block).when(F.trim(comment) != "", comment).otherwise(F.substring_index(text, "\n\n", 1))
+
+
+def _passages(text: Column, path: Column) -> Column:
+    """What may be a notice in a text: lines with those around them, the header, and a licence file as a whole."""
     lines = F.split(text, "\n")
     at = F.filter(F.transform(lines, lambda line, n: F.when(line.rlike(TELLING), n.cast("int"))), lambda n: n.isNotNull())
 
@@ -94,7 +116,10 @@ def _passages(text: Column) -> Column:
             for first, last in SPANS
         ))
 
-    return F.array_distinct(F.flatten(F.transform(at, spans)))
+    parts = F.array_append(F.flatten(F.transform(at, spans)), _header(text))
+    is_file = F.coalesce(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILES), F.lit(False))
+    whole = F.when(is_file, F.array(F.struct(F.lit(False).alias("part"), text.alias("passage")))).otherwise(F.array())
+    return F.concat(F.transform(F.array_distinct(parts), lambda passage: F.struct(F.lit(True).alias("part"), passage.alias("passage"))), whole)
 
 
 def _terms(texts: DataFrame, text: str, *by: str) -> DataFrame:
@@ -114,22 +139,25 @@ def _templates(spark: SparkSession, notices: tuple[tuple[str, str, str], ...]) -
 def scan_licences(files: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES) -> DataFrame:
     """Per file `path, licence, cosine, licensed_by`.
 
-    `files` holds `path` (parts joined by "/") and `text`. Each line of a text that may belong to a
-    notice, with the lines around it, is compared with `notices` by the cosine of their TF-IDF
-    vectors; words weigh by the number of texts that hold them. The nearest notice from
-    `LEAST_COSINE` on names the licence (ties: the first name); an SPDX tag, taken as written, goes
-    before it. A file without any takes the licence of the licence file in the nearest directory
-    above it, its own included, whose path is then `licensed_by`.
+    `files` holds `path` (parts joined by "/") and `text`. The header of a text, each line that may
+    belong to a notice, with the lines around it, and licence files as a whole are compared with
+    `notices` and full licence texts by the cosine of their TF-IDF vectors; words weigh by the
+    number of texts that hold them. The nearest template from `LEAST_COSINE` on names the licence
+    (ties: the first name); what a licence file says as a whole goes before its lines, and an SPDX
+    tag, taken as written, before both. A file without any takes the licence of the licence file
+    in the nearest directory above it, its own included, whose path is then `licensed_by`.
 
     Null and empty texts have no notice, and a null path inherits nothing. Where a directory has
     several licence files the likeliest, then the first path, counts. Repeated rows stay repeated.
     """
     spark = files.sparkSession
-    templates = stored(_templates(spark, notices), "licence-templates")
+    templates = stored(_templates(spark, (*notices, *full_texts())), "licence-templates")
     rows = files.select("path", F.xxhash64("path", "text").alias("row"), "text")
     telling = rows.where(F.col("text").rlike(TELLING))
     passages = stored(
-        telling.select("row", F.explode(_passages(F.col("text"))).alias("passage")).select("row", F.xxhash64("passage").alias("id"), "passage"),
+        telling.select("row", F.explode(_passages(F.col("text"), F.col("path"))).alias("of")).select(
+            "row", "of.part", F.xxhash64("of.passage").alias("id"), "of.passage"
+        ).where(F.col("passage").rlike(TELLING)),
         "licence-passages",
     )
     # Equal passages of many files are compared once.
@@ -160,8 +188,8 @@ def scan_licences(files: DataFrame, notices: tuple[tuple[str, str, str], ...] =
         .where(F.col("cosine") >= LEAST_COSINE)
     )
     nearest = cosines.groupBy("id").agg(F.min(F.struct((-F.col("cosine")).alias("cosine"), "licence")).alias("nearest"))
-    best = passages.select("row", "id").join(nearest, "id").groupBy("row").agg(
-        F.min(F.struct("nearest.cosine", "nearest.licence")).alias("best")
+    best = passages.select("row", "part", "id").join(nearest, "id").groupBy("row").agg(
+        F.min(F.struct("part", "nearest.cosine", "nearest.licence")).alias("best")
     )
     tagged = rows.withColumn("tag", F.nullif(F.regexp_extract("text", TAG, 1), F.lit(""))).drop("text")
     own = stored(

@@ -293,6 +293,17 @@ def test_headers_keep_their_licence_in_large_tables(spark, others):
     assert {r.path: r.licence for r in found} == {"a/x.py": "BSD-3-Clause", "b/x.py": "MIT", "c/x.py": "MIT", "d/x.py": "MIT"}
 
 
+def test_full_licences_and_wrapped_headers(spark):
+    texts = {licence: text for licence, _, text in licences.full_texts()}
+    rows = [(f"{licence}/LICENSE", text) for licence, text in texts.items()] + [(f"{licence}/src/x.c", "int x;") for licence in texts]
+    gpl = "/*\n * This program is free software; you can redistribute it\n * and/or modify it under the terms of the GNU\n * General Public License as published by the Free\n * Software Foundation; either version 2 of the\n * License, or (at your option) any later version.\n */\nint x;"
+    bsd = "".join(f"# {line}\n" for line in texts["BSD-3-Clause"].split("\n")) + "x = 1"
+    rows += [("own/gpl.c", gpl), ("own/bsd.py", bsd), ("own/zlib.c", "// This file is licensed under the Zlib License")]
+    found = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    expected = {f"{licence}/{name}": licence for licence in texts for name in ("LICENSE", "src/x.c")}
+    assert found == expected | {"own/gpl.c": "GPL-2.0", "own/bsd.py": "BSD-3-Clause", "own/zlib.c": None}
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
     assert near_duplicates.near_duplicates(empty).count() == 0
