@@ -16,8 +16,8 @@ from furrow.llm.storage import stored
 
 #: Characters of the longest n-grams. Their code points, cut to 16 bits, fill one 64-bit key.
 ORDER = 4
-#: Bits of a hash in the model's arrays: at most 4 million entries for each n-gram length.
-HASH_BITS = 22
+#: Hashes have so many bits that at most one in this many unseen n-grams counts as seen.
+LEAST_UNSEEN = 256
 #: Words of a repeated passage inside one text, and the limits of the base rules.
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED_PERCENT = 5, 10, 20
 SYMBOLS, WHITE = "#*$%&|<>", " \t\n\r\x0b\x0c"
@@ -49,10 +49,11 @@ def _keys(codes: np.ndarray, order: int) -> np.ndarray:
     return keys
 
 
-def _slots(keys: np.ndarray, lang: str | None) -> np.ndarray:
+def _slots(keys: np.ndarray, lang: str | None, kind: np.dtype) -> np.ndarray:
+    """Hashes of n-grams, as wide as the unsigned integers of `kind`."""
     mixed = (keys ^ np.uint64(xxh3_64_intdigest(repr(lang)))) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - HASH_BITS)).astype("uint32")
+    return (mixed >> np.uint64(64 - 8 * kind.itemsize)).astype(kind)
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
@@ -131,22 +132,26 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 def hash_arrays(model: DataFrame) -> list[Level]:
     """The model as sorted arrays, one `Level` for each n-gram length from 0.
 
-    N-grams of all languages share hashes of `HASH_BITS` bits, so the arrays are bounded whatever
-    the languages and scripts; where two n-grams fall together, the likelier one's score counts.
+    N-grams of all languages share the arrays, which grow with their number. Hashes have 32 bits,
+    or 64 where more than one in `LEAST_UNSEEN` unseen n-grams would meet a seen one; where two
+    n-grams fall together, the likelier one's score counts.
     """
+    most = model.groupBy("order").count().agg(F.max("count")).first()[0] or 0
+    kind = np.dtype("uint32" if most * LEAST_UNSEEN <= 1 << 32 else "uint64")
+    signed, column = ("int32", "int") if kind.itemsize == 4 else ("int64", "long")
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
-            keys, found = np.asarray(batch.column("gram")).view("uint64"), np.zeros(batch.num_rows, dtype="int32")
+            keys, found = np.asarray(batch.column("gram")).view("uint64"), np.zeros(batch.num_rows, dtype=kind)
             codes = np.asarray(langs.indices.fill_null(-1))
             for code, lang in [(-1, None), *enumerate(langs.dictionary.to_pylist())]:
-                found[codes == code] = _slots(keys[codes == code], lang)
-            columns = [batch.column("order"), pa.array(found), batch.column("score"), batch.column("backoff")]
+                found[codes == code] = _slots(keys[codes == code], lang, kind)
+            columns = [batch.column("order"), pa.array(found.view(signed)), batch.column("score"), batch.column("backoff")]
             yield pa.RecordBatch.from_arrays(columns, ["order", "slot", "score", "backoff"])
 
     rows = (
-        model.mapInArrow(slots, "order int, slot int, score double, backoff double")
+        model.mapInArrow(slots, f"order int, slot {column}, score double, backoff double")
         .groupBy("order", "slot")
         .agg(F.max("score").cast("float").alias("score"), F.max("backoff").cast("float").alias("backoff"))
         .toArrow()
@@ -155,8 +160,8 @@ def hash_arrays(model: DataFrame) -> list[Level]:
     levels = []
     for length in range(ORDER + 1):
         at = np.flatnonzero(order == length)
-        at = at[np.argsort(slot[at])]
-        levels.append(Level(slot[at].astype("uint32"), score[at], np.nan_to_num(backoff[at])))
+        at = at[np.argsort(slot[at].view(kind))]
+        levels.append(Level(slot[at].view(kind), score[at], np.nan_to_num(backoff[at])))
     return levels
 
 
@@ -166,9 +171,9 @@ def log_perplexity(text: str, lang: str | None, model: list[Level]) -> float | N
         return None
     codes = _codes(text)
     total, backoff = np.zeros(len(codes) - ORDER + 1), np.zeros(len(codes) - ORDER + 1)
-    waiting = np.arange(len(total))
+    waiting, kind = np.arange(len(total)), model[0].hashes.dtype
     for order in range(ORDER, 0, -1):
-        at, found = _find(model[order].hashes, _slots(_keys(codes, order)[waiting], lang))
+        at, found = _find(model[order].hashes, _slots(_keys(codes, order)[waiting], lang, kind))
         scores = np.where(found, model[order].scores[at], np.nan) if len(model[order].scores) else np.full(len(waiting), np.nan)
         known = ~np.isnan(scores)
         total[waiting[known]] = scores[known] + backoff[waiting[known]]
@@ -176,7 +181,7 @@ def log_perplexity(text: str, lang: str | None, model: list[Level]) -> float | N
         if not len(waiting):
             break
         contexts = _keys(codes, order)[waiting] >> np.uint64(16)
-        at, found = _find(model[order - 1].hashes, _slots(contexts, lang))
+        at, found = _find(model[order - 1].hashes, _slots(contexts, lang, kind))
         if found.any():
             backoff[waiting] += np.where(found, model[order - 1].backoffs[at], 0)
     # A character never seen in the language is one of 65,536.
