@@ -21,9 +21,12 @@ LEAST_UNSEEN = 256
 #: Words of a repeated passage inside one text, and the limits of the base rules.
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED_PERCENT = 5, 10, 20
 SYMBOLS, WHITE = "#*$%&|<>", " \t\n\r\x0b\x0c"
+#: Texts with more symbols than this do not teach the model what their language looks like.
+MOST_SYMBOLS_PERCENT = 2
 #: Half the width of the band of log perplexities, in interquartile ranges beyond the quartiles,
-#: and the part of it that widens for short texts (in characters).
-BAND_WIDTH, SHORT_CHARACTERS = 4.0, 300
+#: and the part of it that widens for short texts (in characters). Set on half of a labelled
+#: sample: from this width on hardly any more clean texts stay, and no more junk does.
+BAND_WIDTH, SHORT_CHARACTERS = 12.0, 300
 
 
 class Level(NamedTuple):
@@ -211,27 +214,39 @@ def base_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), characters, sum(map(text.count, SYMBOLS)), repeated_lines, int(covered.sum())
 
 
+def _half_of(lang: str, half: Column) -> Column:
+    """The name of the model of a language that is counted over one half of the texts."""
+    return F.concat(half.cast("string"), F.coalesce(F.concat(F.lit(" "), lang), F.lit("")))
+
+
 def quality(docs: DataFrame) -> DataFrame:
     """Judge every document by base rules and by the perplexity band of its language.
 
     Returns `doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, log_perplexity` and `row`, a hash of id, language and text that finds the row again.
 
-    The model is counted over all texts. A language's band reaches `BAND_WIDTH` interquartile
+    The texts are split by hash into two halves, copies together, and each half is scored by the
+    model of the other, so that no text vouches for itself. Texts full of symbols are scored but not
+    counted, since junk would else make junk likely. A language's band reaches `BAND_WIDTH` interquartile
     ranges beyond the quartiles of its documents that pass the base rules, and is wider for short
     texts, whose perplexity varies more. Text below the band repeats itself, text above it is not
     of the language. Texts without a language form one of their own. A null text has no words and
     fails; rows that are repeated are judged alike; other columns are ignored.
     """
     docs = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row"))
-    shared = docs.sparkSession.sparkContext.broadcast(hash_arrays(kneser_ney(ngram_counts(docs))))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    symbols = F.length("text") - F.length(F.translate("text", SYMBOLS, ""))
+    clean = docs.where(100 * symbols <= MOST_SYMBOLS_PERCENT * F.length("text"))
+    counted = clean.select(_half_of("lang", half).alias("lang"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast(hash_arrays(kneser_ney(ngram_counts(counted))))
+    docs = docs.withColumn("model", _half_of("lang", 1 - half))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            langs = batch.column("lang").to_pylist()
-            rows = [(*base_counts(text), log_perplexity(text, lang, shared.value)) for text, lang in zip(texts, langs)]
+            models = batch.column("model").to_pylist()
+            rows = [(*base_counts(text), log_perplexity(text, name, shared.value)) for text, name in zip(texts, models)]
             columns = map(pa.array, zip(*rows), [pa.int64()] * 5 + [pa.float64()])
             if rows:
                 yield pa.RecordBatch.from_arrays(

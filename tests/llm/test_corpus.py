@@ -252,6 +252,17 @@ def test_unseen_ngrams_stay_unseen_in_a_large_model(spark):
     assert np.isin(perplexity._slots(unseen - np.uint64(100_000), "zh", hashes.dtype), hashes).all()
 
 
+def test_quality_rejects_junk_that_resembles_other_junk(spark):
+    # Deliberately spoilt prose, made up for the test: each word ends in symbols or is cut by bars.
+    def spoilt(text: str) -> str:
+        return " ".join(word + rng.choice(("%%%", "***", "&&&", " |")) for word in text.split())
+
+    texts = [prose(rng.randint(40, 300)) for _ in range(200)]
+    texts += [spoilt(prose(rng.randint(40, 300))) for _ in range(20)]
+    table = spark.createDataFrame([(i, "en", text) for i, text in enumerate(texts)], "doc_id long, lang string, text string")
+    assert {row.doc_id for row in perplexity.quality(table).collect() if not row.kept} == set(range(200, 220))
+
+
 def test_surrogates_keep_format_and_coreference(spark):
     texts = [
         "Mail bob.t@x.com or bob.t@X.com, call +1 (386) 555-3733 or 386-555-3733.", "Dr. Anna Smith and Mr Smith",
