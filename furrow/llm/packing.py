@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from furrow.llm.storage import stored
 from furrow.llm.tokens import encoder
 
-#: Most patterns of three lengths that are weighed against each other.
-MOST_TRIPLES = 100_000
-
 Pattern = tuple[int, ...]
 
 
@@ -89,8 +86,7 @@ def _filling_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
     present[lengths] = True
     pairs = lengths[(2 * lengths >= capacity) & present[capacity - lengths]]
     found = [np.stack([pairs, capacity - pairs, 0 * pairs], axis=1)]
-    step = max(1, -(-len(lengths) ** 2 // (6 * MOST_TRIPLES)))
-    for longest in lengths[::step].tolist():
+    for longest in lengths.tolist():
         middle = lengths[(lengths <= longest) & (longest + lengths < capacity) & (longest + 2 * lengths >= capacity)]
         middle = middle[present[capacity - longest - middle]]
         found.append(np.stack([np.full_like(middle, longest), middle, capacity - longest - middle], axis=1))

@@ -197,6 +197,12 @@ def test_packing_places_every_piece_once(docs):
     assert {r.sequence_id: len(r.ids) // 4 for r in packing.packed_sequences(placed).collect()} == ends
 
 
+def test_packing_weighs_all_patterns_of_many_lengths():
+    found = packing._filling_patterns(np.arange(1, 1_024), 1_024)
+    triples = {(1_024 - b - c, b, c) for c in range(1, 342) for b in range(c, (1_024 - c) // 2 + 1)}
+    assert {tuple(row) for row in found.tolist() if row[2]} == triples and len(triples) == 87_381
+
+
 def kneser_ney_by_hand(texts: list[str], order: int):
     """Interpolated modified Kneser-Ney by its textbook definition, with the same floors."""
     margin = " " * (order - 1)
