@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.llm import lines, mixing, near_duplicates, packing, passages, perplexity, surrogates, token_files, vectors
+from furrow.llm import lines, mixing, near_duplicates, packing, passages, perplexity, surrogates, token_files, vector_codes, vectors
 from furrow.llm.storage import new_folder, stored
 
 #: Ids that end a document in the token files and in packed sequences.
@@ -65,6 +65,11 @@ def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return vectors.near_vectors(table(spark, root, "embeddings"))
 
 
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """The code of each embedding by part, its error and that of its label."""
+    return vector_codes.compression_report(table(spark, root, "embeddings"))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Base counts of each document and whether it passes the quality rules."""
     return perplexity.quality(table(spark, root, "documents")).drop("row")
