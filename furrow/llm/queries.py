@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.llm import lines, mixing, near_duplicates, packing, passages, perplexity, surrogates, token_files, vector_codes, vectors
+from furrow.llm import languages, lines, mixing, near_duplicates, packing, passages, perplexity, surrogates, token_files, vector_codes, vectors
 from furrow.llm.storage import new_folder, stored
 
 #: Ids that end a document in the token files and in packed sequences.
@@ -70,6 +71,14 @@ def vector_compression(spark: SparkSession, root: str) -> DataFrame:
     return vector_codes.compression_report(table(spark, root, "embeddings"))
 
 
+def language_identification(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    samples = languages.learn(docs.where("NOT held_out"))
+    return languages.detect(docs.select("doc_id", "held_out", "text"), samples).drop("text")
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Base counts of each document and whether it passes the quality rules."""
     return perplexity.quality(table(spark, root, "documents")).drop("row")
