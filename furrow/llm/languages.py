@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ SAMPLE_TEXTS, SAMPLE_PASSAGES, PASSAGE_CHARACTERS = 400, 150, 200
 #: Bits for a character that a language's sample lacks: any code point.
 UNKNOWN_BITS = 21
 #: Words whose costs a worker remembers, and the longest that it does.
-MOST_WORDS, LONGEST_WORD = 300_000, 50
+MOST_WORDS, LONGEST_WORD = 600_000, 50
 #: Words of one text that are looked up together.
-STEP = 10_000
+STEP = 5_000
 UNDETERMINED = "und"
 
 Samples = tuple[tuple[str, str], ...]
@@ -76,6 +77,8 @@ def detect(docs: DataFrame, samples: Samples) -> DataFrame:
 
 def _words(text: str) -> list[str]:
     """Runs of letters in lower case."""
+    if text.isalpha():
+        return [text.lower()]
     return "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
 
 
@@ -118,14 +121,12 @@ def phrases(text: str, automaton: dict) -> tuple[int, int]:
     """How many longest matches it takes to write `text`, and its characters that never match."""
     found, unknown, state = 0, 0, automaton
     for letter in text:
-        after = state.get(letter)
-        if after is None:
-            found += state is not automaton
-            after = automaton.get(letter)
-            if after is None:
-                unknown += 1
-                after = automaton
-        state = after
+        if letter in state:
+            state = state[letter]
+            continue
+        found += state is not automaton
+        unknown += letter not in automaton
+        state = automaton.get(letter, automaton)
     return found + (state is not automaton), unknown
 
 
@@ -139,21 +140,26 @@ class WordCosts:
         self.places: dict[str, int] = {}
         self.costs = np.zeros((MOST_WORDS, len(samples)))
 
-    def _cost(self, written: str) -> np.ndarray:
+    def _cost(self, written: str) -> list[float]:
         """Costs of what stands between spaces; zero without letters."""
-        costs = np.zeros(len(self.automata))
-        for word in _words(written):
-            for at, (automaton, bits) in enumerate(self.automata):
-                found, unknown = phrases(f" {word} ", automaton)
-                costs[at] += found * bits + unknown * UNKNOWN_BITS
+        words = [f" {word} " for word in _words(written)]
+        costs = []
+        for automaton, bits in self.automata:
+            cost = 0.0
+            for word in words:
+                found, unknown = phrases(word, automaton)
+                cost += found * bits + unknown * UNKNOWN_BITS
+            costs.append(cost)
         return costs
 
     def _remembered(self, words: list[str]) -> np.ndarray:
         if len(self.places) + len(words) > MOST_WORDS:
-            self.places.clear()
-        for word in set(words).difference(self.places):
-            self.costs[len(self.places)] = self._cost(word)
-            self.places[word] = len(self.places)
+            # Common words are met early, so the older half is the one worth keeping.
+            self.places = dict(islice(self.places.items(), MOST_WORDS // 2))
+        if new := set(words).difference(self.places):
+            first = len(self.places)
+            self.costs[first : first + len(new)] = list(map(self._cost, new))
+            self.places.update(zip(new, range(first, first + len(new))))
         return self.costs[list(map(self.places.__getitem__, words))].sum(axis=0)
 
     def judge(self, text: str | None) -> tuple[str, float]:

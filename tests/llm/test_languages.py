@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,13 +27,13 @@ def test_phrases_are_longest_matches():
 
 
 def test_remembered_costs_equal_fresh_ones(monkeypatch):
-    monkeypatch.setattr(languages, "MOST_WORDS", 20)
+    monkeypatch.setattr(languages, "MOST_WORDS", 24)
     monkeypatch.setattr(languages, "STEP", 7)
     samples = (("x", "abba abba cabba"), ("y", "dede fede dedo"))
     words = [a + b + c for a in "abd" for b in "aeb" for c in "dfo!"] + ["ab" * 40]
     costs = languages.WordCosts(samples)
     for count in (1, 5, 30, 37):
-        total = sum(costs._cost(word) for word in words[:count])
+        total = np.sum([costs._cost(word) for word in words[:count]], axis=0)
         lang, score = costs.judge(" ".join(words[:count]))
         assert lang == "xy"[int(total.argmin())] and score == pytest.approx(1 - total.min() / total.max())
 
