@@ -8,6 +8,8 @@ neither side is taken yet. This is the greedy matching, not the optimal assignme
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,31 +77,80 @@ def crop_profitability(grid: DataFrame, prices: DataFrame) -> DataFrame:
                          "has_history", "avg_yield", "report_price")
 
 
+#: Turns of the matching that are planned before their result is computed and looked at.
+TURNS = 3
+
+
 def crop_allocation(scores: DataFrame) -> DataFrame:
     """Greedy one-to-one matching of farms and crops by falling score.
 
-    A pair that ranks first both for its farm and for its crop is taken by the sequential walk
-    whatever else it takes. So each turn accepts all such pairs, removes their farms and crops,
-    and goes on with the rest. A turn takes at least one crop, so there are at most as many
-    turns as crops. All work is aggregates and joins; no task sees all pairs.
-
     With K crops at most K - 1 farms are taken before a crop is placed, so only the K best
-    farms of a crop can win it; the others are left out before the first turn.
+    farms of a crop can win it; the others are left out before the matching.
     """
     n_crops = scores.select("crop").distinct().count()
     by_crop = Window.partitionBy("crop").orderBy(F.col("score").desc(), F.col("farm_id"))
     best = scores.withColumn("_r", F.row_number().over(by_crop)).filter(F.col("_r") <= n_crops)
-    state = materialize(best.select((-F.col("score")).alias("key"), "farm_id", "crop_ord", "crop", "score",
-                                    F.lit(False).alias("taken")))
-    while not (waiting := state.filter(~F.col("taken"))).isEmpty():
-        pair = F.struct("key", "farm_id", "crop_ord", "crop", "score", F.lit(True).alias("taken"))
-        first_of_farm, first_of_crop = (
-            waiting.groupBy(side).agg(F.min(pair).alias("pair")).select("pair.*") for side in ("farm_id", "crop"))
-        accepted = first_of_farm.intersect(first_of_crop)
-        rest = (waiting.join(accepted.select("farm_id"), "farm_id", "left_anti")
-                .join(accepted.select("crop"), "crop", "left_anti"))
-        state = materialize(state.filter("taken").unionByName(accepted).unionByName(rest))
-    return state.select("farm_id", "crop", "score")
+    pairs = best.select("farm_id", "crop", "crop_ord", "score", F.lit(True).alias("waiting"))
+    return match_pairs(pairs).filter("taken").select("farm_id", "crop", "score")
+
+
+def match_pairs(pairs: DataFrame) -> DataFrame:
+    """Mark as `taken` the pairs that a walk by falling score takes, among those `waiting`.
+
+    Ties go to the smaller farm_id, then crop_ord. A pair that ranks first both for its farm and
+    for its crop is taken by the walk whatever else it takes. So each turn takes all such pairs,
+    and their farms and crops stop waiting. A turn takes at least one crop, so there are at most
+    as many turns as crops. All work is windows over one farm's or one crop's pairs.
+    """
+    by_farm, by_crop = Window.partitionBy("farm_id"), Window.partitionBy("crop")
+    best = [F.col("waiting").desc(), F.col("score").desc()]
+    state = pairs.withColumn("taken", F.lit(False))
+    while True:
+        for _ in range(TURNS):
+            state = (
+                state.withColumn("_of_crop", F.row_number().over(by_crop.orderBy(*best, "farm_id")))
+                .withColumn("_of_farm", F.row_number().over(by_farm.orderBy(*best, "crop_ord")))
+                .withColumn("_won", F.col("waiting") & (F.col("_of_crop") == 1) & (F.col("_of_farm") == 1))
+                .withColumn("_farm_gone", F.max("_won").over(by_farm))
+                .withColumn("waiting", F.col("waiting") & ~F.col("_farm_gone") & ~F.max("_won").over(by_crop))
+                .withColumn("taken", F.col("taken") | F.col("_won"))
+                .select(*pairs.columns, "taken")
+            )
+        state = materialize(state)
+        if state.filter("waiting").isEmpty():
+            return state
+
+
+def crop_rotation_plan(scores: DataFrame, history: DataFrame, seasons: int = 4) -> DataFrame:
+    """Allocate crops to farms season by season; no farm gets the crop that it grew last.
+
+    `history` holds `farm_id, crop, last_harvest`; a farm's first previous crop is the one
+    harvested last (ties to the smaller crop_ord). In each season the pairs of other crops are
+    matched as in `crop_allocation`. Returns `season, farm_id, crop, score`; a farm without a
+    pair has no row in that season and keeps its previous crop.
+
+    Only few farms can ever win a crop: with K crops and S seasons the K + S best that may grow
+    it at first, and farms that were given another crop before. So K * (K + S) farms enter the plan.
+    """
+    crop_order = scores.select("crop", "crop_ord").distinct()
+    n_crops = crop_order.count()
+    latest = F.min(F.struct(-F.unix_micros(F.col("last_harvest").cast("timestamp")), "crop_ord", "crop"))
+    grown = history.filter("last_harvest IS NOT NULL").join(crop_order, "crop")
+    previous = grown.groupBy("farm_id").agg(latest["crop"].alias("previous"))
+    allowed = F.coalesce(F.col("crop") != F.col("previous"), F.lit(True))
+    by_crop = Window.partitionBy("crop").orderBy(allowed.desc(), F.col("score").desc(), "farm_id")
+    ranked = scores.select("farm_id", "crop", "crop_ord", "score").join(previous, "farm_id", "left").withColumn(
+        "_able", allowed & (F.row_number().over(by_crop) <= n_crops + seasons)
+    )
+    of_farm = Window.partitionBy("farm_id")
+    state = ranked.withColumn("_able", F.max("_able").over(of_farm)).filter("_able").drop("_able")
+    state, plan = materialize(state), []
+    for season in range(1, seasons + 1):
+        matched = match_pairs(state.withColumn("waiting", allowed))
+        plan.append(matched.filter("taken").select(F.lit(season).alias("season"), "farm_id", "crop", "score"))
+        given = F.max(F.when(F.col("taken"), F.col("crop"))).over(of_farm)
+        state = matched.withColumn("previous", F.coalesce(given, "previous")).drop("taken", "waiting")
+    return reduce(DataFrame.unionByName, plan)
 
 
 def title_case(c):

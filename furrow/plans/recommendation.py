@@ -43,6 +43,14 @@ def crop_allocation(spark: SparkSession, root: str) -> DataFrame:
     return A.crop_allocation(materialize(_scores(spark, root)))
 
 
+def crop_rotation_plan(spark: SparkSession, root: str, seasons: int = 4) -> DataFrame:
+    """Which farm grows which crop in each of the coming seasons."""
+    history = materialize(crop_history(load_current_batches(spark, root), read_table(spark, root, "crops")))
+    crops = read_table(spark, root, "crops")
+    grid = A.farm_crop_grid(read_table(spark, root, "farms"), crops, history)
+    return A.crop_rotation_plan(materialize(A.crop_profitability(grid, A.effective_price(crops))), history, seasons)
+
+
 def crop_recommendation(spark: SparkSession, root: str) -> DataFrame:
     scores = materialize(_scores(spark, root))
     return A.crop_recommendation(A.crop_allocation(scores), scores)

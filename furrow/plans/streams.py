@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.operators.metrics import farm_kpis
+from furrow.operators.series import clean_prices, monthly_prices
 from furrow.schema import BATCH_SCHEMA
 from furrow.session import new_run_folder
 from furrow.sources.tables import read_table
@@ -17,6 +19,10 @@ from furrow.streaming import batch_stream as S
 
 INGEST_COLUMNS = ["batch_id", "farm_id", "source_file", "line_no", "ingested_at", "yield_tonnes_per_ha",
                   "modal_price", "crop_type", "harvest_date"]
+KPI_INPUTS = ["farm_id", "yield_tonnes_per_ha", "spoilage_rate_pct", "defect_rate_pct", "delivery_delay_flag",
+              "retail_inventory_units", "waste_pct", "satisfaction_score", "segregation_accuracy_pct", "pest_risk_score",
+              "machinery_uptime_pct", "harvest_robot_uptime_pct"]
+PRICE_INPUTS = ["farm_id", "crop_type", "harvest_date", "modal_price"]
 
 
 #: Files that one micro-batch takes in.
@@ -31,22 +37,31 @@ def _source(spark: SparkSession, root: str, table: str, schema=BATCH_SCHEMA) ->
 
 
 def stream_batch_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    state = state or new_run_folder(spark, "stream_batch_ingest")
-    S.run_batch_ingest(spark, _source(spark, root, "harvest_batches"), state).awaitTermination()
-    return S.read_current(spark, state).select(*INGEST_COLUMNS)
+    """The merged batch table after all rows have arrived."""
+    return _merged(spark, root, state or new_run_folder(spark, "stream_batch_ingest"), INGEST_COLUMNS).select(*INGEST_COLUMNS)
+
+
+def _merged(spark: SparkSession, root: str, state: str, columns: list[str]) -> DataFrame:
+    S.run_batch_ingest(_source(spark, root, "harvest_batches"), state, columns).awaitTermination()
+    return S.read_current(spark, state)
 
 
 def stream_farm_kpis(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    state = state or new_run_folder(spark, "stream_farm_kpis")
-    S.run_farm_kpis(spark, _source(spark, root, "harvest_batches"), state).awaitTermination()
-    return S.read_farm_kpis(spark, state)
+    """Farm KPIs over the streamed batches; a version that a later one replaced no longer counts."""
+    return farm_kpis(_merged(spark, root, state or new_run_folder(spark, "stream_farm_kpis"), KPI_INPUTS))
 
 
 def stream_monthly_prices(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    state = state or new_run_folder(spark, "stream_monthly_prices")
-    crops = read_table(spark, root, "crops")
-    S.run_monthly_prices(spark, _source(spark, root, "harvest_batches"), crops, state).awaitTermination()
-    return S.read_monthly_prices(spark, state)
+    """Monthly price series over the streamed batches, earlier months revised by late rows."""
+    current = _merged(spark, root, state or new_run_folder(spark, "stream_monthly_prices"), PRICE_INPUTS)
+    return monthly_prices(clean_prices(current, read_table(spark, root, "crops")))
+
+
+def stream_storage_alerts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Farms and days with storage readings outside the safe range."""
+    state = state or new_run_folder(spark, "stream_storage_alerts")
+    S.run_storage_alerts(_source(spark, root, "harvest_batches"), state).awaitTermination()
+    return S.read_storage_alerts(spark, state)
 
 
 def stream_question_triage(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -1,49 +1,23 @@
-"""Streaming jobs over landed batch rows.
+"""Streaming jobs over landed batch rows and chat questions.
 
-Exactly-once comes from idempotent micro-batch writes: every micro-batch writes only under
-its own epoch number (overwriting on a replay), and every value it derives depends only on
-its own rows and on state of earlier epochs. After a stop, Spark replays the last
-uncommitted epoch with the same rows, which rewrites the same output, so no row is lost
-or applied twice. Lateness never drops a row: there is no watermark, because a batch's
-latest version is decided by its version key, not by when it arrives.
-
-Layout under a job's state folder:
-
-* `log/epoch=N` - the rows of epoch N that are newer than every earlier version of their
-  batch (one row per batch_id);
-* `snapshot/v=N` + `snapshot_done/v=N` - the merged batch table as of epoch N, written every
-  `compact_every` epochs by every job; the current table is the latest snapshot merged with
-  the log epochs after it, so a lookup of earlier versions reads one snapshot and a few
-  epochs, not the whole log;
-* `farm_state/epoch=N` + `farm_state_done/epoch=N` - per-farm running sums (KPI job);
-* `monthly/epoch=N` - recomputed monthly series touched in epoch N (price job).
+Spark's state store remembers what a job has seen, and its checkpoint where a stopped job goes on.
+Each micro-batch appends the results that it changed to a Parquet table. After a stop Spark may
+repeat the last micro-batch, so results can be written twice; the readers keep the newest result
+per key, to which repeats make no difference. There is no watermark: a batch's latest version is
+decided by its version key, not by when it arrives, so no row is dropped for lateness.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrow.schema import BATCH_SCHEMA, VERSION_ORDER
-from furrow.sources.batches import clean_doubles, current_batches
+from furrow.sources.batches import clean_doubles, current_batches, version_key
 
-# KPI measures kept as running sums: (KPI column, batch column).
-KPI_MEANS = [
-    ("total_production", "yield_tonnes_per_ha"),
-    ("avg_spoilage", "spoilage_rate_pct"),
-    ("avg_defects", "defect_rate_pct"),
-    ("avg_waste", "waste_pct"),
-    ("avg_satisfaction", "satisfaction_score"),
-    ("avg_segregation", "segregation_accuracy_pct"),
-    ("avg_pest", "pest_risk_score"),
-    ("avg_machinery", "machinery_uptime_pct"),
-    ("avg_harvest_uptime", "harvest_robot_uptime_pct"),
-]
-KPI_ORDER = ["farm_id", "total_production", "avg_spoilage", "avg_defects", "delay_pct", "total_inventory",
-             "avg_waste", "avg_satisfaction", "avg_segregation", "batch_count", "avg_pest", "avg_machinery",
-             "avg_harvest_uptime"]
-EXACT = "DECIMAL(38, 12)"
+#: Safe storage: lowest and highest temperature and humidity.
+SAFE_TEMPERATURE_C, SAFE_HUMIDITY_PCT = (2, 5), (75, 85)
 
 
 def batch_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -57,242 +31,65 @@ def batch_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _epochs(spark: SparkSession, path: str, name: str) -> list[int]:
-    """Numbers of the `name=N` folders under `path` (directory metadata only)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        n = st.getPath().getName()
-        if st.isDirectory() and n.startswith(name + "="):
-            out.append(int(n.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _log(spark: SparkSession, state: str, below: int | None = None, upto: int | None = None,
-         after: int | None = None) -> DataFrame | None:
-    epochs = _epochs(spark, f"{state}/log", "epoch")
-    if below is not None:
-        epochs = [e for e in epochs if e < below]
-    if upto is not None:
-        epochs = [e for e in epochs if e <= upto]
-    if after is not None:
-        epochs = [e for e in epochs if e > after]
-    if not epochs:
-        return None
-    paths = [f"{state}/log/epoch={e}" for e in epochs]
-    return spark.read.schema(BATCH_SCHEMA).parquet(*paths)
-
-
-def _latest_snapshot(spark: SparkSession, state: str, below: int | None = None) -> int | None:
-    done = _epochs(spark, f"{state}/snapshot_done", "v")
-    if below is not None:
-        done = [v for v in done if v < below]
-    return done[-1] if done else None
-
-
-def read_current(spark: SparkSession, state: str, upto: int | None = None) -> DataFrame:
-    """The merged batch table: latest snapshot plus later log epochs, latest version per
-    batch_id (merge on read)."""
-    v = _latest_snapshot(spark, state, None if upto is None else upto + 1)
-    parts = []
-    if v is not None:
-        parts.append(spark.read.schema(BATCH_SCHEMA).parquet(f"{state}/snapshot/v={v}"))
-    log = _log(spark, state, upto=upto, after=v)
-    if log is not None:
-        parts.append(log)
-    if not parts:
-        return spark.createDataFrame([], BATCH_SCHEMA)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return current_batches(merged)
-
-
-def _newer_than_prior(spark: SparkSession, state: str, batch: DataFrame, epoch: int):
-    """(winners, replaced): rows of this micro-batch newer than every earlier version of
-    their batch, and the earlier current versions they replace."""
-    new = current_batches(batch)
-    prior = read_current(spark, state, upto=epoch - 1) if (_log(spark, state, below=epoch) is not None
-                                                           or _latest_snapshot(spark, state, epoch) is not None) else None
-    if prior is None:
-        return new, None
-    keys = new.select("batch_id")
-    old = prior.join(keys, "batch_id", "left_semi")
-    newer = F.struct(*[F.col(f"n.{c}") for c in VERSION_ORDER]) > F.struct(*[F.col(f"o.{c}") for c in VERSION_ORDER])
-    j = new.alias("n").join(old.alias("o"), F.col("n.batch_id") == F.col("o.batch_id"), "left")
-    win_cond = F.col("o.ingested_at").isNull() | newer
-    winners = j.filter(win_cond).select("n.*")
-    replaced = j.filter(win_cond & F.col("o.ingested_at").isNotNull()).select("o.*")
-    return winners, replaced
-
-
-def _write_log(winners: DataFrame, state: str, epoch: int) -> None:
-    winners.write.mode("overwrite").parquet(f"{state}/log/epoch={epoch}")
-
-
-def _maybe_compact(spark: SparkSession, state: str, epoch: int, compact_every: int) -> None:
-    if compact_every and epoch % compact_every == 0:
-        read_current(spark, state, upto=epoch).write.mode("overwrite").parquet(f"{state}/snapshot/v={epoch}")
-        spark.createDataFrame([(epoch,)], "v int").write.mode("overwrite").parquet(f"{state}/snapshot_done/v={epoch}")
-
-
-def run_batch_ingest(spark: SparkSession, stream: DataFrame, state: str, compact_every: int = 10,
-                     available_now: bool = True) -> StreamingQuery:
-    """Land and merge batch rows continuously. Each micro-batch keeps its rows that are
-    newer than every earlier version of their batch and logs them under its epoch; every
-    `compact_every` epochs the merged table is written as a snapshot."""
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        winners, _ = _newer_than_prior(spark, state, clean_doubles(batch), epoch)
-        _write_log(winners, state, epoch)
-        _maybe_compact(spark, state, epoch, compact_every)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{state}/checkpoint")
+def _started(writer: DataStreamWriter, state: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{state}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-# ---------------------------------------------------------------------------------------
-# Farm KPIs kept up to date with retractions.
-# ---------------------------------------------------------------------------------------
+def _append_changes(results: DataFrame, state: str, available_now: bool) -> StreamingQuery:
+    """Append the rows that each micro-batch changed to the table `state/results`."""
+    out = f"{state}/results"
+    # The table exists, and can be read, before any row arrives.
+    results.sparkSession.createDataFrame([], results.schema).write.mode("append").parquet(out)
+    writer = results.writeStream.outputMode("update").foreachBatch(lambda rows, _: rows.write.mode("append").parquet(out))
+    return _started(writer, state, available_now)
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    def exact(c: str) -> Column:
-        # Multiplying by the sign would shorten the decimal scale; negation keeps it.
-        value = F.col(c).cast(EXACT)
-        return value if sign > 0 else -value
+def run_batch_ingest(stream: DataFrame, state: str, columns: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Merge batch rows continuously: whenever a newer version of a batch arrives, it is written.
 
-    cols = [F.col("farm_id"), F.lit(sign).alias("n")]
-    for _, c in KPI_MEANS:
-        cols.append(exact(c).alias(f"s_{c}"))
-        cols.append(F.when(F.col(c).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias(f"c_{c}"))
-    cols.append((F.coalesce(F.col("delivery_delay_flag"), F.lit(0)) * sign).cast("long").alias("flags"))
-    cols.append(exact("retail_inventory_units").alias("inventory"))
-    return rows.select(*cols)
+    The state store holds the latest version of every batch, so a micro-batch reads only its own
+    rows. `columns` limits what is kept to these columns, the batch key and the version key.
+    """
+    rows = clean_doubles(stream)
+    kept = [c for c in rows.columns if columns is None or c in (*columns, *VERSION_ORDER)]
+    latest = rows.groupBy("batch_id").agg(F.max_by(F.struct(*[c for c in kept if c != "batch_id"]), version_key()).alias("row"))
+    return _append_changes(latest.select("batch_id", "row.*"), state, available_now)
 
 
-def _sum_columns() -> list[str]:
-    out = ["n", "flags", "inventory"]
-    for _, c in KPI_MEANS:
-        out += [f"s_{c}", f"c_{c}"]
-    return out
+def read_current(spark: SparkSession, state: str) -> DataFrame:
+    """The merged batch table: per batch_id the newest version that `run_batch_ingest` wrote."""
+    return current_batches(spark.read.parquet(f"{state}/results"))
 
 
-def _farm_state(spark: SparkSession, state: str, below: int) -> DataFrame | None:
-    done = [e for e in _epochs(spark, f"{state}/farm_state_done", "epoch") if e < below]
-    if not done:
-        return None
-    return spark.read.parquet(f"{state}/farm_state/epoch={done[-1]}")
+def run_storage_alerts(stream: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
+    """Count each farm's readings and unsafe readings per day of arrival.
 
+    Every file line is one reading; the state store remembers its key, so a line loaded twice counts once.
+    """
+    temperature, humidity = F.col("storage_temperature_c"), F.col("humidity_pct")
+    unsafe = ~temperature.between(*SAFE_TEMPERATURE_C) | ~humidity.between(*SAFE_HUMIDITY_PCT)
+    readings = clean_doubles(
+        stream.select("source_file", "line_no", "farm_id", "ingested_at", temperature, humidity)
+    ).dropDuplicates(["source_file", "line_no"])
+    days = readings.groupBy("farm_id", F.to_date("ingested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.count_if(unsafe).alias("unsafe_count"),
+        F.min(temperature).alias("min_temp"),
+        F.max(temperature).alias("max_temp"),
+    )
+    return _append_changes(days, state, available_now)
 
-def run_farm_kpis(spark: SparkSession, stream: DataFrame, state: str, available_now: bool = True,
-                  compact_every: int = 10) -> StreamingQuery:
-    """Per-farm running sums updated per micro-batch: a new version adds its values and
-    retracts the version it replaces, so superseded versions never count. Sums are exact
-    decimals, so retractions leave no rounding residue."""
 
-    def update(batch: DataFrame, epoch: int) -> None:
-        winners, replaced = _newer_than_prior(spark, state, clean_doubles(batch), epoch)
-        winners = winners.persist()
-        delta = _contributions(winners, 1)
-        if replaced is not None:
-            delta = delta.unionByName(_contributions(replaced, -1))
-        prev = _farm_state(spark, state, epoch)
-        if prev is not None:
-            delta = delta.unionByName(prev)
-        # The aggregate keeps the decimal scale, which adding two columns would shorten.
-        d = delta.groupBy("farm_id").agg(*[F.sum(c).alias(c) for c in _sum_columns()])
-        _write_log(winners, state, epoch)
-        _maybe_compact(spark, state, epoch, compact_every)
-        d.write.mode("overwrite").parquet(f"{state}/farm_state/epoch={epoch}")
-        spark.createDataFrame([(epoch,)], "e int").write.mode("overwrite").parquet(
-            f"{state}/farm_state_done/epoch={epoch}")
-        winners.unpersist()
-
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{state}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def read_farm_kpis(spark: SparkSession, state: str) -> DataFrame:
-    """The KPI table from the latest committed per-farm sums."""
-    s = _farm_state(spark, state, 1 << 30)
-    if s is None:
-        return spark.createDataFrame([], ", ".join(f"{c} double" if c not in ("farm_id", "batch_count") else
-                                                   f"{c} long" for c in KPI_ORDER))
-    s = s.filter(F.col("n") > 0)
-    cols = {"farm_id": F.col("farm_id"), "batch_count": F.col("n").cast("long"),
-            "delay_pct": F.col("flags").cast("double") / F.col("n") * 100,
-            "total_inventory": F.coalesce(F.col("inventory").cast("double"), F.lit(0.0))}
-    for name, c in KPI_MEANS:
-        cols[name] = F.when(F.col(f"c_{c}") > 0, F.col(f"s_{c}").cast("double") / F.col(f"c_{c}"))
-    return s.select(*[cols[c].alias(c) for c in KPI_ORDER])
+def read_storage_alerts(spark: SparkSession, state: str) -> DataFrame:
+    """Farm and day with at least one unsafe reading.
 
-
-# ---------------------------------------------------------------------------------------
-# Monthly price series revised as late rows arrive.
-# ---------------------------------------------------------------------------------------
-
-
-def run_monthly_prices(spark: SparkSession, stream: DataFrame, crops: DataFrame, state: str,
-                       available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
-    """After each micro-batch, the series it touches (its new versions' and the replaced
-    versions' farm and crop) are recomputed from the merged table and written under the
-    epoch; earlier months of those series are revised, other series stay as they are."""
-    from furrow.operators.series import clean_prices, monthly_prices
-
-    crop_names = crops.select("crop")
-
-    def update(batch: DataFrame, epoch: int) -> None:
-        winners, replaced = _newer_than_prior(spark, state, clean_doubles(batch), epoch)
-        touched = winners.select("farm_id", F.lower("crop_type").alias("crop"))
-        if replaced is not None:
-            touched = touched.unionByName(replaced.select("farm_id", F.lower("crop_type").alias("crop")))
-        touched = touched.join(F.broadcast(crop_names), "crop").distinct()
-        _write_log(winners, state, epoch)
-        _maybe_compact(spark, state, epoch, compact_every)
-        current = read_current(spark, state, upto=epoch)
-        scoped = current.withColumn("_crop", F.lower("crop_type")).join(
-            touched.withColumnRenamed("crop", "_crop"), ["farm_id", "_crop"], "left_semi").drop("_crop")
-        monthly = monthly_prices(clean_prices(scoped, crops))
-        # series that lost all their batches are written as an empty marker row set
-        monthly.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{state}/monthly/epoch={epoch}")
-        touched.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{state}/touched/epoch={epoch}")
-
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{state}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def read_monthly_prices(spark: SparkSession, state: str) -> DataFrame:
-    """Per series, the rows of the latest epoch that recomputed it."""
-    epochs = _epochs(spark, f"{state}/touched", "epoch")
-    schema = "farm_id long, crop string, month date, price double, observed boolean"
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    touched = spark.read.parquet(*[f"{state}/touched/epoch={e}" for e in epochs])
-    last = touched.groupBy("farm_id", "crop").agg(F.max("epoch").alias("epoch"))
-    monthly = spark.read.parquet(*[f"{state}/monthly/epoch={e}" for e in epochs
-                                   if _exists(spark, f"{state}/monthly/epoch={e}")])
-    return monthly.join(last, ["farm_id", "crop", "epoch"], "left_semi").select(
-        "farm_id", "crop", "month", "price", "observed")
-
-
-# ---------------------------------------------------------------------------------------
-# Question triage as questions arrive.
-# ---------------------------------------------------------------------------------------
+    Each change of a day adds readings, so of the rows written for it the one with the most is the newest.
+    """
+    days = spark.read.parquet(f"{state}/results")
+    figures = F.struct("reading_count", "unsafe_count", "min_temp", "max_temp")
+    return days.groupBy("farm_id", "day").agg(F.max(figures).alias("newest")).select("farm_id", "day", "newest.*").where("unsafe_count > 0")
 
 
 def run_question_triage(spark: SparkSession, stream: DataFrame, out: str, state: str,
@@ -301,7 +98,5 @@ def run_question_triage(spark: SparkSession, stream: DataFrame, out: str, state:
     question appear exactly once in `out`, also across restarts."""
     from furrow.operators.text import question_triage
 
-    writer = (question_triage(stream).writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", f"{state}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    writer = question_triage(stream).writeStream.format("parquet").option("path", out)
+    return _started(writer, state, available_now)

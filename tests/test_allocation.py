@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -56,6 +57,26 @@ def test_matches_sequential_greedy_with_ties(spark, n_farms, n_crops, seed):
     assert got == sequential_greedy(pairs)
 
 
+@settings(max_examples=8, deadline=None)
+@given(st.integers(1, 12), st.integers(1, 4), st.integers(0, 10_000))
+def test_rotation_matches_season_by_season_walk(spark, n_farms, n_crops, seed):
+    rnd = random.Random(seed)
+    pairs = [(f, f"c{c}", c, float(rnd.choice([1, 2, 3]))) for f in range(n_farms) for c in range(n_crops)]
+    # Ties and nulls among the latest harvests; some farms never grew anything.
+    harvests = [(f, f"c{c}", rnd.choice([None, dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)]))
+                for f in range(n_farms) for c in range(n_crops) if rnd.random() < 0.6]
+    previous, expected = {}, set()
+    for f, c, at in sorted((h for h in harvests if h[2]), key=lambda h: (h[2], -int(h[1][1:]))):
+        previous[f] = c
+    for season in (1, 2, 3):
+        taken = sequential_greedy([p for p in pairs if previous.get(p[0]) != p[1]])
+        expected |= {(season, f, c, s) for f, (c, s) in taken.items()}
+        previous |= {f: c for f, (c, _) in taken.items()}
+    scores = spark.createDataFrame(pairs, "farm_id long, crop string, crop_ord int, score double")
+    history = spark.createDataFrame(harvests, "farm_id long, crop string, last_harvest timestamp_ntz")
+    assert {tuple(r) for r in A.crop_rotation_plan(scores, history, 3).collect()} == expected
+
+
 def test_effective_price_rules(spark):
     crops = spark.createDataFrame([("a", 0, 100.0), ("b", 1, None), ("c", 2, 300.0)],
                                   "crop string, crop_ord int, default_price double")

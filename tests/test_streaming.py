@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -40,51 +41,67 @@ def _stage(files, target):
         os.link(f, os.path.join(target, f"{len(os.listdir(target)):04d}-{i}.parquet"))
 
 
-def test_ingest_resumes_without_loss_or_double(spark, landing):
+def _forget_last_commit(state):
+    """Leave the checkpoint as if the job had stopped before its last micro-batch was committed."""
+    commits = os.path.join(state, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+@pytest.fixture
+def streamed(spark, landing):
+    """Run a job over the landings in two steps, with a restart that repeats a micro-batch."""
+    def run(job, *landings):
+        work = tempfile.mkdtemp(prefix="furrow-stream-")
+        src, state = os.path.join(work, "in"), os.path.join(work, "state")
+        for part in landings:
+            _stage(_files(part), src)
+            job(S.batch_stream(spark, src, max_files_per_trigger=1), state).awaitTermination()
+            _forget_last_commit(state)
+            job(S.batch_stream(spark, src, max_files_per_trigger=2), state).awaitTermination()
+        return state
+
+    return run
+
+
+def test_ingest_resumes_without_loss_or_double(spark, landing, streamed):
     rows, part1, part2 = landing
-    work = tempfile.mkdtemp(prefix="furrow-stream-")
-    src, state = os.path.join(work, "in"), os.path.join(work, "state")
-    _stage(_files(part1), src)
-    S.run_batch_ingest(spark, S.batch_stream(spark, src, max_files_per_trigger=1), state, compact_every=2) \
-        .awaitTermination()
-    _stage(_files(part2), src)
-    S.run_batch_ingest(spark, S.batch_stream(spark, src, max_files_per_trigger=1), state, compact_every=2) \
-        .awaitTermination()
     expected = current_batches(rows).toPandas()
-    assert_same_rows(S.read_current(spark, state).select(*expected.columns), expected, ["batch_id"])
+    for order in ((part1, part2), (part2, part1)):
+        merged = S.read_current(spark, streamed(S.run_batch_ingest, *order))
+        assert_same_rows(merged.select(*expected.columns), expected, ["batch_id"])
 
 
-def test_replayed_epoch_is_idempotent(spark, landing):
+def test_kpis_ignore_superseded_versions(spark, landing, streamed):
     rows, part1, part2 = landing
-    work = tempfile.mkdtemp(prefix="furrow-stream-")
-    src, state = os.path.join(work, "in"), os.path.join(work, "state")
-    _stage(_files(part1) + _files(part2), src)
-    S.run_farm_kpis(spark, S.batch_stream(spark, src, max_files_per_trigger=2), state,
-                    compact_every=2).awaitTermination()
-    commits = os.path.join(state, "checkpoint", "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    # forget that the last epoch was committed, as if the job stopped before its commit
-    os.remove(os.path.join(commits, str(last)))
-    crc = os.path.join(commits, f".{last}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    S.run_farm_kpis(spark, S.batch_stream(spark, src, max_files_per_trigger=2), state).awaitTermination()
+    state = streamed(lambda stream, state: S.run_batch_ingest(stream, state, PS.KPI_INPUTS), part1, part2)
     expected = M.farm_kpis(current_batches(rows)).toPandas()
-    assert_same_rows(S.read_farm_kpis(spark, state), expected, ["farm_id"], rel=1e-9)
+    assert_same_rows(M.farm_kpis(S.read_current(spark, state)), expected, ["farm_id"], rel=1e-9)
 
 
-def test_monthly_prices_stream_equals_batch(spark, landing, odd_root):
+def test_monthly_prices_stream_equals_batch(spark, odd_root):
     from furrow.plans import forecasting as P
 
-    rows, part1, part2 = landing
-    work = tempfile.mkdtemp(prefix="furrow-stream-")
-    src, state = os.path.join(work, "in"), os.path.join(work, "state")
-    _stage(_files(part2) + _files(part1), src)
-    crops = spark.read.parquet(os.path.join(odd_root, "crops.parquet"))
-    S.run_monthly_prices(spark, S.batch_stream(spark, src, max_files_per_trigger=2), crops, state,
-                         compact_every=2).awaitTermination()
     expected = P.monthly_prices(spark, odd_root).toPandas()
-    assert_same_rows(S.read_monthly_prices(spark, state), expected, ["farm_id", "crop", "month"])
+    assert_same_rows(PS.stream_monthly_prices(spark, odd_root), expected, ["farm_id", "crop", "month"])
+
+
+def test_storage_alerts_equal_a_batch_count(spark, landing, streamed):
+    rows, part1, part2 = landing
+    lines = rows.dropDuplicates(["source_file", "line_no"]).toPandas()
+    expected = {}
+    for row in lines.itertuples():
+        day = expected.setdefault((row.farm_id, row.ingested_at.date()), [0, 0, []])
+        temperature, humidity = (None if not math.isfinite(x) else x for x in (row.storage_temperature_c, row.humidity_pct))
+        day[0] += 1
+        day[1] += (temperature is not None and not 2 <= temperature <= 5) or (humidity is not None and not 75 <= humidity <= 85)
+        day[2] += [temperature] * (temperature is not None)
+    expected = {k: (n, bad, min(t, default=None), max(t, default=None)) for k, (n, bad, t) in expected.items() if bad}
+    for order in ((part1, part2), (part2, part1)):
+        found = S.read_storage_alerts(spark, streamed(S.run_storage_alerts, *order)).collect()
+        assert {(r.farm_id, r.day): tuple(r)[2:] for r in found} == expected
 
 
 def test_question_triage_stream_emits_each_once(spark, odd_root):
