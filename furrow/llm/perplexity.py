@@ -14,10 +14,10 @@ from xxhash import xxh3_64_intdigest
 from furrow.llm.hashing import window_hashes, word_hashes
 from furrow.llm.storage import stored
 
-#: Characters of the longest n-grams. Their code points, cut to 16 bits, fill one 64-bit key.
+#: Characters of the longest n-grams. At 16 bits each they fill one 64-bit key.
 ORDER = 4
-#: Hashes have so many bits that at most one in this many unseen n-grams counts as seen.
-LEAST_UNSEEN = 256
+#: Characters whose n-grams are counted together in a task.
+SLICE = 1 << 20
 #: Words of a repeated passage inside one text, and the limits of the base rules.
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED_PERCENT = 5, 10, 20
 SYMBOLS, WHITE = "#*$%&|<>", " \t\n\r\x0b\x0c"
@@ -38,9 +38,17 @@ class Level(NamedTuple):
 
 
 def _codes(text: str) -> np.ndarray:
-    """Characters with single spaces between words, after a margin of `ORDER - 1` spaces."""
+    """16-bit numbers of the characters, after a margin of `ORDER - 1` spaces.
+
+    Words have single spaces between them. A character's number is its code point; emoji take places in the private
+    range, and the rare characters beyond the basic plane share the 2,048 places of surrogates.
+    """
     padded = " " * (ORDER - 1) + " ".join(text.split())
-    return np.frombuffer(padded.encode("utf-32-le", "replace"), dtype="<u4").astype("uint64") & np.uint64(0xFFFF)
+    codes = np.frombuffer(padded.encode("utf-32-le", "replace"), dtype="<u4")
+    if codes.max() > 0xFFFF:
+        emoji = codes >> 12 == 0x1F
+        codes = np.where(codes > 0xFFFF, np.where(emoji, 0xE000 | codes & 0xFFF, 0xD800 | codes & 0x7FF), codes)
+    return codes.astype("uint64")
 
 
 def _keys(codes: np.ndarray, order: int) -> np.ndarray:
@@ -52,26 +60,38 @@ def _keys(codes: np.ndarray, order: int) -> np.ndarray:
     return keys
 
 
-def _slots(keys: np.ndarray, lang: str | None, kind: np.dtype) -> np.ndarray:
-    """Hashes of n-grams, as wide as the unsigned integers of `kind`."""
+def _slots(keys: np.ndarray, lang: str | None) -> np.ndarray:
+    """64-bit hashes of n-grams."""
     mixed = (keys ^ np.uint64(xxh3_64_intdigest(repr(lang)))) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - 8 * kind.itemsize)).astype(kind)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
     """`lang, gram, n`: how often each n-gram of `ORDER` characters occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str | None, list[np.ndarray]] = {}
+        sizes: dict[str | None, int] = {}
         for batch in batches:
-            by_lang: dict[str | None, list[np.ndarray]] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                if text and not text.isspace():
-                    by_lang.setdefault(lang, []).append(_keys(_codes(text), ORDER))
-            for lang, keys in by_lang.items():
-                grams, n = np.unique(np.concatenate(keys), return_counts=True)
-                columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view("int64")), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                text = text.as_py()
+                if not text or text.isspace():
+                    continue
+                codes = _codes(text)
+                for first in range(0, len(codes) - ORDER + 1, SLICE):
+                    keys = _keys(codes[first : first + SLICE + ORDER - 1], ORDER)
+                    waiting.setdefault(lang, []).append(keys)
+                    sizes[lang] = sizes.get(lang, 0) + len(keys)
+                    if sizes[lang] >= SLICE:
+                        yield counted_slice(lang, waiting.pop(lang))
+                        sizes[lang] = 0
+        for lang, keys in waiting.items():
+            yield counted_slice(lang, keys)
+
+    def counted_slice(lang: str | None, keys: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(keys), return_counts=True)
+        columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view("int64")), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
     counted = docs.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -90,19 +110,26 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         gram = F.col("gram").bitwiseAND((1 << 16 * order) - 1)
         levels[order] = levels[order + 1].groupBy("lang", gram.alias("gram")).agg(F.count("*").alias("n"))
 
-    of_lang = Window.partitionBy("lang")
     shorter, model = None, None
     for order in range(1, ORDER + 1):
         n = F.col("n")
-        seen = [F.sum((n == k).cast("double")).over(of_lang) for k in (1, 2, 3, 4)]
+        # One row per language, built from partial sums.
+        figures = levels[order].groupBy(F.col("lang").alias("of_lang")).agg(
+            F.count("*").alias("grams"), *[F.sum((n == k).cast("double")).alias(f"seen_{k}") for k in (1, 2, 3, 4)]
+        )
+        seen = [F.col(f"seen_{k}") for k in (1, 2, 3, 4)]
         share = seen[0] / F.greatest(seen[0] + 2 * seen[1], F.lit(1.0))
         discounts = [
             F.greatest(F.lit(0.1 * k), k - (k + 1) * share * F.coalesce(F.try_divide(seen[k], seen[k - 1]), F.lit(0.0)))
             for k in (1, 2, 3)
         ]
         discount = F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
-        level = levels[order].withColumn("discount", F.least(discount, n - 0.05)).withColumn(
-            "context", F.shiftrightunsigned("gram", 16)
+        level = (
+            levels[order]
+            .join(figures, F.col("lang").eqNullSafe(F.col("of_lang")))
+            .withColumn("discount", F.least(discount, n - 0.05))
+            .withColumn("context", F.shiftrightunsigned("gram", 16))
+            .select("lang", "gram", "n", "discount", "context", "grams")
         )
         of_context = Window.partitionBy("lang", "context")
         level = level.withColumn("total", F.sum("n").over(of_context)).withColumn(
@@ -110,7 +137,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         )
         if shorter is None:
             # One more character than were seen stands for all others.
-            level = level.withColumn("below", 1 / (F.count("*").over(of_lang) + 1))
+            level = level.withColumn("below", 1 / (F.col("grams") + 1))
         else:
             tails = shorter.select("lang", F.col("gram").alias("tail"), F.col("p").alias("below"))
             tail = F.col("gram").bitwiseAND((1 << 16 * (order - 1)) - 1)
@@ -135,26 +162,22 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 def hash_arrays(model: DataFrame) -> list[Level]:
     """The model as sorted arrays, one `Level` for each n-gram length from 0.
 
-    N-grams of all languages share the arrays, which grow with their number. Hashes have 32 bits,
-    or 64 where more than one in `LEAST_UNSEEN` unseen n-grams would meet a seen one; where two
-    n-grams fall together, the likelier one's score counts.
+    N-grams of all languages share the arrays, which grow with their number. Should two n-grams
+    have the same 64-bit hash, the likelier one's score counts.
     """
-    most = model.groupBy("order").count().agg(F.max("count")).first()[0] or 0
-    kind = np.dtype("uint32" if most * LEAST_UNSEEN <= 1 << 32 else "uint64")
-    signed, column = ("int32", "int") if kind.itemsize == 4 else ("int64", "long")
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
-            keys, found = np.asarray(batch.column("gram")).view("uint64"), np.zeros(batch.num_rows, dtype=kind)
+            keys, found = np.asarray(batch.column("gram")).view("uint64"), np.zeros(batch.num_rows, dtype="uint64")
             codes = np.asarray(langs.indices.fill_null(-1))
             for code, lang in [(-1, None), *enumerate(langs.dictionary.to_pylist())]:
-                found[codes == code] = _slots(keys[codes == code], lang, kind)
-            columns = [batch.column("order"), pa.array(found.view(signed)), batch.column("score"), batch.column("backoff")]
+                found[codes == code] = _slots(keys[codes == code], lang)
+            columns = [batch.column("order"), pa.array(found.view("int64")), batch.column("score"), batch.column("backoff")]
             yield pa.RecordBatch.from_arrays(columns, ["order", "slot", "score", "backoff"])
 
     rows = (
-        model.mapInArrow(slots, f"order int, slot {column}, score double, backoff double")
+        model.mapInArrow(slots, "order int, slot long, score double, backoff double")
         .groupBy("order", "slot")
         .agg(F.max("score").cast("float").alias("score"), F.max("backoff").cast("float").alias("backoff"))
         .toArrow()
@@ -163,8 +186,8 @@ def hash_arrays(model: DataFrame) -> list[Level]:
     levels = []
     for length in range(ORDER + 1):
         at = np.flatnonzero(order == length)
-        at = at[np.argsort(slot[at].view(kind))]
-        levels.append(Level(slot[at].view(kind), score[at], np.nan_to_num(backoff[at])))
+        at = at[np.argsort(slot[at].view("uint64"))]
+        levels.append(Level(slot[at].view("uint64"), score[at], np.nan_to_num(backoff[at])))
     return levels
 
 
@@ -174,9 +197,9 @@ def log_perplexity(text: str, lang: str | None, model: list[Level]) -> float | N
         return None
     codes = _codes(text)
     total, backoff = np.zeros(len(codes) - ORDER + 1), np.zeros(len(codes) - ORDER + 1)
-    waiting, kind = np.arange(len(total)), model[0].hashes.dtype
+    waiting = np.arange(len(total))
     for order in range(ORDER, 0, -1):
-        at, found = _find(model[order].hashes, _slots(_keys(codes, order)[waiting], lang, kind))
+        at, found = _find(model[order].hashes, _slots(_keys(codes, order)[waiting], lang))
         scores = np.where(found, model[order].scores[at], np.nan) if len(model[order].scores) else np.full(len(waiting), np.nan)
         known = ~np.isnan(scores)
         total[waiting[known]] = scores[known] + backoff[waiting[known]]
@@ -184,7 +207,7 @@ def log_perplexity(text: str, lang: str | None, model: list[Level]) -> float | N
         if not len(waiting):
             break
         contexts = _keys(codes, order)[waiting] >> np.uint64(16)
-        at, found = _find(model[order - 1].hashes, _slots(contexts, lang, kind))
+        at, found = _find(model[order - 1].hashes, _slots(contexts, lang))
         if found.any():
             backoff[waiting] += np.where(found, model[order - 1].backoffs[at], 0)
     # A character never seen in the language is one of 65,536.

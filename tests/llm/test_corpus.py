@@ -254,8 +254,8 @@ def test_unseen_ngrams_stay_unseen_in_a_large_model(spark):
     grams = spark.range(3_000_000).selectExpr("4 AS `order`", "'zh' AS lang", "id AS gram", "-1D AS score", "CAST(NULL AS DOUBLE) AS backoff")
     hashes = perplexity.hash_arrays(grams)[4].hashes
     unseen = np.arange(3_000_000, 3_100_000, dtype="uint64")
-    assert np.isin(perplexity._slots(unseen, "zh", hashes.dtype), hashes).mean() < 0.01
-    assert np.isin(perplexity._slots(unseen - np.uint64(100_000), "zh", hashes.dtype), hashes).all()
+    assert np.isin(perplexity._slots(unseen, "zh"), hashes).mean() < 0.01
+    assert np.isin(perplexity._slots(unseen - np.uint64(100_000), "zh"), hashes).all()
 
 
 def test_quality_rejects_junk_that_resembles_other_junk(spark):
