@@ -11,8 +11,12 @@ from tokenizers import Tokenizer
 
 #: Before a space that a word follows, every supported pre-tokenizer ends a token.
 _CUT = re.compile(r"(?= \S)")
-#: Words joined into one call of the tokenizer.
-_JOINED = 200
+#: A space that no word follows.
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+#: Marks a piece that no space stands before.
+_START = "\0"
+#: Words joined into one call of the tokenizer, and what may stand between them.
+_JOINED, _SEPARATORS = 100, ("\n", " |")
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -30,32 +34,56 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.separator, self.separator_id = next(filter(None, map(self._separator, _SEPARATORS)), ("", -1))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         for first in range(0, len(texts), 500):
-            part = texts[first : first + 500]
-            words = [_CUT.split(t) if t and not any(s in t for s in self.special) else [t] for t in part]
+            pieces = list(map(self._pieces, texts[first : first + 500]))
             if len(self.known) > self.most_words:
                 # Common words are met early, so the older half is the one worth keeping.
                 self.known = dict(islice(self.known.items(), self.most_words // 2))
-            self._learn(set().union(*words) - self.known.keys())
-            for text in words:
+            self._learn(set().union(*pieces) - self.known.keys())
+            for text in pieces:
                 yield b"".join(map(self.known.__getitem__, text))
 
-    def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if w[:1] == " " and len(w.split()) == 1 and not w[-1].isspace()]
-        others = list(words.difference(plain))
-        for first in range(0, len(plain), _JOINED):
-            part = plain[first : first + _JOINED]
-            encoding = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype="<u4").tobytes()
-            starts = np.array([start for start, _ in encoding.offsets])
-            ends = np.searchsorted(starts, np.cumsum([len(w) for w in part])).tolist()
-            for word, start, end in zip(part, [0, *ends], ends):
-                self.known[word] = ids[4 * start : 4 * end]
-        for word, encoding in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+    def _separator(self, text: str) -> tuple[str, int] | None:
+        """`text` with its id, if it is one token that leaves the words around it alone."""
+        a, b, both = (self._ids(part) for part in (" a", " b", f" a{text} b"))
+        middle = both[len(a) : len(both) - len(b)]
+        return (text, middle[0]) if len(middle) == 1 and both == [*a, *middle, *b] else None
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _pieces(self, text: str) -> list[str]:
+        """The words of a text, without the space before them."""
+        if _START in text or any(special in text for special in self.special):
+            return [_START + text]
+        if _LOOSE_SPACE.search(text):
+            return [piece[1:] if piece[:1] == " " else _START + piece for piece in _CUT.split(text)]
+        pieces = text.split(" ")
+        pieces[0] = _START + pieces[0]
+        return pieces
+
+    def _learn(self, pieces: set[str]) -> None:
+        plain = [piece for piece in pieces if piece[:1] != _START and piece.split() == [piece]] if self.separator else []
+        others = list(pieces.difference(plain))
+        parts = [plain[first : first + _JOINED] for first in range(0, len(plain), _JOINED)]
+        # Without offsets, which the separators make up for, the tokenizer is faster.
+        joined = [f" {f'{self.separator} '.join(part)}" for part in parts]
+        for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.separator_id).tolist()
+            if len(ends) != len(part) - 1:  # one of the words holds the separator
+                others.extend(part)
+                continue
+            data = ids.tobytes()
+            for piece, start, end in zip(part, [0, *(end + 1 for end in ends)], [*ends, len(ids)]):
+                self.known[piece] = data[4 * start : 4 * end]
+        texts = [piece[1:] if piece[:1] == _START else f" {piece}" for piece in others]
+        for piece, encoding in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.known[piece] = np.array(encoding.ids, dtype="<u4").tobytes()
 
 
 def encoder(definition: str) -> WordEncoder:
