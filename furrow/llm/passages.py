@@ -30,42 +30,46 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     Returns `doc_id, n_words, n_removed, kept` (the words left, joined by one space) and
     `kept_sha256`. Windows are judged on the input, not on what is left.
 
-    Short windows are searched first, and only those found in several documents are extended to
+    Copies of a whole text are settled by its digest and take no part in the search. Short
+    windows are searched first, and only those found in several documents are extended to
     twice their length, until the wanted length is reached. At the first level a text gives, for
     each window of the second level, only the short window with the smallest hash: equal windows
-    choose equally, so none is lost, and a fifth of the rows suffice. Copies of a whole text are
-    settled by its digest alone. Occurrences are counted by partial aggregates and joined back,
-    so a passage that most documents share is never gathered in one task.
+    choose equally, so none is lost, and a fifth of the rows suffice. Occurrences are counted by
+    partial aggregates and joined back, so a passage that most documents share is never gathered
+    in one task.
 
     A null text has no words. Rows without an id neither lose words nor cause others to; rows
     with the same id never remove each other's words. Windows are equal when their 64-bit hashes
     are. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    originals = docs.select("doc_id", F.sha2("text", 256).alias("digest"))
-    first = originals.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = originals.join(first, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("is_copy")).distinct()
-    texts = docs.where("doc_id IS NOT NULL")
+    digest = F.unhex(F.sha2("text", 256))
+    first = docs.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    originals = docs.select("doc_id", digest.alias("digest")).join(first.where("rows > 1"), "digest")
+    copies = originals.where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+    # The texts are dealt out by id once, for the search and for the removal.
+    texts = (
+        docs.where("doc_id IS NOT NULL")
+        .select("doc_id", "text", digest.alias("digest"))
+        .join(copies, "doc_id", "left")
+        .select("doc_id", "text", F.coalesce(F.array_contains("copied", F.col("digest")), F.lit(False)).alias("is_copy"))
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     lengths = repeated_lengths(window)
     found = None
     for level, length in enumerate(lengths):
-        last = length == window
-        source = texts if found is None else texts.join(found, "doc_id")
+        source = texts.where("NOT is_copy")
+        source = source if found is None else source.join(found, "doc_id")
         starts = source.mapInArrow(_windows(lengths, level), f"doc_id {kind}, hash long")
-        spread = starts.groupBy("hash").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
-        again = starts.join(spread.where("lowest < highest"), "hash")
-        if last:
-            again = again.where("doc_id > lowest")
+        if length == window:
+            lowest = starts.groupBy("hash").agg(F.min("doc_id").alias("lowest"))
+            again = starts.join(lowest, "hash").where("doc_id > lowest")
+        else:
+            again = starts.join(starts.groupBy("hash").count().where("count > 1"), "hash")
         found = again.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
-        # An anti join would be moved below the aggregate and shuffle all windows once more.
-        found = found.join(copies, "doc_id", "left").where("is_copy IS NULL").drop("is_copy")
 
-    # The texts are dealt out by id once, for the search above and for the removal.
-    marks = found.join(copies, "doc_id", "full")
-    without_id = docs.where("doc_id IS NULL").select("*", F.lit(None).alias("repeated"), F.lit(None).alias("is_copy"))
-    marked = texts.join(marks, "doc_id", "left").unionByName(without_id)
+    without_id = docs.where("doc_id IS NULL").select("doc_id", "text", F.lit(False).alias("is_copy"), F.lit(None).alias("repeated"))
+    marked = texts.join(found, "doc_id", "left").unionByName(without_id)
     return marked.mapInArrow(
         _remover(window), f"doc_id {kind}, n_words long, n_removed long, kept string, kept_sha256 string"
     )

@@ -29,7 +29,7 @@ class WordEncoder:
     before each space followed by a word, as byte-level and word-end BPE do.
     """
 
-    def __init__(self, definition: str, most_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, most_words: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_words = most_words

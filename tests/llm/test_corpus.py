@@ -92,6 +92,13 @@ def test_passages_of_other_lengths(docs, window):
         assert row.n_removed == len({at + k for at in starts for k in range(window)})
 
 
+def test_a_text_that_shares_its_id_with_a_copy_stays(spark):
+    copied, own = prose(40), prose(30)
+    rows = [(1, copied), (2, copied), (2, own), (2, None), (None, copied), (3, own)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 40, 0), (1, 40, 0), (2, 0, 0), (2, 30, 0), (2, 40, 40), (3, 30, 30)]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {i: {tuple(words(t)[a : a + 5]) for a in range(max(1, len(words(t)) - 4))} for i, t in enumerate(TEXTS) if words(t)}
     pairs = [(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
