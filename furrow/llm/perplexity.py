@@ -21,12 +21,13 @@ SLICE = 1 << 20
 #: Words of a repeated passage inside one text, and the limits of the base rules.
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED_PERCENT = 5, 10, 20
 SYMBOLS, WHITE = "#*$%&|<>", " \t\n\r\x0b\x0c"
-#: Texts with more symbols than this do not teach the model what their language looks like.
+#: Texts with more symbols than this teach the model their words, but not their symbols.
 MOST_SYMBOLS_PERCENT = 2
-#: Half the width of the band of log perplexities, in interquartile ranges beyond the quartiles,
-#: and the part of it that widens for short texts (in characters). Set on half of a labelled
-#: sample: from this width on hardly any more clean texts stay, and no more junk does.
-BAND_WIDTH, SHORT_CHARACTERS = 12.0, 300
+#: How far the band of log perplexities reaches below and above the quartiles, in interquartile
+#: ranges, and the text length (in characters) below which it widens. Set on half of a labelled
+#: sample: clean texts lie at most 2.8 ranges below; from 12 ranges above on hardly any more
+#: of them stay, and no more junk does.
+BAND_BELOW, BAND_ABOVE, SHORT_CHARACTERS = 4.0, 12.0, 300
 
 
 class Level(NamedTuple):
@@ -249,18 +250,18 @@ def quality(docs: DataFrame) -> DataFrame:
     kept, log_perplexity` and `row`, a hash of id, language and text that finds the row again.
 
     The texts are split by hash into two halves, copies together, and each half is scored by the
-    model of the other, so that no text vouches for itself. Texts full of symbols are scored but not
-    counted, since junk would else make junk likely. A language's band reaches `BAND_WIDTH` interquartile
-    ranges beyond the quartiles of its documents that pass the base rules, and is wider for short
-    texts, whose perplexity varies more. Text below the band repeats itself, text above it is not
-    of the language. Texts without a language form one of their own. A null text has no words and
+    model of the other, so that no text vouches for itself. Texts full of symbols are counted
+    without these, since junk would else make junk likely. A language's band reaches `BAND_BELOW` and
+    `BAND_ABOVE` interquartile ranges beyond the quartiles of its documents that pass the base rules,
+    and is wider for short texts, whose perplexity varies more. Text below the band strings
+    together the commonest words, text above it is not of the language. Texts without a language form one of their own. A null text has no words and
     fails; rows that are repeated are judged alike; other columns are ignored.
     """
     docs = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row"))
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     symbols = F.length("text") - F.length(F.translate("text", SYMBOLS, ""))
-    clean = docs.where(100 * symbols <= MOST_SYMBOLS_PERCENT * F.length("text"))
-    counted = clean.select(_half_of("lang", half).alias("lang"), "text")
+    taught = F.when(100 * symbols <= MOST_SYMBOLS_PERCENT * F.length("text"), F.col("text")).otherwise(F.translate("text", SYMBOLS, ""))
+    counted = docs.select(_half_of("lang", half).alias("lang"), taught.alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(hash_arrays(kneser_ney(ngram_counts(counted))))
     docs = docs.withColumn("model", _half_of("lang", 1 - half))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
@@ -279,6 +280,7 @@ def quality(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{name} long" for name in names[:5])
     judged = stored(docs.mapInArrow(judge, f"doc_id {kind}, lang string, row long, {counts}, log_perplexity double"), "quality")
+    shared.unpersist()
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 1_000)
     bands = judged.where(~failed).groupBy(F.col("lang").alias("of_lang")).agg(quartiles.alias("q"))
@@ -293,5 +295,5 @@ def quality(docs: DataFrame) -> DataFrame:
 def _inside(value: str, quartiles: str, characters: str) -> Column:
     low, high = F.element_at(quartiles, 1), F.element_at(quartiles, 3)
     # With few or equal documents the range is near zero; a fiftieth is the least that matters.
-    spread = BAND_WIDTH * F.greatest(high - low, F.lit(0.02)) * F.sqrt(1 + SHORT_CHARACTERS / F.greatest(F.col(characters), F.lit(1)))
-    return F.col(value).between(low - spread, high + spread)
+    spread = F.greatest(high - low, F.lit(0.02)) * F.sqrt(1 + SHORT_CHARACTERS / F.greatest(F.col(characters), F.lit(1)))
+    return F.col(value).between(low - BAND_BELOW * spread, high + BAND_ABOVE * spread)

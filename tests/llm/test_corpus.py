@@ -253,6 +253,8 @@ def test_quality_counts_and_verdicts(docs):
         windows = Counter(tuple(tokens[i : i + 5]) for i in range(len(tokens) - 4))
         repeated = {i + k for i in range(len(tokens) - 4) if windows[tuple(tokens[i : i + 5])] > 1 for k in range(5)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(tokens), sum(map(len, tokens)), len(repeated))
+        solid = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text)) and row.n_dup_lines == len(solid) - len(set(solid))
         assert row.base_failed == (len(tokens) < 10 or 100 * len(repeated) > 20 * len(tokens))
         assert not (row.base_failed and row.kept)
 
@@ -276,6 +278,22 @@ def test_quality_rejects_junk_that_resembles_other_junk(spark):
     assert {row.doc_id for row in perplexity.quality(table).collect() if not row.kept} == set(range(200, 220))
 
 
+def test_quality_rejects_strings_of_common_words(spark):
+    # Made up for the test: few words make up most of the normal texts and all of the last ones.
+    weights = [1 / (rank + 1) for rank in range(len(VOCABULARY))]
+    texts = [" ".join(rng.choices(VOCABULARY, weights, k=rng.randint(150, 300))) for _ in range(200)]
+    texts += [" ".join(rng.choices(VOCABULARY[:9], k=200)) for _ in range(3)]
+    table = spark.createDataFrame([(i, "en", text) for i, text in enumerate(texts)], "doc_id long, lang string, text string")
+    found = perplexity.quality(table).collect()
+    assert not any(row.base_failed for row in found)
+    assert {row.doc_id for row in found if not row.kept} == {200, 201, 202}
+
+
+def test_characters_beyond_the_basic_plane_stay_apart():
+    text = "a\N{GRINNING FACE}\N{PILE OF POO}\N{FIRE}\U00020000中"
+    assert len(set(perplexity._codes(text).tolist())) == 7 and perplexity._codes(text).max() <= 0xFFFF
+
+
 def test_surrogates_keep_format_and_coreference(spark):
     texts = [
         "Mail bob.t@x.com or bob.t@X.com, call +1 (386) 555-3733 or 386-555-3733.", "Dr. Anna Smith and Mr Smith",
