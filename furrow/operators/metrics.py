@@ -49,9 +49,12 @@ def farm_metrics(current: DataFrame) -> DataFrame:
     return current.groupBy("farm_id").agg(*farm_metric_aggregates())
 
 
-def farm_kpis(current: DataFrame) -> DataFrame:
-    """The twelve dashboard KPIs; `total_production` is the mean yield, as the dashboard labels it."""
-    return current.groupBy("farm_id").agg(
+def farm_kpis(current: DataFrame, *by: str) -> DataFrame:
+    """The twelve dashboard KPIs per farm, and per further columns in `by`.
+
+    `total_production` is the mean yield, as the dashboard labels it.
+    """
+    return current.groupBy("farm_id", *by).agg(
         F.avg("yield_tonnes_per_ha").alias("total_production"),
         F.avg("spoilage_rate_pct").alias("avg_spoilage"),
         F.avg("defect_rate_pct").alias("avg_defects"),

@@ -430,3 +430,53 @@ INTENT_RESULTS_SQL = " UNION ALL ".join([
         "avg_machinery", "batch_count")),
     _result_rows("storage_conditions", STORAGE_CONDITIONS_SQL, ("avg_temp", "avg_humidity", "avg_spoilage")),
 ])
+
+_KPIS = f"""avg(yield_tonnes_per_ha) AS total_production, avg(spoilage_rate_pct) AS avg_spoilage,
+  avg(defect_rate_pct) AS avg_defects, {_DELAY} AS delay_pct, {_INVENTORY} AS total_inventory, avg(waste_pct) AS avg_waste,
+  avg(satisfaction_score) AS avg_satisfaction, avg(segregation_accuracy_pct) AS avg_segregation,
+  count(*)::DOUBLE AS batch_count, avg(pest_risk_score) AS avg_pest, avg(machinery_uptime_pct) AS avg_machinery,
+  avg(harvest_robot_uptime_pct) AS avg_harvest_uptime"""
+
+FARM_TRENDS_SQL = CURRENT_BATCHES + f""",
+wide AS (
+  SELECT farm_id, date_trunc('month', harvest_date)::DATE AS month, {_KPIS}
+  FROM current WHERE harvest_date IS NOT NULL GROUP BY ALL
+),
+long AS (FROM wide UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (farm_id, month)))))
+SELECT l.farm_id, l.month, l.metric, l.value, e.value AS year_ago
+FROM long l LEFT JOIN long e ON e.farm_id = l.farm_id AND e.metric = l.metric AND e.month + INTERVAL 1 YEAR = l.month"""
+
+KPI_RESTATEMENTS_SQL = f"""
+WITH cleaned AS (
+  SELECT * REPLACE ({_CLEAN}), date_trunc('month', harvest_date)::DATE AS own_month FROM harvest_batches
+),
+months AS (SELECT DISTINCT own_month AS month FROM cleaned WHERE own_month IS NOT NULL),
+seen AS (
+  SELECT 'reported' AS side, m.month, c.* FROM months m JOIN cleaned c
+  ON c.ingested_at < m.month + INTERVAL 1 MONTH + INTERVAL 30 DAY
+  UNION ALL SELECT 'restated', m.month, c.* FROM months m CROSS JOIN cleaned c
+),
+chosen AS (
+  SELECT * FROM seen
+  QUALIFY row_number() OVER (PARTITION BY side, month, batch_id ORDER BY ingested_at DESC, source_file DESC, line_no DESC) = 1
+),
+wide AS (SELECT side, farm_id, month, {_KPIS} FROM chosen WHERE own_month = month GROUP BY side, farm_id, month),
+long AS (FROM wide UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (side, farm_id, month)))))
+SELECT farm_id, month, metric, max(value) FILTER (side = 'reported') AS reported, max(value) FILTER (side = 'restated') AS restated
+FROM long GROUP BY farm_id, month, metric"""
+
+STORAGE_OCCUPANCY_SQL = CURRENT_BATCHES + """,
+days AS (
+  SELECT unnest(generate_series(min(harvest_date)::DATE, max(harvest_date)::DATE, INTERVAL 1 DAY))::DATE AS day FROM current
+)
+SELECT farm_id, day, count(*) AS batches_in_store
+FROM days JOIN current ON storage_days > 0 AND day >= harvest_date::DATE AND day < harvest_date::DATE + ceil(storage_days)::INT
+GROUP BY farm_id, day"""
+
+PRICE_AT_ARRIVAL_SQL = CURRENT_BATCHES + f""",
+monthly AS (SELECT * FROM ({MONTHLY_PRICES_SQL}) WHERE observed),
+typed AS (SELECT c.batch_id, c.farm_id, k.crop, c.ingested_at FROM current c LEFT JOIN crops k ON lower(c.crop_type) = k.crop)
+SELECT t.batch_id, t.farm_id, t.crop, max(m.month)::DATE AS price_month, arg_max(m.price, m.month) AS known_price
+FROM typed t LEFT JOIN monthly m
+ON m.farm_id = t.farm_id AND m.crop = t.crop AND m.month + INTERVAL 1 MONTH <= t.ingested_at
+GROUP BY t.batch_id, t.farm_id, t.crop"""

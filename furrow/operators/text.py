@@ -342,3 +342,23 @@ def grounded_prompts(triaged: DataFrame, routing: DataFrame, questions: DataFram
     prompt = F.replace(F.replace(F.replace(F.lit(template), F.lit("{language_instruction}"), lang_map[F.col("language")]),
                                  F.lit("{context}"), context), F.lit("{question}"), F.col("cleaned"))
     return with_brief.select("question_id", "language", "context_farm", prompt.alias("prompt"))
+
+
+def question_results(routed: DataFrame, results: DataFrame) -> DataFrame:
+    """`question_id, intent, farm_id, result_rows, top_farm_id, top_value` for routed questions.
+
+    The result rows are summed up once per intent (and farm, for scorecards) before the
+    questions join them, so questions that are asked often cost no more. The top farm leads a
+    leaderboard or is the one farm of the answer, with its ranked value or score; storage conditions have none.
+    """
+    one_farm = F.col("intent").isin("best_farm", "worst_farm", "farm_scorecard")
+    leads = (F.col("rank") == 1) | (one_farm & (F.col("metric") == "score"))
+    answers = results.groupBy("intent", F.when(F.col("intent") == "farm_scorecard", F.col("farm_id")).alias("of_farm")).agg(
+        F.count(F.lit(1)).alias("result_rows"),
+        F.min(F.when(leads, F.struct("farm_id", "value"))).alias("top"),
+    )
+    own = F.expr("q.intent = a.intent AND q.farm_id <=> a.of_farm")
+    return routed.alias("q").join(answers.alias("a"), own, "left").select(
+        "q.question_id", "q.intent", "q.farm_id", F.coalesce("result_rows", F.lit(0)).alias("result_rows"),
+        F.col("top.farm_id").alias("top_farm_id"), F.col("top.value").alias("top_value"),
+    )

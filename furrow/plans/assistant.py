@@ -15,7 +15,7 @@ from furrow.operators import metrics as M
 from furrow.operators import rankings as R
 from furrow.operators import scores as S
 from furrow.operators import text as X
-from furrow.session import materialize
+from furrow.session import materialize, new_run_folder
 from furrow.sources.batches import load_current_batches
 from furrow.sources.tables import read_table
 
@@ -32,6 +32,18 @@ def question_routing(spark: SparkSession, root: str) -> DataFrame:
     return X.question_routing(read_table(spark, root, "chat_questions"), read_table(spark, root, "farms"))
 
 
+def question_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each question with the size and the head of the result behind its answer.
+
+    Under `out` (by default a new folder) lie `questions` and `results`; a question finds all its
+    result rows by `intent`, and by `farm_id` too where it has one.
+    """
+    out = out or new_run_folder(spark, "question_results")
+    question_routing(spark, root).write.parquet(f"{out}/questions")
+    R.intent_results(materialize(M.farm_metrics(load_current_batches(spark, root)))).write.parquet(f"{out}/results")
+    return X.question_results(spark.read.parquet(f"{out}/questions"), spark.read.parquet(f"{out}/results"))
+
+
 def markdown_to_html(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_replies").select("reply_id", X.markdown_to_html(F.col("text")).alias("html"))
 

@@ -7,6 +7,7 @@ import pytest
 from furrow.operators import reference_sql as Q
 from furrow.plans import dashboard as D
 from furrow.plans import forecasting as P
+from furrow.plans import history as H
 from furrow.plans import recommendation as C
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -58,6 +59,10 @@ CASES = [
     (P.monthly_prices, Q.MONTHLY_PRICES_SQL, ["farm_id", "crop", "month"]),
     (P.series_eligibility, Q.SERIES_ELIGIBILITY_SQL, ["farm_id", "crop"]),
     (P.drift_forecast, Q.DRIFT_FORECAST_SQL, ["farm_id", "crop", "month"]),
+    (H.farm_trends, Q.FARM_TRENDS_SQL, ["farm_id", "month", "metric"]),
+    (H.kpi_restatements, Q.KPI_RESTATEMENTS_SQL, ["farm_id", "month", "metric"]),
+    (H.storage_occupancy, Q.STORAGE_OCCUPANCY_SQL, ["farm_id", "day"]),
+    (H.price_at_arrival, Q.PRICE_AT_ARRIVAL_SQL, ["batch_id"]),
     (C.effective_price, Q.EFFECTIVE_PRICE_SQL, ["crop"]),
     (C.farm_crop_grid, Q.FARM_CROP_GRID_SQL, ["farm_id", "crop"]),
     (C.crop_profitability, Q.CROP_PROFITABILITY_SQL, ["farm_id", "crop"]),
