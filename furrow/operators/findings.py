@@ -58,7 +58,7 @@ FARM_RULES: tuple[Rule, ...] = (
     )),
     Rule("production", 3, "pest", "avg_pest_risk_score", (
         B("v > 50", "info", "Pest risk score of %s is high",
-          "Run an integrated pest management programme", "Schedule regular field inspections"),
+          "Scout the fields every week and treat only the plots that pests have reached", "Settle natural predators before the next sowing"),
         B("v < 20", "positive", "Pest risk score of %s is low"),
         B("true", "info", "Pest risk score of %s is moderate"),
     )),
@@ -91,7 +91,7 @@ FARM_RULES: tuple[Rule, ...] = (
         B("true", "positive", "Predicted shelf life of %s days is good"),
     )),
     Rule("processing", 1, "defects", "avg_defect_rate_pct", (
-        B("v > 5", "info", "Defect rate of %s%% is high", "Add quality checkpoints", "Review processing procedures"),
+        B("v > 5", "info", "Defect rate of %s%% is high", "Sample after every processing step to find where defects start", "Readjust the machines behind that step"),
         B("v < 2", "positive", "Defect rate of %s%% is low"),
         B("true", "info", "Defect rate of %s%% is moderate"),
     )),
@@ -379,7 +379,7 @@ def _cross_rules() -> tuple[CrossRule, ...]:
           "Improve soil health and crop rotation", "Adopt precision farming for inputs"),
         B("true", "info", "Farm %%s has the lowest yield, %s t/ha", "Compare field practice and soil with the leader"))))
     add(CrossRule("production", "pest_high", _hi("pest")[1], _hi("pest")[0], (
-        B("v > 50", "info", "Farm %%s has the highest pest risk, %s", "Run an integrated pest management programme"),)))
+        B("v > 50", "info", "Farm %%s has the highest pest risk, %s", "Scout the fields every week and treat only the plots that pests have reached"),)))
     add(CrossRule("production", "pest_low", _lo("pest")[1], _lo("pest")[0], (
         B("v < 20", "positive", "Farm %%s has the lowest pest risk, %s"),)))
     add(CrossRule("production", "harvest_uptime_low", _lo("harvest_uptime")[1], _lo("harvest_uptime")[0], (
@@ -411,7 +411,7 @@ def _cross_rules() -> tuple[CrossRule, ...]:
         B("true", "positive", "Farm %%s has the lowest defect rate, %s%%"),)))
     add(CrossRule("processing", "defects_laggard", _hi("defects")[1], _hi("defects")[0], (
         B("v > 8", "info", "Farm %%s has the highest defect rate, %s%%",
-          "Add quality checkpoints", "Review processing procedures"),
+          "Sample after every processing step to find where defects start", "Readjust the machines behind that step"),
         B("v > 5", "warning", "Farm %%s has a high defect rate, %s%%", "Tighten quality control"),
         B("true", "info", "Farm %%s has the highest defect rate, %s%%"))))
     add(CrossRule("processing", "machinery_low", _lo("machinery")[1], _lo("machinery")[0], (

@@ -100,17 +100,13 @@ def intent_answers(metrics: DataFrame, top_n: int = 3) -> DataFrame:
     """One answer text per fleet-wide intent (leaderboards report the top `top_n` farms
     and the last one)."""
     answers = []
-    best = R.best_farm(metrics).select(F.lit("best_farm").alias("intent"), F.concat(
-        F.lit("Farm "), F.col("farm_id").cast("string"), F.lit(" is the best performing farm with a score of "),
-        _fmt("score", 1), F.lit("/100. Yield "), _fmt("avg_yield"), F.lit(" t/ha, spoilage "), _fmt("avg_spoilage"),
-        F.lit("%, waste "), _fmt("avg_waste"), F.lit("%, satisfaction "), _fmt("avg_satisfaction", 1),
-        F.lit("/10.")).alias("answer"))
-    worst = R.worst_farm(metrics).select(F.lit("worst_farm").alias("intent"), F.concat(
-        F.lit("Farm "), F.col("farm_id").cast("string"), F.lit(" needs attention with a score of "),
-        _fmt("score", 1), F.lit("/100. Yield "), _fmt("avg_yield"), F.lit(" t/ha, spoilage "), _fmt("avg_spoilage"),
-        F.lit("%, waste "), _fmt("avg_waste"), F.lit("%, satisfaction "), _fmt("avg_satisfaction", 1),
-        F.lit("/10.")).alias("answer"))
-    answers += [best, worst]
+    figures = [("avg_yield", " t/ha harvested", 2), ("avg_spoilage", " % spoilt", 2), ("avg_waste", " % wasted", 2),
+               ("avg_satisfaction", " of 10 points from customers", 1)]
+    for intent, title, farm in (("best_farm", "Top", R.best_farm(metrics)), ("worst_farm", "Bottom", R.worst_farm(metrics))):
+        parts = [F.concat(_fmt(column, decimals), F.lit(unit)) for column, unit, decimals in figures]
+        answers.append(farm.select(F.lit(intent).alias("intent"), F.concat(
+            F.lit(f"{title} of the ranking: farm "), F.col("farm_id").cast("string"), F.lit(", overall score "), _fmt("score", 1),
+            F.lit(" ("), F.concat_ws("; ", *parts), F.lit(").")).alias("answer")))
     board = R.leaderboard_all_metrics(metrics)
     n = metrics.count()
     shown = board.filter((F.col("rank") <= top_n) | (F.col("rank") == n))
