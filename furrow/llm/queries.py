@@ -6,6 +6,7 @@ Each function takes a session and the folder and returns the full result for the
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,10 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced; SURROGATE_KEY holds the secret key."""
-    key = os.environ.get("SURROGATE_KEY", "unsafe default key")
+    """Every document with its personal data replaced.
+
+    SURROGATE_KEY holds the secret key. Without it each run draws a key of its own, so nobody can
+    recompute the surrogates, and those of different runs do not match.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return surrogates.replace_personal_data(table(spark, root, "documents"), key)
