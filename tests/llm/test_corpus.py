@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import itertools
 import math
 import os
@@ -311,6 +312,59 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert [found[i].text for i in (3, 4, 5)] == [None, "", "no data here"]
 
 
+# Numbers, addresses and people in the next two tests are made up.
+PERSONAL = [
+    "+14155550123", "4155550123", "06 12 34 56 78", "06.12.34.56.78", "+49 30 12345678", "(415) 555-0199", "+44 (0)20 7946 0958",
+    "2001:db8::1", "2001:DB8:0:0:0:0:0:7", "fe80::12:ab", "192.0.2.17", "078-05-1120", "a.b@example.org",
+]
+
+
+def test_personal_data_in_many_spellings_keeps_its_shape(spark):
+    texts = [f"Reach {entity} today, or {entity}." for entity in PERSONAL]
+    found = [r.text for r in replaced(spark, texts)]
+    new = [re.fullmatch(r"Reach (.+) today, or (.+)\.", text).groups() for text in found]
+    assert all(a == b != entity for (a, b), entity in zip(new, PERSONAL)), new
+    assert len({re.sub(r"[^0-9a-z]", "", a) for a, _ in new}) == len(PERSONAL) - 1  # one number stands there twice
+
+    for (a, _), entity in zip(new, PERSONAL):
+        if ":" in entity:
+            assert ipaddress.ip_address(a) and ("::" in a) == ("::" in entity)
+        elif "192" not in entity:
+            assert re.sub(r"\d", "9", re.sub("[a-z]", "x", a)) == re.sub(r"\d", "9", re.sub("[a-z]", "x", entity))
+
+
+def test_names_after_titles_and_first_names(spark):
+    texts = [
+        "We met Olivia Brown. Yesterday Dr. Olivia Brown left.", "Frau Prof. Zelda Quist and John F. Quist", "Анна Петрова", "Mr BROWN",
+    ]
+    found = [r.text for r in replaced(spark, texts)]
+    first, surname, again, same = re.fullmatch(r"We met (\w+) (\w+)\. Yesterday Dr\. (\w+) (\w+) left\.", found[0]).groups()
+    assert (first, surname) == (again, same) and first in surrogates.FIRST_NAMES[0].split() and first != "Olivia" and surname != "Brown"
+    zelda, quist, john, other = re.fullmatch(r"Frau Prof\. (\w+) (\w+) and (\w+) F\. (\w+)", found[1]).groups()
+    assert quist == other != "Quist" and zelda != "Zelda" and john in surrogates.FIRST_NAMES[1].split()
+    assert re.fullmatch("[А-Я][а-я]+ [А-Я][а-я]+", found[2]) and not {"Анна", "Петрова"} & set(found[2].split())
+    assert found[3] == f"Mr {surname.upper()}"
+
+
+def test_harmless_numbers_and_words_stay(spark):
+    texts = [
+        "On 01.02.2023 14 people came; 05/12/2023 10:30.", "std::vector, a::b, ::1 and 12:30:45", "0.123456789 or 3.14159265", "order 123456789012",
+        "The Prime Minister spoke. New York is large.", "Anna came alone.", "00:1a:2b:3c:4d:5e", "1 000 000 and 2023-2024",
+    ]
+    assert [r.text for r in replaced(spark, texts)] == texts
+
+
+def replaced(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return surrogates.replace_personal_data(table, "secret").orderBy("doc_id").collect()
+
+
+def test_first_names_change_places():
+    others = surrogates._other_first_names(surrogates.FIRST_NAMES, "k")
+    assert sorted(others) == sorted(others.values()) == sorted(" ".join(surrogates.FIRST_NAMES).split())
+    assert all(old != new for old, new in others.items())
+
+
 def test_surrogates_stay_distinct(spark):
     names = spark.createDataFrame([("name", a + b) for a in "bcdfg" for b in "aeiou"], "kind string, canonical string")
     found = surrogates.distinct_surrogates(names, "k").collect()
