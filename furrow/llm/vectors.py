@@ -43,12 +43,23 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
     schema = "node long, copies long, unit_vector binary, buckets array<long>"
     bucketed = stored(nodes.mapInArrow(_buckets, schema), "vector-buckets")
-    placed = bucketed.select("*", F.posexplode("buckets").alias("table", "candidates"))
-    shared = placed.groupBy("candidates").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    members = placed.join(shared.select("candidates"), "candidates")
+    placed = bucketed.select("node", F.posexplode("buckets").alias("table", "candidates"))
+    members = placed.join(_buckets_to_compare(placed), "candidates").join(bucketed, "node")
     return link_report(items.select("vec_id", "node"), linked_in_groups(members, _similar(cosine)), "vec_id")
 
 
+def _buckets_to_compare(placed: DataFrame) -> DataFrame:
+    """The `candidates` of buckets with several nodes; of buckets with the same nodes, the first table's.
+
+    Near copies mostly meet in many tables without other company, and are compared once. Vectors
+    are joined only to the buckets that are left.
+    """
+    contents = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"contents_{seed}") for seed in (0, 1)]
+    buckets = placed.groupBy("candidates").agg(F.count("*").alias("nodes"), F.first("table").alias("table"), *contents)
+    alike = buckets.where("nodes > 1").groupBy("nodes", "contents_0", "contents_1")
+    return alike.agg(F.min_by("candidates", "table").alias("candidates")).select("candidates")
+
+
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     directions: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
