@@ -81,14 +81,14 @@ def reply_language(language: Column) -> Column:
     return F.when(lang.isin(*LANGUAGES), lang).otherwise(F.lit("en"))
 
 
-def question_triage(questions: DataFrame) -> DataFrame:
+def question_triage(questions: DataFrame, *also: str) -> DataFrame:
     """Reply language and disposition (greet an empty message, refuse an off-topic one,
-    answer the rest) with the cleaned message."""
+    answer the rest) with the cleaned message, and the columns named in `also`."""
     cleaned = strip_ws(F.col("message"))
     disposition = (F.when(cleaned == "", "greet").when(off_topic(cleaned), "refuse").otherwise("answer"))
     return questions.select(
         "question_id", reply_language(F.col("language")).alias("language"),
-        disposition.alias("disposition"), cleaned.alias("cleaned"))
+        disposition.alias("disposition"), cleaned.alias("cleaned"), *also)
 
 
 # Answer intents in priority order: (intent, trigger substrings). The farm scorecard

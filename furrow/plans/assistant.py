@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import metrics as M
 from furrow.operators import rankings as R
+from furrow.operators import reuse
 from furrow.operators import scores as S
 from furrow.operators import text as X
 from furrow.session import materialize, new_run_folder
@@ -44,6 +45,11 @@ def question_results(spark: SparkSession, root: str, out: str | None = None) ->
     return X.question_results(spark.read.parquet(f"{out}/questions"), spark.read.parquet(f"{out}/results"))
 
 
+def reply_reuse(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """The recent stored reply that each question can be answered with, so no new one need be written."""
+    return reuse.reply_reuse(read_table(spark, root, "chat_questions"), read_table(spark, root, "chat_replies"), days)
+
+
 def markdown_to_html(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_replies").select("reply_id", X.markdown_to_html(F.col("text")).alias("html"))
 
