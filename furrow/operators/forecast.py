@@ -1,8 +1,8 @@
 """Fitting and serving monthly price models.
 
-Series are reduced to monthly rows in Spark first; each series (one farm and crop, at most
-one row per month) is then one group of a grouped pandas task, so the Python work per task
-is bounded by the number of months, and all series fit in parallel across the cluster.
+Series are reduced to monthly rows in Spark first, then to one row per series (one farm and
+crop, at most one value per month). Spark spreads these rows over the cluster, and each task
+fits them in batches, because NumPy fits thousands of short series in little more time than one.
 Fitted models are rows of a model table: the orders, coefficients, residual variance, the
 training series and its last month, and an optional Box-Cox lambda - enough to forecast
 without refitting.
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import arima as _arima
-from furrow.functions.arima import Z95, Model, fit_with_fallbacks, forecast, stepwise
+from furrow.functions.arima import Z95, Model, by_length, fit_each_with_fallbacks, forecast, stepwise_each
 from furrow.functions.numeric import round_exact
 
-# The grouped tasks below run this module's functions and the ARIMA helper in Python
+# The tasks below run this module's functions and the ARIMA helper in Python
 # workers; shipping them by value means executors need NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(_arima)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -76,48 +76,51 @@ def _model_from_row(r) -> Model:
                    list(r["sar"]), list(r["sma"]), float(r["intercept"]), float(r["sigma2"]))
 
 
+def _columns(schema: str) -> list[str]:
+    return [f.split()[0] for f in schema.split(", ")]
+
+
 def _fitter(seasonal_only: bool, lam: float | None):
-    def fit_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        x = _boxcox(pdf["price"].to_numpy(float), lam)
-        last = pdf["month"].iloc[-1]
-        if seasonal_only:
-            try:
-                m = stepwise(x, True)
-            except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-                m = None
-            label = "seasonal"
-        else:
-            label, m = fit_with_fallbacks(x)
-        return pd.DataFrame([_model_row(key, label, m, x, last, lam)])
-
-    return fit_group
+    def fit_seasonal(xs: list[np.ndarray]) -> list[tuple[str, Model | None]]:
+        return [("seasonal", m) for m in stepwise_each(xs, True)]
+
+    def run(batches):
+        for pdf in batches:
+            xs = [_boxcox(np.asarray(prices, float), lam) for prices in pdf["prices"]]
+            fits = by_length(fit_seasonal if seasonal_only else fit_each_with_fallbacks, xs)
+            rows = [_model_row(key, label, m, x, last, lam)
+                    for *key, last, x, (label, m) in zip(pdf["farm_id"], pdf["crop"], pdf["last_month"], xs, fits)]
+            yield pd.DataFrame(rows, columns=_columns(MODEL_SCHEMA), dtype=object)
+
+    return run
 
 
 def _eligible(monthly: DataFrame, eligibility: DataFrame) -> DataFrame:
-    """Monthly rows of eligible series, spread over the cluster for the grouped fits.
+    """One row per eligible series, `farm_id, crop, last_month, prices` (in order of month), spread
+    over the cluster for the fits.
 
-    The monthly table is small in bytes but each series costs a model search, so adaptive
-    execution would coalesce it into a few tasks; an explicit repartition by series keeps
-    one task slot per core busy, and the grouped fit reuses that partitioning.
+    The table is small in bytes but each series costs a model search, so adaptive execution
+    would coalesce it into a few tasks; an explicit repartition by series gives every core one
+    task, with as many series to a batch as there are.
     """
     keep = eligibility.filter("eligible").select(*SERIES)
-    rows = monthly.join(keep, SERIES, "left_semi").select(*SERIES, "month", "price")
-    slots = max(2, 4 * monthly.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(slots, *SERIES)
+    slots = max(2, monthly.sparkSession.sparkContext.defaultParallelism)
+    rows = monthly.join(keep, SERIES, "left_semi").select(*SERIES, "month", "price").repartition(slots, *SERIES)
+    series = rows.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("month", "price"))).alias("_months"))
+    return series.select(*SERIES, F.element_at("_months.month", -1).alias("last_month"), F.col("_months.price").alias("prices"))
 
 
 def fit_price_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda: float | None = None) -> DataFrame:
     """One model row per eligible series: a constant series gets the mean model, others the
     first success of seasonal search, non-seasonal search, ARIMA(1,1,1), ARIMA(0,1,0) with
     drift; a series none of them fits gets status 'failed'."""
-    return _eligible(monthly, eligibility).groupBy(*SERIES).applyInPandas(_fitter(False, boxcox_lambda), MODEL_SCHEMA)
+    return _eligible(monthly, eligibility).mapInPandas(_fitter(False, boxcox_lambda), MODEL_SCHEMA)
 
 
 def fit_seasonal_arima(monthly: DataFrame, eligibility: DataFrame) -> DataFrame:
     """Seasonal ARIMA (period 12, d = D = 1) chosen by stepwise search for every eligible
     series; status 'failed' where the search finds no usable model (too short a series)."""
-    return _eligible(monthly, eligibility).groupBy(*SERIES).applyInPandas(_fitter(True, None), MODEL_SCHEMA)
+    return _eligible(monthly, eligibility).mapInPandas(_fitter(True, None), MODEL_SCHEMA)
 
 
 def serving_models(models: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def fit_serving_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda
 
     The serving model is the successful fit of the crop's highest farm_id, so candidates
     are tried in falling farm_id order: each round fits the next untried series of every
-    crop still without a model (one grouped task per series) and stops once each crop has
+    crop still without a model and stops once each crop has
     one. Fits are deterministic, so the result equals fitting all series and keeping the
     last farm's success. Usually one round of one fit per crop.
     """
@@ -150,8 +153,7 @@ def fit_serving_models(monthly: DataFrame, eligibility: DataFrame, boxcox_lambda
         todo = ranked.filter(F.col("_try") == attempt).join(open_crops, "crop", "left_semi").select(*SERIES)
         if todo.isEmpty():
             break
-        fitted = (series.join(todo, SERIES, "left_semi").groupBy(*SERIES)
-                  .applyInPandas(_fitter(False, boxcox_lambda), MODEL_SCHEMA)).persist()
+        fitted = series.join(todo, SERIES, "left_semi").mapInPandas(_fitter(False, boxcox_lambda), MODEL_SCHEMA).persist()
         ok = fitted.filter(F.col("status") == "ok")
         found.append(ok)
         open_crops = open_crops.join(ok.select("crop"), "crop", "left_anti").persist()
@@ -184,7 +186,7 @@ def _forecaster(horizon: int):
                                 "point": float(pt[h]), "lower": float(pt[h] - Z95 * se[h]),
                                 "upper": float(pt[h] + Z95 * se[h]), "boxcox_lambda": r["boxcox_lambda"],
                                 "status": "ok"})
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in FORECAST_SCHEMA.split(", ")], dtype=object)
+            yield pd.DataFrame(out, columns=_columns(FORECAST_SCHEMA), dtype=object)
 
     return run
 
@@ -229,25 +231,27 @@ def mean_forecast_price(crops: DataFrame, serving: DataFrame, horizon: int = 6)
 
 
 def _backtester(holdout: int, min_train: int):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        x = pdf["price"].to_numpy(float)
-        cols = [f.split()[0] for f in BACKTEST_SCHEMA.split(", ")]
-        train, test = x[:-holdout], x[-holdout:]
-        row = {"farm_id": key[0], "crop": key[1], "train_months": len(train), "test_months": len(test)}
-        if len(x) < min_train + holdout:
-            return pd.DataFrame([{**row, "status": "too short"}], columns=cols, dtype=object)
-        _, m = fit_with_fallbacks(train)
+    def judge(train: np.ndarray, test: np.ndarray, m: Model | None) -> dict:
         if m is None:
-            return pd.DataFrame([{**row, "status": "failed"}], columns=cols, dtype=object)
+            return {"status": "failed"}
         pt, se = forecast(train, m, holdout)
         err = pt - test
         nz = test != 0
         mape = float(np.mean(np.abs(err[nz] / test[nz])) * 100) if nz.any() else None
         inside = np.mean((test >= pt - Z95 * se) & (test <= pt + Z95 * se))
-        return pd.DataFrame([{
-            **row, "status": "ok", "model_kind": m.kind, "mae": float(np.mean(np.abs(err))), "rmse": float(np.sqrt(np.mean(err ** 2))),
-            "mape": mape, "coverage": float(inside)}], columns=cols)
+        return {"status": "ok", "model_kind": m.kind, "mae": float(np.mean(np.abs(err))), "rmse": float(np.sqrt(np.mean(err ** 2))),
+                "mape": mape, "coverage": float(inside)}
+
+    def run(batches):
+        for pdf in batches:
+            parts = [(x[:-holdout], x[-holdout:]) for x in (np.asarray(prices, float) for prices in pdf["prices"])]
+            rows = [{"farm_id": farm, "crop": crop, "status": "too short", "train_months": len(train), "test_months": len(test)}
+                    for farm, crop, (train, test) in zip(pdf["farm_id"], pdf["crop"], parts)]
+            enough = [i for i, (train, test) in enumerate(parts) if len(train) + len(test) >= min_train + holdout]
+            fits = by_length(fit_each_with_fallbacks, [parts[i][0] for i in enough])
+            for i, (_, m) in zip(enough, fits):
+                rows[i].update(judge(*parts[i], m))
+            yield pd.DataFrame(rows, columns=_columns(BACKTEST_SCHEMA), dtype=object)
 
     return run
 
@@ -256,4 +260,4 @@ def forecast_backtest(monthly: DataFrame, eligibility: DataFrame, holdout: int =
     """Hold out the last `holdout` months of each series, fit the earlier months with the
     same fallbacks, forecast the held-out months and report the errors per series. Every
     eligible series has a row; `status` says 'too short' or 'failed' where it has no errors."""
-    return _eligible(monthly, eligibility).groupBy(*SERIES).applyInPandas(_backtester(holdout, min_train), BACKTEST_SCHEMA)
+    return _eligible(monthly, eligibility).mapInPandas(_backtester(holdout, min_train), BACKTEST_SCHEMA)

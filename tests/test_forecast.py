@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from furrow.functions import arima as A
@@ -139,3 +140,26 @@ def test_backtest_reports_every_eligible_series(spark):
     eligible = spark.createDataFrame([(1, "wheat", True), (2, "wheat", True)], "farm_id long, crop string, eligible boolean")
     found = {r["farm_id"]: (r["status"], r["mae"]) for r in FC.forecast_backtest(monthly, eligible).collect()}
     assert found == {1: ("ok", 0.0), 2: ("too short", None)}
+
+
+def _run_counted(monkeypatch, task, xs):
+    """The rows that a task's function gives for the series xs, and how often it computed residuals."""
+    calls, plain = [], A._residuals
+    batch = pd.DataFrame({"farm_id": range(len(xs)), "crop": "wheat", "last_month": dt.date(2023, 12, 1), "prices": xs})
+    with monkeypatch.context() as patch:
+        patch.setattr(A, "_residuals", lambda *given: calls.append(1) or plain(*given))
+        return pd.concat(task([batch])), len(calls)
+
+
+def _costs_little_more_than_one(monkeypatch, task):
+    xs = [_seasonal(seed, n=48 + seed % 20) for seed in range(60)]
+    together, calls = _run_counted(monkeypatch, task, xs)
+    alone = [_run_counted(monkeypatch, task, [x]) for x in xs]
+    assert calls < sum(n for _, n in alone) / 5
+    return together, pd.concat([rows for rows, _ in alone])
+
+
+def test_many_price_models_cost_little_more_than_one(monkeypatch):
+    together, alone = _costs_little_more_than_one(monkeypatch, FC._fitter(False, None))
+    assert list(together["orders"]) == list(alone["orders"])
+    assert list(together["bic"]) == pytest.approx(list(alone["bic"]), rel=1e-6)
