@@ -163,3 +163,15 @@ def test_many_price_models_cost_little_more_than_one(monkeypatch):
     together, alone = _costs_little_more_than_one(monkeypatch, FC._fitter(False, None))
     assert list(together["orders"]) == list(alone["orders"])
     assert list(together["bic"]) == pytest.approx(list(alone["bic"]), rel=1e-6)
+
+
+def test_series_of_all_kinds_get_the_model_they_would_get_alone():
+    xs = [_seasonal(1, n=60), np.full(30, 7.0), _ar1_walk(0.3, 12, 7), np.array([]), np.arange(3.0) ** 2, _seasonal(2, n=400),
+          np.array([5.0, np.nan, 6.0] * 8), _ar1_walk(0.5, 40, 3)]
+    alone = [A.fit_with_fallbacks(x) for x in xs]
+    assert [label for label, _ in alone] == ["seasonal", "ok", "nonseasonal", "empty", "failed", "seasonal", "failed", "seasonal"]
+    for (label, m), (expected_label, expected) in zip(A.by_length(A.fit_each_with_fallbacks, xs), alone):
+        assert label == expected_label and (m is None) == (expected is None)
+        if m is not None:
+            assert (_orders(m), m.n_obs) == (_orders(expected), expected.n_obs)
+            assert [*m.ar, *m.ma, *m.sar, *m.sma, m.intercept] == pytest.approx([*expected.ar, *expected.ma, *expected.sar, *expected.sma, expected.intercept], abs=1e-5)
