@@ -175,3 +175,9 @@ def test_series_of_all_kinds_get_the_model_they_would_get_alone():
         if m is not None:
             assert (_orders(m), m.n_obs) == (_orders(expected), expected.n_obs)
             assert [*m.ar, *m.ma, *m.sar, *m.sma, m.intercept] == pytest.approx([*expected.ar, *expected.ma, *expected.sar, *expected.sma, expected.intercept], abs=1e-5)
+
+
+def test_many_backtests_cost_little_more_than_one(monkeypatch):
+    together, alone = _costs_little_more_than_one(monkeypatch, FC._backtester(6, 12))
+    assert set(together["status"]) == {"ok"}
+    assert list(together["rmse"]) == pytest.approx(list(alone["rmse"]), rel=1e-5)
