@@ -181,3 +181,9 @@ def test_many_backtests_cost_little_more_than_one(monkeypatch):
     together, alone = _costs_little_more_than_one(monkeypatch, FC._backtester(6, 12))
     assert set(together["status"]) == {"ok"}
     assert list(together["rmse"]) == pytest.approx(list(alone["rmse"]), rel=1e-5)
+
+
+def test_many_seasonal_models_cost_little_more_than_one(monkeypatch):
+    together, alone = _costs_little_more_than_one(monkeypatch, FC._fitter(True, None))
+    assert set(together["model_kind"]) == {"sarima"}
+    assert list(together["orders"]) == list(alone["orders"])
