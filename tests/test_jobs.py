@@ -31,6 +31,11 @@ def test_refresh_dashboard_writes_every_table(spark, small_root):
     assert set(catalogue) >= {"farm_kpis", "farm_findings", "comparison_findings", "farm_tags", "section_comparison"}
 
 
+def test_dashboard_finds_the_latest_versions_once(spark, small_root):
+    read = {name: df.inputFiles() for name, df in J.dashboard_tables(spark, small_root).items()}
+    assert read["storage_summary"] and not [name for name, files in read.items() if any("harvest_batches" in f for f in files)]
+
+
 def test_reports_are_one_json_document_per_farm(spark, small_root):
     docs = J.export_reports(spark, small_root).collect()
     farms = {r["farm_id"] for r in docs}
