@@ -34,6 +34,15 @@ def test_anomalies_equal_numpy(spark, odd_root):
     assert all(found[key] == pytest.approx(expected[key]) for key in found)
 
 
+def test_farms_judged_by_one_task_and_by_many_get_equal_scores(spark, mid_root, monkeypatch):
+    current = load_current_batches(spark, mid_root)
+    sizes = sorted(r["count"] for r in current.groupBy("farm_id").count().collect())
+    spread = anomalies.batch_anomalies(current, most_batches=sizes[len(sizes) // 2]).collect()
+    monkeypatch.setattr(anomalies, "farm_medians", None)  # farms of usual size do without it
+    whole = anomalies.batch_anomalies(current).collect()
+    assert sorted(map(tuple, spread)) == sorted(map(tuple, whole)) and len(whole) > 100
+
+
 def test_medians_of_large_farms_are_exact(spark):
     values = np.random.default_rng(1).lognormal(size=200_001)
     rows = spark.createDataFrame([(1, float(v)) for v in values[:-1]] + [(2, float(v)) for v in values], "farm_id long, x double")
