@@ -202,3 +202,7 @@ def test_price_models_do_not_depend_on_how_few_series_are_filtered(monkeypatch):
 
 def test_backtests_do_not_depend_on_how_few_series_are_filtered(monkeypatch):
     _equal_by_series_and_by_month(monkeypatch, FC._backtester(6, 12))
+
+
+def test_seasonal_models_do_not_depend_on_how_few_series_are_filtered(monkeypatch):
+    _equal_by_series_and_by_month(monkeypatch, FC._fitter(True, None))
