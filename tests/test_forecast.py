@@ -224,3 +224,9 @@ def _steps_stay_narrow(monkeypatch, task):
 def test_backtests_work_on_few_series_at_a_time(monkeypatch):
     parts, together = _steps_stay_narrow(monkeypatch, FC._backtester(6, 12))
     assert list(parts["rmse"]) == pytest.approx(list(together["rmse"]), rel=1e-5)
+
+
+def test_seasonal_models_work_on_few_series_at_a_time(monkeypatch):
+    parts, together = _steps_stay_narrow(monkeypatch, FC._fitter(True, None))
+    assert list(parts["orders"]) == list(together["orders"])
+    assert list(parts["bic"]) == pytest.approx(list(together["bic"]), rel=1e-6)
