@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from furrow.llm import lines, licences, mixing, near_duplicates, packing, passages, perplexity, surrogates, token_files, vectors
 from furrow.llm.components import components
 from furrow.llm.storage import new_folder, stored
+from furrow.llm.tokens import WordEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, hash string"
 rng = random.Random(5)
@@ -188,6 +189,33 @@ def test_token_files_round_trip(spark, docs):
     assert files.where("doc_id = 7").count() == 1
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_have_the_ids_of_the_whole_text(name):
+    parts = ["don't", "we'", "'s", "It's.", "Straße", "ÉTÉ", "e\u0301te\u0327", "İi", "ΣΑΣ", "Слово", "й", "и\u0306", "ŉ", "x2y", "10.5", "한", "\u1112\u1161", "ª", "😀"]
+    between = [" ", " ", " ", "  ", "\n", ".\n", "\n\n", "\t", ", ", "...", "$$$ ", "-", "_", "'", "’", "\r\n", " \n", ". ", "!?\n", "\u0301", "\xa0"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choice(draw.choice([parts, VOCABULARY])) + draw.choice(between) for _ in range(40)) for _ in range(600)]
+    tokenizer = Tokenizer.from_str(definition(name))
+    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(WordEncoder(definition(name), most_words=500).encode(texts)) == expected
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_of_letters_are_not_normalized_and_split(name, monkeypatch):
+    encoder, whole = WordEncoder(definition(name)), []
+    plain = encoder.tokenizer
+
+    class Recorded:
+        def encode_batch_fast(self, texts, **options):
+            whole.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Recorded())
+    list(encoder.encode([" ".join(f"{word.title()} {word}ß {word}éa" for word in VOCABULARY)]))
+    # Only the first word, which has no space before it, takes the long way.
+    assert "".join(whole) == VOCABULARY[0].title()
+
+
 def test_packing_places_every_piece_once(docs):
     name = "byte_bpe_50k.json"
     pieces = stored(packing.document_pieces(docs, definition(name), 2, 64, with_ids=True), "test-pieces")
